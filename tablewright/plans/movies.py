@@ -163,3 +163,112 @@ def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> Data
 def approx_median_rating_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile rating per movie with 20+ lines."""
     return ops.approx_median_rating(_clean(spark, base_dir))
+
+
+# Reference SQL of the rating jobs over the line tables registered under their own
+# names, used by the tests to check the DataFrame plans with an independent engine.
+# Every query starts from the same strict reading of rating lines.
+
+CLEAN_RATINGS_CTE = r"""
+rating_fields AS (
+  SELECT line, body, len(parts) AS n,
+         list_transform(parts, lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS fs
+  FROM (SELECT line, body, string_split(body, ',') AS parts
+        FROM (SELECT line, regexp_replace(line, '\r$', '') AS body FROM rating_lines))
+),
+rating_checks AS (
+  SELECT line, body, n,
+         CASE WHEN regexp_full_match(fs[1], '[+-]?[0-9]+') THEN TRY_CAST(fs[1] AS BIGINT) END AS user_id,
+         CASE WHEN regexp_full_match(fs[2], '[+-]?[0-9]+') THEN TRY_CAST(fs[2] AS BIGINT) END AS movie_id,
+         CASE WHEN regexp_full_match(fs[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN TRY_CAST(fs[3] AS DECIMAL(38,6)) END AS rating,
+         CASE WHEN regexp_full_match(fs[4], '[+-]?[0-9]+') THEN TRY_CAST(fs[4] AS BIGINT) END AS ts
+  FROM rating_fields
+),
+rating_reasons AS (
+  SELECT *, CASE
+      WHEN regexp_replace(body, '^\s+|\s+$', '', 'g') = '' THEN 'empty'
+      WHEN n <> 4 THEN 'field_count'
+      WHEN user_id IS NULL OR movie_id IS NULL OR rating IS NULL OR ts IS NULL THEN 'bad_number'
+      WHEN NOT (rating >= 0.5 AND rating <= 5.0 AND rating % 0.5 = 0) THEN 'out_of_range'
+    END AS reason
+  FROM rating_checks
+),
+clean AS (
+  SELECT user_id, movie_id, CAST(rating AS DOUBLE) AS rating, ts FROM rating_reasons WHERE reason IS NULL
+)
+"""
+
+RATING_LINE_REJECTS_SQL = "WITH " + CLEAN_RATINGS_CTE + """
+SELECT line, reason FROM rating_reasons WHERE reason IS NOT NULL
+"""
+
+LATEST_RATINGS_SQL = "WITH " + CLEAN_RATINGS_CTE + """
+SELECT user_id, movie_id, arg_max(rating, ts * 100 + CAST(rating * 10 AS BIGINT)) AS rating,
+       make_timestamp(max(ts) * 1000000) AS rated_at, count(*) AS ratings_seen
+FROM clean GROUP BY user_id, movie_id
+"""
+
+MOVIE_RATING_STATS_SQL = "WITH " + CLEAN_RATINGS_CTE + """
+SELECT movie_id, count(*) AS ratings, count(DISTINCT user_id) AS raters, avg(rating) AS mean_rating,
+       stddev_samp(rating) AS stddev_rating, min(rating) AS min_rating, max(rating) AS max_rating
+FROM clean GROUP BY movie_id
+"""
+
+RATING_HISTOGRAM_SQL = "WITH " + CLEAN_RATINGS_CTE + """
+SELECT CAST(year(make_timestamp(ts * 1000000)) AS INTEGER) AS year, rating, count(*) AS lines
+FROM clean GROUP BY 1, 2
+UNION ALL
+SELECT NULL, rating, count(*) FROM clean GROUP BY rating
+"""
+
+MONTHLY_RATING_ACTIVITY_SQL = "WITH " + CLEAN_RATINGS_CTE + """
+SELECT CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month, count(*) AS ratings,
+       count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies, avg(rating) AS mean_rating
+FROM clean GROUP BY 1
+"""
+
+POWER_RATERS_SQL = "WITH " + CLEAN_RATINGS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY ratings DESC, user_id) AS INTEGER) AS rank, user_id, ratings, movies,
+       CAST(ratings AS DOUBLE) / (SELECT count(*) FROM clean) AS share
+FROM (SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies FROM clean GROUP BY user_id)
+ORDER BY rank LIMIT 100
+"""
+
+# The enrichment: lenient rating lines, exact half-up means, links to title ids, and a
+# keyed update of the title rating rows (highest movie id wins a shared title).
+RATINGS_ENRICHMENT_SQL = r"""
+WITH rl AS (
+  SELECT list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS fs
+  FROM rating_lines
+),
+acc AS (
+  SELECT TRY_CAST(fs[2] AS BIGINT) AS movie_id, TRY_CAST(fs[3] AS DECIMAL(38,6)) AS rating
+  FROM rl
+  WHERE len(fs) >= 3 AND regexp_full_match(fs[2], '[+-]?[0-9]+')
+    AND regexp_full_match(fs[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+),
+means AS (
+  SELECT movie_id,
+         sign(u) * ((2 * abs(u) + n * 10000) // (2 * n * 10000)) / 100.0 AS mean
+  FROM (SELECT movie_id, CAST(sum(rating) * 1000000 AS HUGEINT) AS u, CAST(count(*) AS HUGEINT) AS n
+        FROM acc GROUP BY movie_id)
+),
+ll AS (
+  SELECT list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS fs
+  FROM link_lines
+),
+links AS (
+  SELECT DISTINCT TRY_CAST(fs[1] AS BIGINT) AS movie_id,
+         'tt' || lpad(CAST(TRY_CAST(fs[2] AS BIGINT) AS VARCHAR),
+                      CAST(greatest(7, length(CAST(TRY_CAST(fs[2] AS BIGINT) AS VARCHAR))) AS INTEGER), '0') AS title_id
+  FROM ll
+  WHERE len(fs) >= 2 AND regexp_full_match(fs[1], '[+-]?[0-9]+') AND regexp_full_match(fs[2], '[+-]?[0-9]+')
+),
+per_title AS (
+  SELECT title_id, arg_max(mean, movie_id) AS mean FROM means JOIN links USING (movie_id) GROUP BY title_id
+)
+SELECT t.title_id, t.average_rating, t.num_votes,
+       CASE WHEN p.title_id IS NOT NULL THEN CAST(p.mean AS DOUBLE) ELSE t.movielens_rating END AS movielens_rating
+FROM title_ratings t LEFT JOIN per_title p ON t.title_id = p.title_id
+"""

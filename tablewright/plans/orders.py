@@ -114,3 +114,140 @@ def clean_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.clean_order_lines(
         _t(spark, base_dir, "order_products"), _t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "products")
     )
+
+
+# Reference SQL of each job above over tables registered under their own names, used by
+# the tests to check the DataFrame plans with an independent engine.
+
+WEEKEND_ORDERS_SQL = """
+SELECT count(*) AS order_count FROM shop_orders WHERE order_dow IN (6, 0)
+"""
+
+LARGEST_BASKET_SQL = """
+SELECT max(add_to_cart_order) AS max_items FROM order_products
+"""
+
+MEAN_ORDER_GAP_SQL = """
+SELECT CAST(sum(days_since_prior_order) AS DOUBLE) / NULLIF(count(days_since_prior_order), 0) AS avg_days
+FROM shop_orders
+"""
+
+MOST_POPULAR_PRODUCTS_SQL = """
+SELECT p.product_name, count(*) AS order_count
+FROM order_products op JOIN products p ON op.product_id = p.product_id
+GROUP BY p.product_name
+ORDER BY order_count DESC, p.product_name ASC NULLS LAST
+LIMIT 10
+"""
+
+LEAST_POPULAR_PRODUCTS_SQL = """
+SELECT p.product_name, p.product_id, count(op.product_id) AS order_count
+FROM order_products op RIGHT JOIN products p ON op.product_id = p.product_id
+GROUP BY p.product_name, p.product_id
+ORDER BY order_count, p.product_id
+LIMIT 10
+"""
+
+CORE_CUSTOMERS_SQL = """
+SELECT o.user_id, count(DISTINCT o.order_id) AS orders_placed
+FROM shop_orders o JOIN order_products op ON o.order_id = op.order_id
+WHERE o.days_since_prior_order <= 7 AND op.add_to_cart_order >= 5
+GROUP BY o.user_id
+HAVING count(DISTINCT o.order_id) >= 10
+ORDER BY orders_placed DESC, o.user_id
+LIMIT 20
+"""
+
+CORE_CUSTOMERS_UNLIMITED_SQL = """
+SELECT o.user_id, count(DISTINCT o.order_id) AS orders_placed
+FROM shop_orders o JOIN order_products op ON o.order_id = op.order_id
+WHERE o.days_since_prior_order <= 7 AND op.add_to_cart_order >= 5
+GROUP BY o.user_id
+HAVING count(DISTINCT o.order_id) >= 10
+ORDER BY orders_placed DESC, o.user_id
+"""
+
+PRODUCT_ORDER_COUNTS_SQL = """
+WITH c AS (
+  SELECT product_id, count(*) AS line_count, count(DISTINCT order_id) AS order_count
+  FROM order_products GROUP BY product_id
+), t AS (
+  SELECT sum(c.line_count) AS total FROM c WHERE c.product_id IN (SELECT product_id FROM products)
+)
+SELECT p.product_id, p.product_name, coalesce(c.line_count, 0) AS line_count,
+       coalesce(c.order_count, 0) AS order_count,
+       CAST(coalesce(c.line_count, 0) AS DOUBLE) / (SELECT total FROM t) AS share
+FROM products p LEFT JOIN c ON p.product_id = c.product_id
+"""
+
+ORDERS_BY_DOW_HOUR_SQL = """
+SELECT order_dow, order_hour_of_day, count(DISTINCT order_id) AS order_count
+FROM shop_orders GROUP BY order_dow, order_hour_of_day
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+SELECT basket_size, count(*) AS order_count
+FROM (SELECT order_id, count(DISTINCT product_id) AS basket_size FROM order_products GROUP BY order_id)
+GROUP BY basket_size
+"""
+
+ORDER_GAP_HISTOGRAM_SQL = """
+SELECT CAST(floor(days_since_prior_order) AS INTEGER) AS gap_days, count(*) AS order_count
+FROM (SELECT DISTINCT * FROM shop_orders)
+WHERE days_since_prior_order IS NOT NULL
+GROUP BY 1
+"""
+
+BASKET_SIZE_BY_HOUR_SQL = """
+SELECT o.order_hour_of_day, count(*) AS orders, avg(CAST(b.basket_size AS DOUBLE)) AS mean_basket
+FROM (SELECT DISTINCT * FROM shop_orders) o
+JOIN (SELECT order_id, count(DISTINCT product_id) AS basket_size FROM order_products GROUP BY order_id) b
+  ON o.order_id = b.order_id
+GROUP BY o.order_hour_of_day
+"""
+
+PRODUCT_CART_POSITION_SQL = """
+SELECT p.product_id, p.product_name, s.lines, s.mean_position, s.first_share
+FROM (
+  SELECT product_id, count(*) AS lines, avg(CAST(add_to_cart_order AS DOUBLE)) AS mean_position,
+         avg(CASE WHEN add_to_cart_order = 1 THEN 1.0 ELSE 0.0 END) AS first_share
+  FROM order_products WHERE add_to_cart_order IS NOT NULL
+  GROUP BY product_id HAVING count(*) >= 100
+) s JOIN products p ON s.product_id = p.product_id
+"""
+
+REORDER_RATE_BY_PRODUCT_SQL = """
+SELECT p.product_id, p.product_name, s.lines, s.reorders,
+       CAST(s.reorders AS DOUBLE) / NULLIF(s.lines, 0) AS reorder_rate
+FROM (
+  SELECT product_id, count(reordered_by_user) AS lines, count(*) FILTER (WHERE reordered_by_user) AS reorders
+  FROM (SELECT DISTINCT * FROM order_products) GROUP BY product_id
+) s JOIN products p ON s.product_id = p.product_id
+"""
+
+AISLE_POPULARITY_SQL = """
+SELECT p.aisle_id, (SELECT min(a.aisle_name) FROM aisles a WHERE a.aisle_id = p.aisle_id) AS aisle_name,
+       count(*) AS line_count, count(DISTINCT o.user_id) AS user_count
+FROM order_products op
+JOIN products p ON op.product_id = p.product_id
+JOIN (SELECT DISTINCT order_id, user_id FROM shop_orders) o ON op.order_id = o.order_id
+GROUP BY p.aisle_id
+"""
+
+TOP_PRODUCTS_PER_DEPARTMENT_SQL = """
+SELECT department_id, CAST(rank AS INTEGER) AS rank, product_id, product_name, line_count
+FROM (
+  SELECT p.department_id, p.product_id, p.product_name, c.line_count,
+         row_number() OVER (PARTITION BY p.department_id ORDER BY c.line_count DESC, p.product_id) AS rank
+  FROM (SELECT product_id, count(*) AS line_count FROM order_products GROUP BY product_id) c
+  JOIN products p ON c.product_id = p.product_id
+  WHERE p.department_id IS NOT NULL
+) WHERE rank <= 5
+"""
+
+ORDER_NUMBER_RETENTION_SQL = """
+SELECT order_number, count(DISTINCT user_id) AS users,
+       CAST(count(DISTINCT user_id) AS DOUBLE)
+         / NULLIF((SELECT count(DISTINCT user_id) FROM shop_orders WHERE order_number = 1), 0) AS retention
+FROM shop_orders GROUP BY order_number
+"""

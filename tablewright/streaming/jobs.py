@@ -103,35 +103,33 @@ def current_title_ratings(spark: SparkSession, out_dir: str, link_lines: DataFra
 
 
 def run_hourly_rating_counts(
-    spark: SparkSession, source_dir: str, out_dir: str, lateness: str = "31 days", max_files: int = 1
+    spark: SparkSession, source_dir: str, out_dir: str, lateness: str | None = None, max_files: int = 1
 ) -> None:
-    """Ratings per hour of event time, each window written once when final: when the
-    largest event time seen passes the window's end by ``lateness``."""
+    """Ratings per hour of event time over arriving line files.
+
+    Hour windows are bounded by the time span, not by the data volume, so the running
+    counts are kept for every window and no line is ever dropped as late; each
+    micro-batch writes the windows it changed (see ``state_log``). With ``lateness``
+    set, Spark's event-time watermark also closes windows that far behind the largest
+    time seen and drops lines arriving after that.
+    """
     clean = L.clean_ratings(_lines_stream(spark, source_dir, max_files))
+    if lateness:
+        clean = clean.withWatermark("rated_at", lateness)
     hourly = (
-        clean.withWatermark("rated_at", lateness)
-        .groupBy(F.window("rated_at", "1 hour").alias("w"))
+        clean.groupBy(F.window("rated_at", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
         .select(F.col("w.start").alias("window_start"), "ratings", "rating_sum")
     )
-    writer = hourly.writeStream.outputMode("append").format("parquet").option("path", os.path.join(out_dir, "final"))
+    writer = hourly.writeStream.outputMode("update").foreachBatch(batch_writer(os.path.join(out_dir, "windows")))
     run_available(writer, os.path.join(out_dir, "_checkpoint"))
 
 
-def hourly_rating_counts(spark: SparkSession, out_dir: str, include_open: bool = True) -> DataFrame:
-    """Final hourly windows; with ``include_open`` also the windows still inside the
-    lateness horizon, read from the aggregation's checkpointed state."""
-    final_dir = os.path.join(out_dir, "final")
-    rows = spark.read.schema("window_start timestamp, ratings bigint, rating_sum double").parquet(final_dir)
-    if include_open:
-        state = spark.read.format("statestore").load(os.path.join(out_dir, "_checkpoint"))
-        # State rows hold the window key and the aggregation buffers (count, sum).
-        open_rows = state.select(
-            F.col("key.window.start").alias("window_start"),
-            F.col("value.count").alias("ratings"),
-            F.col("value.sum").alias("rating_sum"),
-        )
-        rows = rows.unionByName(open_rows.join(rows.select("window_start"), "window_start", "left_anti"))
+def hourly_rating_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current ``(window_start, ratings, mean_rating)`` of every hour with ratings."""
+    rows = latest_by_key(
+        spark, os.path.join(out_dir, "windows"), ["window_start"], "window_start timestamp, ratings bigint, rating_sum double"
+    )
     return rows.select("window_start", "ratings", (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
 
 
