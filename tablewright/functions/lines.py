@@ -15,6 +15,8 @@ Formats (zero-based fields):
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,33 @@ def _utc_date(seconds: Column) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
 
 
+def keep(df: DataFrame, predicate: Callable[[Column], Column]) -> DataFrame:
+    """Rows of a parsed table for which ``predicate`` (given the row as a struct) holds.
+
+    The rows pass through a generator instead of a filter, so the optimizer cannot push
+    the test below the parsing layers and evaluate the parse expressions again inside it.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.filter(F.array(row), predicate)))
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """Parsed rows without a rejection ``reason``."""
+    return keep(checked, lambda r: r["reason"].isNull())
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """Parsed rows with a rejection ``reason``."""
+    return keep(checked, lambda r: r["reason"].isNotNull())
+
+
+def _layer(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns in their own projection. Parsing is written as a stack of such layers
+    (fields, then typed values, then the reason), so each expensive expression is
+    computed once per line and later layers and filters refer to its result."""
+    return df.select("*", *[c.alias(name) for name, c in cols.items()])
+
+
 def rating_checks(lines: DataFrame) -> DataFrame:
     """Strict reading of rating lines.
 
@@ -59,47 +88,54 @@ def rating_checks(lines: DataFrame) -> DataFrame:
     a rating that is a multiple of 0.5 from 0.5 to 5.0. Adds ``user_id``, ``movie_id``,
     ``rating`` (double), ``ts`` (Unix seconds), ``rated_at`` and ``reason`` (null when clean).
     """
-    body = drop_trailing_cr(F.col("line"))
-    parts = F.split(body, ",")
-    fields = F.transform(parts, strip_ws)
-    user = to_long(field(fields, 0))
-    movie = to_long(field(fields, 1))
-    rating = to_decimal(field(fields, 2), 38, 6)
-    ts = to_long(field(fields, 3))
+    body = _layer(lines, _body=drop_trailing_cr(F.col("line")))
+    split = _layer(body, _parts=F.split("_body", ","))
+    fields = _layer(split, _f=F.transform("_parts", strip_ws))
+    typed = _layer(
+        fields,
+        user_id=to_long(field(F.col("_f"), 0)),
+        movie_id=to_long(field(F.col("_f"), 1)),
+        _rating=to_decimal(field(F.col("_f"), 2), 38, 6),
+        ts=to_long(field(F.col("_f"), 3)),
+    )
+    r = F.col("_rating")
     in_range = (
-        (rating >= F.lit(RATING_MIN))
-        & (rating <= F.lit(RATING_MAX))
-        & (F.pmod(rating, F.lit(str(RATING_STEP)).cast("decimal(2,1)")) == 0)
+        (r >= F.lit(RATING_MIN))
+        & (r <= F.lit(RATING_MAX))
+        & (F.pmod(r, F.lit(str(RATING_STEP)).cast("decimal(2,1)")) == 0)
     )
     reason = (
-        F.when(is_blank(body), F.lit(REJECT_EMPTY))
-        .when(F.size(parts) != 4, F.lit(REJECT_FIELD_COUNT))
-        .when(user.isNull() | movie.isNull() | rating.isNull() | ts.isNull(), F.lit(REJECT_BAD_NUMBER))
+        F.when(is_blank(F.col("_body")), F.lit(REJECT_EMPTY))
+        .when(F.size("_parts") != 4, F.lit(REJECT_FIELD_COUNT))
+        .when(
+            F.col("user_id").isNull() | F.col("movie_id").isNull() | r.isNull() | F.col("ts").isNull(),
+            F.lit(REJECT_BAD_NUMBER),
+        )
         .when(~in_range, F.lit(REJECT_OUT_OF_RANGE))
     )
-    return lines.select(
-        "*",
-        user.alias("user_id"),
-        movie.alias("movie_id"),
-        rating.cast("double").alias("rating"),
-        ts.alias("ts"),
-        reason.alias("reason"),
-    ).withColumn("rated_at", _seconds_to_timestamp(F.col("ts")))
+    return _layer(typed, reason=reason).select(
+        *lines.columns,
+        "user_id",
+        "movie_id",
+        r.cast("double").alias("rating"),
+        "ts",
+        "reason",
+        _seconds_to_timestamp(F.col("ts")).alias("rated_at"),
+    )
 
 
 def clean_ratings(lines: DataFrame) -> DataFrame:
     """Clean rating lines only: ``user_id, movie_id, rating, ts, rated_at, rated_on``
     (``rated_on`` is the UTC calendar date). Repeated lines are kept."""
     return (
-        rating_checks(lines)
-        .filter(F.col("reason").isNull())
+        accepted(rating_checks(lines))
         .select("user_id", "movie_id", "rating", "ts", "rated_at", _utc_date(F.col("ts")).alias("rated_on"))
     )
 
 
 def rating_line_rejects(lines: DataFrame) -> DataFrame:
     """Every line that is not a clean rating, with the first failing reason."""
-    return rating_checks(lines).filter(F.col("reason").isNotNull()).select("line", "reason")
+    return rejected(rating_checks(lines)).select("line", "reason")
 
 
 def enrichment_ratings(lines: DataFrame) -> DataFrame:
@@ -108,70 +144,71 @@ def enrichment_ratings(lines: DataFrame) -> DataFrame:
 
     Returns ``line, movie_id, rating`` (exact decimal) and ``reason`` (null if accepted).
     """
-    fields = comma_fields(F.col("line"))
-    movie = to_long(field(fields, 1))
-    rating = to_decimal(field(fields, 2), 38, 6)
-    reason = F.when(F.size(fields) < 3, F.lit(REJECT_FIELD_COUNT)).when(
-        movie.isNull() | rating.isNull(), F.lit(REJECT_BAD_NUMBER)
+    fields = _layer(lines.select("line"), _f=comma_fields(F.col("line")))
+    typed = _layer(
+        fields,
+        movie_id=to_long(field(F.col("_f"), 1)),
+        rating=to_decimal(field(F.col("_f"), 2), 38, 6),
+    )
+    reason = F.when(F.size("_f") < 3, F.lit(REJECT_FIELD_COUNT)).when(
+        F.col("movie_id").isNull() | F.col("rating").isNull(), F.lit(REJECT_BAD_NUMBER)
     )
-    return lines.select("line", movie.alias("movie_id"), rating.alias("rating"), reason.alias("reason"))
+    return _layer(typed, reason=reason).select("line", "movie_id", "rating", "reason")
 
 
 def link_checks(lines: DataFrame) -> DataFrame:
     """Link lines: split on every comma, trimmed, field 0 the movie id and field 1 the
     title number (leading zeros dropped). Returns ``line, movie_id, title_number,
     title_id, reason``."""
-    fields = comma_fields(F.col("line"))
-    movie = to_long(field(fields, 0))
-    number = to_long(field(fields, 1))
-    reason = F.when(F.size(fields) < 2, F.lit(REJECT_FIELD_COUNT)).when(
-        movie.isNull() | number.isNull(), F.lit(REJECT_BAD_NUMBER)
+    fields = _layer(lines.select("line"), _f=comma_fields(F.col("line")))
+    typed = _layer(
+        fields,
+        movie_id=to_long(field(F.col("_f"), 0)),
+        title_number=to_long(field(F.col("_f"), 1)),
     )
-    return lines.select(
-        "line",
-        movie.alias("movie_id"),
-        number.alias("title_number"),
-        title_id(number).alias("title_id"),
-        reason.alias("reason"),
+    reason = F.when(F.size("_f") < 2, F.lit(REJECT_FIELD_COUNT)).when(
+        F.col("movie_id").isNull() | F.col("title_number").isNull(), F.lit(REJECT_BAD_NUMBER)
+    )
+    return _layer(typed, title_id=title_id(F.col("title_number")), reason=reason).select(
+        "line", "movie_id", "title_number", "title_id", "reason"
     )
 
 
 def links(lines: DataFrame) -> DataFrame:
     """Accepted links ``(movie_id, title_number, title_id)``, repeats kept."""
-    return link_checks(lines).filter(F.col("reason").isNull()).select("movie_id", "title_number", "title_id")
+    return accepted(link_checks(lines)).select("movie_id", "title_number", "title_id")
 
 
 def tag_fields(lines: DataFrame) -> DataFrame:
     """Quote-aware tag lines: ``n_fields, user_id, movie_id, tag`` (trimmed) and ``ts_text``."""
-    fields = csv_fields(F.col("line"))
-    return lines.select(
-        F.size(fields).alias("n_fields"),
-        to_long(strip_ws(field(fields, 0))).alias("user_id"),
-        to_long(strip_ws(field(fields, 1))).alias("movie_id"),
-        strip_ws(field(fields, 2)).alias("tag"),
-        field(fields, 3).alias("ts_text"),
+    fields = _layer(lines.select("line"), _f=csv_fields(F.col("line")))
+    return fields.select(
+        F.size("_f").alias("n_fields"),
+        to_long(strip_ws(field(F.col("_f"), 0))).alias("user_id"),
+        to_long(strip_ws(field(F.col("_f"), 1))).alias("movie_id"),
+        strip_ws(field(F.col("_f"), 2)).alias("tag"),
+        field(F.col("_f"), 3).alias("ts_text"),
     )
 
 
 def movie_tags(lines: DataFrame) -> DataFrame:
     """``(movie_id, tag)`` from lines with at least three fields, an integer movie id and
     a non-empty trimmed tag. Tags compare exactly; repeats are kept."""
-    return (
-        tag_fields(lines)
-        .filter((F.col("n_fields") >= 3) & F.col("movie_id").isNotNull() & (F.length("tag") > 0))
-        .select("movie_id", "tag")
-    )
+    return keep(
+        tag_fields(lines), lambda r: (r["n_fields"] >= 3) & r["movie_id"].isNotNull() & (F.length(r["tag"]) > 0)
+    ).select("movie_id", "tag")
 
 
 def tag_uses(lines: DataFrame) -> DataFrame:
     """``(user_id, movie_id, tag_key)`` for lines with at least four fields and integer
     ids; the key is the tag trimmed and lower-cased, and empty keys are dropped."""
-    return (
-        tag_fields(lines)
-        .filter((F.col("n_fields") >= 4) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-        .select("user_id", "movie_id", F.lower(F.col("tag")).alias("tag_key"))
-        .filter(F.length("tag_key") > 0)
-    )
+    return keep(
+        tag_fields(lines),
+        lambda r: (r["n_fields"] >= 4)
+        & r["user_id"].isNotNull()
+        & r["movie_id"].isNotNull()
+        & (F.length(r["tag"]) > 0),
+    ).select("user_id", "movie_id", F.lower(F.col("tag")).alias("tag_key"))
 
 
 def _money(c: Column) -> Column:
@@ -182,16 +219,18 @@ def _money(c: Column) -> Column:
 def financial_checks(lines: DataFrame) -> DataFrame:
     """Quote-aware financial lines: ``line, release_year, movie_title, genre, budget,
     box_office, reason``. At least five fields and an integer year are required."""
-    fields = csv_fields(F.col("line"))
-    year = to_int(strip_ws(field(fields, 0)))
-    reason = F.when(F.size(fields) < 5, F.lit(REJECT_FIELD_COUNT)).when(year.isNull(), F.lit(REJECT_BAD_NUMBER))
-    return lines.select(
+    fields = _layer(lines.select("line"), _f=csv_fields(F.col("line")))
+    typed = _layer(fields, release_year=to_int(strip_ws(field(F.col("_f"), 0))))
+    reason = F.when(F.size("_f") < 5, F.lit(REJECT_FIELD_COUNT)).when(
+        F.col("release_year").isNull(), F.lit(REJECT_BAD_NUMBER)
+    )
+    return typed.select(
         "line",
-        year.alias("release_year"),
-        strip_ws(field(fields, 1)).alias("movie_title"),
-        strip_ws(field(fields, 2)).alias("genre"),
-        _money(field(fields, 3)).alias("budget"),
-        _money(field(fields, 4)).alias("box_office"),
+        "release_year",
+        strip_ws(field(F.col("_f"), 1)).alias("movie_title"),
+        strip_ws(field(F.col("_f"), 2)).alias("genre"),
+        _money(field(F.col("_f"), 3)).alias("budget"),
+        _money(field(F.col("_f"), 4)).alias("box_office"),
         reason.alias("reason"),
     )
 
@@ -199,8 +238,7 @@ def financial_checks(lines: DataFrame) -> DataFrame:
 def financials(lines: DataFrame) -> DataFrame:
     """Accepted, cleaned financial records (repeats kept)."""
     return (
-        financial_checks(lines)
-        .filter(F.col("reason").isNull())
+        accepted(financial_checks(lines))
         .select("release_year", "movie_title", "genre", "budget", "box_office")
     )
 
@@ -209,19 +247,19 @@ def credit_checks(lines: DataFrame) -> DataFrame:
     """Quote-aware credit lines: ``line, title_id, ordering, person_id, category, job,
     characters, reason``. At least six fields and an integer ordering are required, so
     the header line is rejected."""
-    fields = csv_fields(drop_trailing_cr(F.col("line")))
-    ordering = to_int(strip_ws(field(fields, 1)))
-    reason = F.when(F.size(fields) < 6, F.lit(REJECT_FIELD_COUNT)).when(
-        ordering.isNull(), F.lit(REJECT_BAD_NUMBER)
+    fields = _layer(lines.select("line"), _f=csv_fields(drop_trailing_cr(F.col("line"))))
+    typed = _layer(fields, ordering=to_int(strip_ws(field(F.col("_f"), 1))))
+    reason = F.when(F.size("_f") < 6, F.lit(REJECT_FIELD_COUNT)).when(
+        F.col("ordering").isNull(), F.lit(REJECT_BAD_NUMBER)
     )
-    return lines.select(
+    return typed.select(
         "line",
-        strip_ws(field(fields, 0)).alias("title_id"),
-        ordering.alias("ordering"),
-        strip_ws(field(fields, 2)).alias("person_id"),
-        field(fields, 3).alias("category"),
-        field(fields, 4).alias("job"),
-        field(fields, 5).alias("characters"),
+        strip_ws(field(F.col("_f"), 0)).alias("title_id"),
+        "ordering",
+        strip_ws(field(F.col("_f"), 2)).alias("person_id"),
+        field(F.col("_f"), 3).alias("category"),
+        field(F.col("_f"), 4).alias("job"),
+        field(F.col("_f"), 5).alias("characters"),
         reason.alias("reason"),
     )
 
@@ -229,7 +267,6 @@ def credit_checks(lines: DataFrame) -> DataFrame:
 def credits(lines: DataFrame) -> DataFrame:
     """Accepted credit records; repeated lines count once."""
     return (
-        credit_checks(lines.select("line").distinct())
-        .filter(F.col("reason").isNull())
+        accepted(credit_checks(lines.select("line").distinct()))
         .select("title_id", "ordering", "person_id", "category", "job", "characters")
     )

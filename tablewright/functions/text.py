@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space when trimming: Java's \s plus the other Unicode
-# spaces and separators, so that trimming matches a general-purpose ``strip()``.
-_WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
+# Characters treated as white space when trimming: every character Python's
+# ``str.isspace`` accepts (all of them lie below U+3001), so trimming matches ``strip()``.
+WHITE_SPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -23,8 +22,8 @@ _CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove leading and trailing white space (a built-in trim over a character set)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column) -> Column:

@@ -67,10 +67,10 @@ def one_record_per_title(matched: DataFrame) -> DataFrame:
 def enrich_financials(financial_lines: DataFrame, titles: DataFrame) -> dict:
     """``kept`` (one record per title), ``rejects`` (unparseable or unmatched lines)."""
     checked = L.financial_checks(financial_lines)
-    parsed = checked.filter(F.col("reason").isNull())
+    parsed = L.accepted(checked)
     matched = lookup_titles(parsed, titles)
     kept = one_record_per_title(matched.filter(F.col("title_id").isNotNull()))
-    rejects = checked.filter(F.col("reason").isNotNull()).select("line", "reason").unionByName(
+    rejects = L.rejected(checked).select("line", "reason").unionByName(
         matched.filter(F.col("title_id").isNull()).select("line", F.lit(REJECT_NO_TITLE).alias("reason"))
     )
     return {"kept": kept, "rejects": rejects}

@@ -54,17 +54,17 @@ def enrich_title_ratings(rating_lines: DataFrame, link_lines: DataFrame, title_r
     ``link_rejects`` (lines that did not parse, with reasons).
     """
     parsed = L.enrichment_ratings(rating_lines)
-    accepted = parsed.filter(F.col("reason").isNull()).select("movie_id", "rating")
+    accepted = L.accepted(parsed).select("movie_id", "rating")
     link_parsed = L.link_checks(link_lines)
-    link_rows = link_parsed.filter(F.col("reason").isNull())
+    link_rows = L.accepted(link_parsed)
     means = title_means(average_ratings(accepted), link_rows)
     updates = means.select("title_id", F.col("mean").alias("movielens_rating"))
     updated = update_by_key(title_ratings, updates, ["title_id"], ["movielens_rating"])
     return {
         "updated": updated.select(title_ratings.columns),
         "means": means,
-        "rating_rejects": parsed.filter(F.col("reason").isNotNull()).select("line", "reason"),
-        "link_rejects": link_parsed.filter(F.col("reason").isNotNull()).select("line", "reason"),
+        "rating_rejects": L.rejected(parsed).select("line", "reason"),
+        "link_rejects": L.rejected(link_parsed).select("line", "reason"),
     }
 
 
@@ -79,8 +79,7 @@ def unlinked_rated_movies(rating_lines: DataFrame, link_lines: DataFrame, title_
     """Rated movies whose ratings are lost: no link (``no_link``) or no linked title has a
     title rating row (``no_title_row``)."""
     rated = (
-        L.enrichment_ratings(rating_lines)
-        .filter(F.col("reason").isNull())
+        L.accepted(L.enrichment_ratings(rating_lines))
         .groupBy("movie_id")
         .agg(F.count(F.lit(1)).alias("ratings"))
     )

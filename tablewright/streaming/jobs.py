@@ -82,7 +82,7 @@ def run_rating_totals(spark: SparkSession, source_dir: str, out_dir: str, max_fi
     """Running exact sum and count of accepted ratings per movie over arriving line files."""
     parsed = L.enrichment_ratings(_lines_stream(spark, source_dir, max_files))
     totals = (
-        parsed.filter(F.col("reason").isNull())
+        L.accepted(parsed)
         .groupBy("movie_id")
         .agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("ratings"))
     )
