@@ -21,15 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import (
-    comma_fields,
-    csv_fields,
+    csv_field,
+    csv_parts,
     drop_trailing_cr,
-    field,
     is_blank,
     strip_ws,
     to_decimal,
     to_int,
     to_long,
+    trimmed,
 )
 from tablewright.functions.titles import title_id
 
@@ -90,13 +90,13 @@ def rating_checks(lines: DataFrame) -> DataFrame:
     """
     body = _layer(lines, _body=drop_trailing_cr(F.col("line")))
     split = _layer(body, _parts=F.split("_body", ","))
-    fields = _layer(split, _f=F.transform("_parts", strip_ws))
+    fields = _layer(split, **{f"_f{i}": trimmed(F.col("_parts"), i) for i in range(4)})
     typed = _layer(
         fields,
-        user_id=to_long(field(F.col("_f"), 0)),
-        movie_id=to_long(field(F.col("_f"), 1)),
-        _rating=to_decimal(field(F.col("_f"), 2), 38, 6),
-        ts=to_long(field(F.col("_f"), 3)),
+        user_id=to_long(F.col("_f0")),
+        movie_id=to_long(F.col("_f1")),
+        _rating=to_decimal(F.col("_f2"), 38, 6),
+        ts=to_long(F.col("_f3")),
     )
     r = F.col("_rating")
     in_range = (
@@ -144,13 +144,14 @@ def enrichment_ratings(lines: DataFrame) -> DataFrame:
 
     Returns ``line, movie_id, rating`` (exact decimal) and ``reason`` (null if accepted).
     """
-    fields = _layer(lines.select("line"), _f=comma_fields(F.col("line")))
+    parts = _layer(lines.select("line"), _parts=F.split("line", ","))
+    fields = _layer(parts, _f1=trimmed(F.col("_parts"), 1), _f2=trimmed(F.col("_parts"), 2))
     typed = _layer(
         fields,
-        movie_id=to_long(field(F.col("_f"), 1)),
-        rating=to_decimal(field(F.col("_f"), 2), 38, 6),
+        movie_id=to_long(F.col("_f1")),
+        rating=to_decimal(F.col("_f2"), 38, 6),
     )
-    reason = F.when(F.size("_f") < 3, F.lit(REJECT_FIELD_COUNT)).when(
+    reason = F.when(F.size("_parts") < 3, F.lit(REJECT_FIELD_COUNT)).when(
         F.col("movie_id").isNull() | F.col("rating").isNull(), F.lit(REJECT_BAD_NUMBER)
     )
     return _layer(typed, reason=reason).select("line", "movie_id", "rating", "reason")
@@ -160,13 +161,14 @@ def link_checks(lines: DataFrame) -> DataFrame:
     """Link lines: split on every comma, trimmed, field 0 the movie id and field 1 the
     title number (leading zeros dropped). Returns ``line, movie_id, title_number,
     title_id, reason``."""
-    fields = _layer(lines.select("line"), _f=comma_fields(F.col("line")))
+    parts = _layer(lines.select("line"), _parts=F.split("line", ","))
+    fields = _layer(parts, _f0=trimmed(F.col("_parts"), 0), _f1=trimmed(F.col("_parts"), 1))
     typed = _layer(
         fields,
-        movie_id=to_long(field(F.col("_f"), 0)),
-        title_number=to_long(field(F.col("_f"), 1)),
+        movie_id=to_long(F.col("_f0")),
+        title_number=to_long(F.col("_f1")),
     )
-    reason = F.when(F.size("_f") < 2, F.lit(REJECT_FIELD_COUNT)).when(
+    reason = F.when(F.size("_parts") < 2, F.lit(REJECT_FIELD_COUNT)).when(
         F.col("movie_id").isNull() | F.col("title_number").isNull(), F.lit(REJECT_BAD_NUMBER)
     )
     return _layer(typed, title_id=title_id(F.col("title_number")), reason=reason).select(
@@ -181,13 +183,14 @@ def links(lines: DataFrame) -> DataFrame:
 
 def tag_fields(lines: DataFrame) -> DataFrame:
     """Quote-aware tag lines: ``n_fields, user_id, movie_id, tag`` (trimmed) and ``ts_text``."""
-    fields = _layer(lines.select("line"), _f=csv_fields(F.col("line")))
+    parts = _layer(lines.select("line"), _p=csv_parts(F.col("line")))
+    fields = _layer(parts, **{f"_f{i}": csv_field(F.col("_p"), i) for i in range(4)})
     return fields.select(
-        F.size("_f").alias("n_fields"),
-        to_long(strip_ws(field(F.col("_f"), 0))).alias("user_id"),
-        to_long(strip_ws(field(F.col("_f"), 1))).alias("movie_id"),
-        strip_ws(field(F.col("_f"), 2)).alias("tag"),
-        field(F.col("_f"), 3).alias("ts_text"),
+        F.size("_p").alias("n_fields"),
+        to_long(strip_ws(F.col("_f0"))).alias("user_id"),
+        to_long(strip_ws(F.col("_f1"))).alias("movie_id"),
+        strip_ws(F.col("_f2")).alias("tag"),
+        F.col("_f3").alias("ts_text"),
     )
 
 
@@ -219,18 +222,19 @@ def _money(c: Column) -> Column:
 def financial_checks(lines: DataFrame) -> DataFrame:
     """Quote-aware financial lines: ``line, release_year, movie_title, genre, budget,
     box_office, reason``. At least five fields and an integer year are required."""
-    fields = _layer(lines.select("line"), _f=csv_fields(F.col("line")))
-    typed = _layer(fields, release_year=to_int(strip_ws(field(F.col("_f"), 0))))
-    reason = F.when(F.size("_f") < 5, F.lit(REJECT_FIELD_COUNT)).when(
+    parts = _layer(lines.select("line"), _p=csv_parts(F.col("line")))
+    fields = _layer(parts, **{f"_f{i}": csv_field(F.col("_p"), i) for i in range(5)})
+    typed = _layer(fields, release_year=to_int(strip_ws(F.col("_f0"))))
+    reason = F.when(F.size("_p") < 5, F.lit(REJECT_FIELD_COUNT)).when(
         F.col("release_year").isNull(), F.lit(REJECT_BAD_NUMBER)
     )
     return typed.select(
         "line",
         "release_year",
-        strip_ws(field(F.col("_f"), 1)).alias("movie_title"),
-        strip_ws(field(F.col("_f"), 2)).alias("genre"),
-        _money(field(F.col("_f"), 3)).alias("budget"),
-        _money(field(F.col("_f"), 4)).alias("box_office"),
+        strip_ws(F.col("_f1")).alias("movie_title"),
+        strip_ws(F.col("_f2")).alias("genre"),
+        _money(F.col("_f3")).alias("budget"),
+        _money(F.col("_f4")).alias("box_office"),
         reason.alias("reason"),
     )
 
@@ -247,19 +251,20 @@ def credit_checks(lines: DataFrame) -> DataFrame:
     """Quote-aware credit lines: ``line, title_id, ordering, person_id, category, job,
     characters, reason``. At least six fields and an integer ordering are required, so
     the header line is rejected."""
-    fields = _layer(lines.select("line"), _f=csv_fields(drop_trailing_cr(F.col("line"))))
-    typed = _layer(fields, ordering=to_int(strip_ws(field(F.col("_f"), 1))))
-    reason = F.when(F.size("_f") < 6, F.lit(REJECT_FIELD_COUNT)).when(
+    parts = _layer(lines.select("line"), _p=csv_parts(drop_trailing_cr(F.col("line"))))
+    fields = _layer(parts, **{f"_f{i}": csv_field(F.col("_p"), i) for i in range(6)})
+    typed = _layer(fields, ordering=to_int(strip_ws(F.col("_f1"))))
+    reason = F.when(F.size("_p") < 6, F.lit(REJECT_FIELD_COUNT)).when(
         F.col("ordering").isNull(), F.lit(REJECT_BAD_NUMBER)
     )
     return typed.select(
         "line",
-        strip_ws(field(F.col("_f"), 0)).alias("title_id"),
+        strip_ws(F.col("_f0")).alias("title_id"),
         "ordering",
-        strip_ws(field(F.col("_f"), 2)).alias("person_id"),
-        field(F.col("_f"), 3).alias("category"),
-        field(F.col("_f"), 4).alias("job"),
-        field(F.col("_f"), 5).alias("characters"),
+        strip_ws(F.col("_f2")).alias("person_id"),
+        F.col("_f3").alias("category"),
+        F.col("_f4").alias("job"),
+        F.col("_f5").alias("characters"),
         reason.alias("reason"),
     )
 

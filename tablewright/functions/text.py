@@ -54,20 +54,34 @@ def comma_fields(line: Column) -> Column:
     return F.transform(F.split(line, ","), strip_ws)
 
 
-def csv_fields(line: Column) -> Column:
-    """Quote-aware CSV fields of a line (RFC 4180 quoting).
+def trimmed(parts: Column, i: int) -> Column:
+    """Zero-based element ``i`` of a split line, trimmed; null when the line is shorter.
+    Picking the fields a parser needs keeps the work in generated code, unlike a
+    higher-order function over every field."""
+    return strip_ws(F.get(parts, i))
+
+
+def csv_parts(line: Column) -> Column:
+    """The raw (still quoted) CSV fields of a line, quote-aware (RFC 4180 quoting)."""
+    return F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+
 
-    A quoted field loses its outer quotes and has doubled quotes undone; an unquoted
-    empty field is null, a quoted empty field is the empty string.
-    """
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+def unquote(f: Column) -> Column:
+    """A raw CSV field as its value: a quoted field loses its outer quotes and has doubled
+    quotes undone; an unquoted empty field is null, a quoted empty field is ``""``."""
+    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+    inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
+    return F.when(quoted, inner).when(f == "", F.lit(None).cast("string")).otherwise(f)
 
-    def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-        return F.when(quoted, inner).when(f == "", F.lit(None).cast("string")).otherwise(f)
 
-    return F.transform(raw, unquote)
+def csv_field(parts: Column, i: int) -> Column:
+    """Value of zero-based CSV field ``i`` of ``csv_parts``, or null when absent."""
+    return unquote(F.get(parts, i))
+
+
+def csv_fields(line: Column) -> Column:
+    """All quote-aware CSV field values of a line, as an array."""
+    return F.transform(csv_parts(line), unquote)
 
 
 def field(fields: Column, i: int) -> Column:
