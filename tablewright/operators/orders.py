@@ -343,20 +343,25 @@ def reorder_rate_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-_NO_POSITION = 2**31  # sorts after every real cart position
+_NO_POSITION = 2**31  # sorts after every real cart position (positions are ints)
 
 
 def _first_position_and_flag(pos: Column, flag: Column) -> Column:
     """Aggregate picking the smallest position (null last) and, among the rows at that
-    position, the strongest reorder flag (true over false over null)."""
-    key = -F.coalesce(pos.cast("long"), F.lit(_NO_POSITION))
+    position, the strongest reorder flag (true over false over null).
+
+    Both are packed into one long, ``(2^31 - position) * 4 + strength``, so the choice
+    is a plain ``max`` that Spark runs as a hash aggregation with partial merging."""
+    rank = F.lit(_NO_POSITION).cast("long") - F.coalesce(pos.cast("long"), F.lit(_NO_POSITION).cast("long"))
     strength = F.when(flag, 2).when(~flag, 1).otherwise(0)
-    return F.max(F.struct(key.alias("key"), strength.alias("strength")))
+    return F.max(rank * 4 + strength)
 
 
 def _unpack_first(best: Column) -> tuple[Column, Column]:
-    position = F.when(best["key"] != -_NO_POSITION, (-best["key"]).cast("int"))
-    flag = F.when(best["strength"] == 2, F.lit(True)).when(best["strength"] == 1, F.lit(False))
+    rank = F.shiftright(best, 2)
+    strength = best.bitwiseAND(F.lit(3))
+    position = F.when(rank != 0, (F.lit(_NO_POSITION).cast("long") - rank).cast("int"))
+    flag = F.when(strength == 2, F.lit(True)).when(strength == 1, F.lit(False))
     return position, flag
 
 

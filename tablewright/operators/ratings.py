@@ -200,28 +200,58 @@ def monthly_rating_activity(clean: DataFrame) -> DataFrame:
     )
 
 
-def user_rating_sessions(rating_lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def user_rating_sessions(rating_lines: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 86400) -> DataFrame:
     """Sessions of each user's ratings separated by more than ``gap_seconds`` of inactivity.
 
-    Exact repeated lines count once. Each user's lines are ordered by event time.
+    Exact repeated lines count once; each user's lines are ordered by event time. So that
+    a user with a huge share of the lines is not sorted in one task, lines are first
+    split into (user, time bucket) groups: session starts inside a bucket come from a
+    window over that bucket, the first line of a bucket is compared with the last line
+    of the user's previous busy bucket (from a small per-bucket summary), and session
+    numbers are offset by the starts counted in earlier buckets.
     """
-    clean = L.clean_ratings(rating_lines.select("line").distinct())
-    by_time = Window.partitionBy("user_id").orderBy("ts", "movie_id")
-    starts = clean.withColumn(
-        "new_session",
-        F.when(
-            F.lag("ts").over(by_time).isNull() | ((F.col("ts") - F.lag("ts").over(by_time)) > gap_seconds), 1
-        ).otherwise(0),
+    clean = L.clean_ratings(rating_lines.select("line").distinct()).select(
+        "user_id", "movie_id", "ts", F.floor(F.col("ts") / bucket_seconds).alias("bucket")
     )
-    numbered = starts.withColumn(
-        "session", F.sum("new_session").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts", "movie_id")
+    prev_ts = F.lag("ts").over(in_bucket)
+    marked = clean.withColumn("prev_ts", prev_ts).withColumn("pos", F.row_number().over(in_bucket))
+    summary = marked.groupBy("user_id", "bucket").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count_if(F.col("prev_ts").isNotNull() & ((F.col("ts") - F.col("prev_ts")) > gap_seconds)).alias("inner_starts"),
+    )
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        summary.withColumn("prev_last", F.lag("last_ts").over(by_bucket))
+        .withColumn(
+            "opens",
+            F.when(F.col("prev_last").isNull() | ((F.col("first_ts") - F.col("prev_last")) > gap_seconds), 1).otherwise(0),
+        )
+        .withColumn(
+            "offset",
+            F.coalesce(F.sum(F.col("opens") + F.col("inner_starts")).over(before), F.lit(0)),
+        )
+        .select("user_id", "bucket", "opens", "offset")
+    )
+    starts = F.when(F.col("pos") == 1, F.col("opens")).otherwise(
+        F.when((F.col("ts") - F.col("prev_ts")) > gap_seconds, 1).otherwise(0)
+    )
+    numbered = marked.join(summary, ["user_id", "bucket"]).withColumn(
+        "session",
+        F.col("offset") + F.sum(starts).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    return (
+        numbered.groupBy("user_id", "session")
+        .agg(
+            F.timestamp_seconds(F.min("ts")).alias("session_start"),
+            F.timestamp_seconds(F.max("ts")).alias("session_end"),
+            F.count(F.lit(1)).alias("ratings"),
+            F.count_distinct("movie_id").alias("movies"),
+        )
+        .drop("session")
     )
-    return numbered.groupBy("user_id", "session").agg(
-        F.timestamp_seconds(F.min("ts")).alias("session_start"),
-        F.timestamp_seconds(F.max("ts")).alias("session_end"),
-        F.count(F.lit(1)).alias("ratings"),
-        F.count_distinct("movie_id").alias("movies"),
-    ).drop("session")
 
 
 def power_raters(clean: DataFrame, k: int = 100) -> DataFrame:

@@ -87,3 +87,37 @@ def test_financial_line_cleaning(spark):
     assert tuple(rows[0])[1:] == (1999, "Dust, Again", "Drama", 1500000, None, None)
     assert rows[1]["reason"] == "bad_number"
     assert (rows[2]["budget"], rows[2]["box_office"]) == (None, 0)
+
+
+def test_sessions_match_brute_force(spark):
+    import random
+
+    from tablewright.operators.ratings import user_rating_sessions
+
+    rnd = random.Random(5)
+    rows, lines = [], []
+    for user in (1, 2, 3):
+        t = 1_500_000_000
+        for _ in range(300):
+            t += rnd.choice([5, 60, 900, 1799, 1800, 1801, 4000, 90000, 86400 * 3])
+            movie = rnd.randint(1, 20)
+            rows.append((user, movie, t))
+            lines.append(f"{user},{movie},3.5,{t}")
+    lines += lines[:10]  # exact repeats count once
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    expected = []
+    for user in (1, 2, 3):
+        mine = sorted((t, m) for u, m, t in rows if u == user)
+        sessions = []
+        for t, m in mine:
+            if sessions and t - sessions[-1][-1][0] <= 1800:
+                sessions[-1].append((t, m))
+            else:
+                sessions.append([(t, m)])
+        for s in sessions:
+            expected.append((user, s[0][0], s[-1][0], len(s), len({m for _, m in s})))
+    got = [
+        (r["user_id"], int(r["session_start"].timestamp()), int(r["session_end"].timestamp()), r["ratings"], r["movies"])
+        for r in user_rating_sessions(df, bucket_seconds=3600).collect()
+    ]
+    assert sorted(got) == sorted(expected)
