@@ -16,9 +16,10 @@ WHITE_SPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# One CSV field after the start of the line or a comma: either a quoted field, in which
-# a quote is written as two quotes, or a run of characters other than a comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field with the comma before it: either a quoted field, in which a quote is
+# written as two quotes, or a run of characters other than a comma. The line gets a
+# leading comma, so every field, the first and empty ones included, is one non-empty match.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_ws(c: Column) -> Column:
@@ -63,7 +64,7 @@ def trimmed(parts: Column, i: int) -> Column:
 
 def csv_parts(line: Column) -> Column:
     """The raw (still quoted) CSV fields of a line, quote-aware (RFC 4180 quoting)."""
-    return F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
 
 def unquote(f: Column) -> Column:

@@ -28,9 +28,11 @@ def test_half_up_mean_exact_ties(spark):
 
 
 def test_csv_fields_quotes_and_empties(spark):
-    df = spark.createDataFrame([('3,"a ""b"", c"',), ("1,",), ('2,""',), ("",)], "line string")
+    df = spark.createDataFrame(
+        [('3,"a ""b"", c"',), ("1,",), ('2,""',), ("",), (",x",), ("a,,b",), ('"a,b",c',)], "line string"
+    )
     got = [r[0] for r in df.select(csv_fields(F.col("line"))).collect()]
-    assert got == [["3", 'a "b", c'], ["1", None], ["2", ""], [None]]
+    assert got == [["3", 'a "b", c'], ["1", None], ["2", ""], [None], [None, "x"], ["a", None, "b"], ["a,b", "c"]]
 
 
 def test_rating_line_reasons(spark):
