@@ -42,15 +42,17 @@ def lookup_titles(records: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def one_record_per_title(matched: DataFrame) -> DataFrame:
-    """Per title: highest box office, then highest budget (nulls last), then smallest
-    genre, then smallest title text."""
+    """Per title: highest box office, then highest budget, then smallest genre, then
+    smallest title text, a missing value losing to any present one at each step."""
     best = F.min(
         F.struct(
             F.col("box_office").isNull().alias("bo_null"),
             (-F.col("box_office")).alias("bo"),
             F.col("budget").isNull().alias("bu_null"),
             (-F.col("budget")).alias("bu"),
+            F.col("genre").isNull().alias("g_null"),
             "genre",
+            F.col("movie_title").isNull().alias("t_null"),
             "movie_title",
             "release_year",
             "budget",

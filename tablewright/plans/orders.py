@@ -251,3 +251,65 @@ SELECT order_number, count(DISTINCT user_id) AS users,
          / NULLIF((SELECT count(DISTINCT user_id) FROM shop_orders WHERE order_number = 1), 0) AS retention
 FROM shop_orders GROUP BY order_number
 """
+
+CLEAN_ORDER_LINES_SQL = """
+WITH known AS (
+  SELECT * FROM order_products
+  WHERE order_id IN (SELECT order_id FROM shop_orders) AND product_id IN (SELECT product_id FROM products)
+), best AS (
+  SELECT order_id, product_id, min(add_to_cart_order) AS old_position FROM known GROUP BY 1, 2
+), flags AS (
+  SELECT k.order_id, k.product_id,
+         CASE WHEN bool_or(k.reordered_by_user) THEN TRUE
+              WHEN bool_or(NOT k.reordered_by_user) THEN FALSE END AS reordered_by_user
+  FROM known k JOIN best b ON k.order_id = b.order_id AND k.product_id = b.product_id
+  WHERE k.add_to_cart_order IS NOT DISTINCT FROM b.old_position
+  GROUP BY 1, 2
+)
+SELECT b.order_id, b.product_id,
+       CAST(row_number() OVER (PARTITION BY b.order_id ORDER BY b.old_position NULLS LAST, b.product_id) AS INTEGER)
+         AS add_to_cart_order,
+       b.old_position, f.reordered_by_user
+FROM best b JOIN flags f ON b.order_id = f.order_id AND b.product_id = f.product_id
+"""
+
+DEPARTMENT_AISLE_ROLLUP_SQL = """
+WITH lp AS (
+  SELECT p.department_id, p.aisle_id FROM order_products op JOIN products p ON op.product_id = p.product_id
+), total AS (SELECT count(*) AS n FROM lp),
+levels AS (
+  SELECT 'aisle' AS level, department_id, aisle_id, count(*) AS line_count FROM lp GROUP BY department_id, aisle_id
+  UNION ALL
+  SELECT 'department', department_id, NULL, count(*) FROM lp GROUP BY department_id
+  UNION ALL
+  SELECT 'total', NULL, NULL, count(*) FROM lp
+)
+SELECT l.level, l.department_id,
+       (SELECT min(d.department_name) FROM departments d WHERE d.department_id = l.department_id) AS department_name,
+       l.aisle_id, l.line_count, CAST(l.line_count AS DOUBLE) / (SELECT n FROM total) AS share
+FROM levels l
+"""
+
+USER_ORDER_PROFILE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+l AS (SELECT DISTINCT * FROM order_products),
+per_order AS (
+  SELECT l.order_id, count(DISTINCT l.product_id) AS basket,
+         count(*) FILTER (WHERE l.reordered_by_user) AS reorders, count(l.reordered_by_user) AS flagged
+  FROM l GROUP BY l.order_id
+),
+from_lines AS (
+  SELECT o.user_id, avg(CAST(p.basket AS DOUBLE)) AS mean_basket, sum(p.reorders) AS reorders, sum(p.flagged) AS flagged
+  FROM per_order p JOIN o ON p.order_id = o.order_id GROUP BY o.user_id
+),
+dow AS (
+  SELECT user_id, CAST(arg_max(order_dow, n * 10 - order_dow) AS INTEGER) AS top_dow
+  FROM (SELECT user_id, order_dow, count(*) AS n FROM o WHERE order_dow IS NOT NULL GROUP BY 1, 2)
+  GROUP BY user_id
+)
+SELECT u.user_id, u.orders, u.mean_gap, f.mean_basket,
+       CAST(f.reorders AS DOUBLE) / NULLIF(f.flagged, 0) AS reorder_share, d.top_dow
+FROM (SELECT user_id, count(*) AS orders, avg(CAST(days_since_prior_order AS DOUBLE)) AS mean_gap FROM o GROUP BY user_id) u
+LEFT JOIN from_lines f ON u.user_id = f.user_id
+LEFT JOIN dow d ON u.user_id = d.user_id
+"""
