@@ -272,3 +272,104 @@ SELECT t.title_id, t.average_rating, t.num_votes,
        CASE WHEN p.title_id IS NOT NULL THEN CAST(p.mean AS DOUBLE) ELSE t.movielens_rating END AS movielens_rating
 FROM title_ratings t LEFT JOIN per_title p ON t.title_id = p.title_id
 """
+
+_LINKS_CTE = r"""
+link_fields AS (
+  SELECT list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS fs
+  FROM link_lines
+),
+links AS (
+  SELECT DISTINCT TRY_CAST(fs[1] AS BIGINT) AS movie_id, TRY_CAST(fs[2] AS BIGINT) AS title_number,
+         'tt' || lpad(CAST(TRY_CAST(fs[2] AS BIGINT) AS VARCHAR),
+                      CAST(greatest(7, length(CAST(TRY_CAST(fs[2] AS BIGINT) AS VARCHAR))) AS INTEGER), '0') AS title_id
+  FROM link_fields
+  WHERE len(fs) >= 2 AND regexp_full_match(fs[1], '[+-]?[0-9]+') AND regexp_full_match(fs[2], '[+-]?[0-9]+')
+)
+"""
+
+TOP_RATED_MOVIES_SQL = "WITH " + CLEAN_RATINGS_CTE + "," + _LINKS_CTE + """,
+latest AS (
+  SELECT user_id, movie_id, arg_max(rating, ts * 100 + CAST(rating * 10 AS BIGINT)) AS rating
+  FROM clean GROUP BY user_id, movie_id
+),
+m AS (SELECT avg(rating) AS m FROM latest),
+per_movie AS (
+  SELECT movie_id, count(*) AS ratings, (sum(rating) + 10 * (SELECT m FROM m)) / (count(*) + 10) AS score
+  FROM latest GROUP BY movie_id HAVING count(*) >= 50
+),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY score DESC, movie_id) AS rank FROM per_movie
+)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.movie_id, r.ratings, r.score,
+       (SELECT 'tt' || lpad(CAST(min(l.title_number) AS VARCHAR), CAST(greatest(7, length(CAST(min(l.title_number) AS VARCHAR))) AS INTEGER), '0')
+        FROM links l WHERE l.movie_id = r.movie_id) AS title_id
+FROM ranked r WHERE r.rank <= 20
+"""
+
+RATER_COHORT_RETENTION_SQL = "WITH " + CLEAN_RATINGS_CTE + """,
+active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month FROM clean
+),
+cohorts AS (SELECT user_id, min(month) AS cohort FROM active GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT c.cohort,
+       CAST((year(a.month) - year(c.cohort)) * 12 + month(a.month) - month(c.cohort) AS INTEGER) AS months_after,
+       count(*) AS active_users, s.cohort_size
+FROM active a JOIN cohorts c ON a.user_id = c.user_id JOIN sizes s ON c.cohort = s.cohort
+GROUP BY c.cohort, 2, s.cohort_size
+"""
+
+GENRE_RATING_POPULARITY_SQL = "WITH " + CLEAN_RATINGS_CTE + "," + _LINKS_CTE + """,
+genres AS (
+  SELECT DISTINCT l.movie_id, g.genre
+  FROM links l
+  JOIN (SELECT title_id, unnest(string_split(genres, ',')) AS genre FROM titles) g ON l.title_id = g.title_id
+  WHERE g.genre IS NOT NULL AND g.genre <> ''
+)
+SELECT g.genre, count(*) AS ratings, count(DISTINCT c.movie_id) AS movies, avg(c.rating) AS mean_rating
+FROM clean c JOIN genres g ON c.movie_id = g.movie_id
+GROUP BY g.genre
+"""
+
+LINK_CONFLICTS_SQL = "WITH " + _LINKS_CTE + """
+SELECT movie_id, count(*) AS title_count, list(title_id ORDER BY title_number) AS title_ids
+FROM links GROUP BY movie_id HAVING count(*) >= 2
+"""
+
+UNLINKED_RATED_MOVIES_SQL = r"""
+WITH rl AS (
+  SELECT list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS fs
+  FROM rating_lines
+),
+rated AS (
+  SELECT TRY_CAST(fs[2] AS BIGINT) AS movie_id, count(*) AS ratings
+  FROM rl
+  WHERE len(fs) >= 3 AND regexp_full_match(fs[2], '[+-]?[0-9]+')
+    AND regexp_full_match(fs[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+  GROUP BY 1
+),""" + _LINKS_CTE + """
+SELECT r.movie_id, r.ratings,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM links l WHERE l.movie_id = r.movie_id) THEN 'no_link'
+            ELSE 'no_title_row' END AS reason
+FROM rated r
+WHERE NOT EXISTS (
+  SELECT 1 FROM links l JOIN title_ratings t ON l.title_id = t.title_id WHERE l.movie_id = r.movie_id
+)
+"""
+
+USER_RATING_SESSIONS_SQL = "WITH " + CLEAN_RATINGS_CTE.replace(
+    "FROM rating_lines", "FROM (SELECT DISTINCT line FROM rating_lines)"
+) + """,
+marked AS (
+  SELECT user_id, movie_id, ts,
+         CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800 THEN 1 ELSE 0 END AS starts
+  FROM clean WINDOW w AS (PARTITION BY user_id ORDER BY ts, movie_id)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts, movie_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked
+)
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS session_start, make_timestamp(max(ts) * 1000000) AS session_end,
+       count(*) AS ratings, count(DISTINCT movie_id) AS movies
+FROM numbered GROUP BY user_id, session
+"""
