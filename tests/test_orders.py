@@ -5,7 +5,6 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablewright.operators import orders as ops
 
@@ -150,4 +149,4 @@ def test_no_python_udf_or_cartesian_product(tables):
     for df in (ops.core_customers(orders, lines), ops.least_popular_products(lines, products)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
-        assert F is not None
+    
\ No newline at end of file
