@@ -273,7 +273,7 @@ SELECT t.title_id, t.average_rating, t.num_votes,
 FROM title_ratings t LEFT JOIN per_title p ON t.title_id = p.title_id
 """
 
-_LINKS_CTE = r"""
+LINKS_CTE = r"""
 link_fields AS (
   SELECT list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS fs
   FROM link_lines
@@ -287,7 +287,7 @@ links AS (
 )
 """
 
-TOP_RATED_MOVIES_SQL = "WITH " + CLEAN_RATINGS_CTE + "," + _LINKS_CTE + """,
+TOP_RATED_MOVIES_SQL = "WITH " + CLEAN_RATINGS_CTE + "," + LINKS_CTE + """,
 latest AS (
   SELECT user_id, movie_id, arg_max(rating, ts * 100 + CAST(rating * 10 AS BIGINT)) AS rating
   FROM clean GROUP BY user_id, movie_id
@@ -319,7 +319,7 @@ FROM active a JOIN cohorts c ON a.user_id = c.user_id JOIN sizes s ON c.cohort =
 GROUP BY c.cohort, 2, s.cohort_size
 """
 
-GENRE_RATING_POPULARITY_SQL = "WITH " + CLEAN_RATINGS_CTE + "," + _LINKS_CTE + """,
+GENRE_RATING_POPULARITY_SQL = "WITH " + CLEAN_RATINGS_CTE + "," + LINKS_CTE + """,
 genres AS (
   SELECT DISTINCT l.movie_id, g.genre
   FROM links l
@@ -331,7 +331,7 @@ FROM clean c JOIN genres g ON c.movie_id = g.movie_id
 GROUP BY g.genre
 """
 
-LINK_CONFLICTS_SQL = "WITH " + _LINKS_CTE + """
+LINK_CONFLICTS_SQL = "WITH " + LINKS_CTE + """
 SELECT movie_id, count(*) AS title_count, list(title_id ORDER BY title_number) AS title_ids
 FROM links GROUP BY movie_id HAVING count(*) >= 2
 """
@@ -347,7 +347,7 @@ rated AS (
   WHERE len(fs) >= 3 AND regexp_full_match(fs[2], '[+-]?[0-9]+')
     AND regexp_full_match(fs[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
   GROUP BY 1
-),""" + _LINKS_CTE + """
+),""" + LINKS_CTE + """
 SELECT r.movie_id, r.ratings,
        CASE WHEN NOT EXISTS (SELECT 1 FROM links l WHERE l.movie_id = r.movie_id) THEN 'no_link'
             ELSE 'no_title_row' END AS reason
