@@ -3,14 +3,11 @@ and batched writes to an external relational database.
 
 Parquet tables support neither ``UPDATE`` nor ``MERGE``, and overwriting a path that the
 same plan reads fails and can empty it. So updates return a new DataFrame that is
-written to a new location, and a published table is a pointer to its newest complete
-version: a reader sees the old rows or the new ones, never a mix.
+written to a new location, and inserts append only rows whose key is new.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,24 +68,6 @@ def split_rejects(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, D
     return tagged.filter(F.size("reasons") == 0).drop("reasons"), tagged.filter(F.size("reasons") > 0)
 
 
-def write_version(df: DataFrame, table_dir: str, mode: str = "error") -> str:
-    """Write ``df`` as a new version folder of a table and return its path.
-
-    The version becomes visible to :func:`read_latest` only once Spark has committed it
-    (the ``_SUCCESS`` marker), so a failed or half-finished write is never read.
-    """
-    path = os.path.join(table_dir, f"v-{uuid.uuid4().hex}")
-    df.write.mode(mode).parquet(path)
-    return path
-
-
-def _has_success(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """Sub-folders of ``path`` with their modification times (empty if it is missing)."""
     jvm = spark._jvm
@@ -116,21 +95,18 @@ def insert_new(
     key: Sequence[str],
     checks: dict[str, Column] | None = None,
     reject_dir: str | None = None,
-) -> dict:
-    """Insert rows whose key is not yet in the table at ``target_dir`` (appending).
+) -> DataFrame:
+    """Insert rows whose key is not yet in the table at ``target_dir`` (an append).
 
-    Rows breaking a check are not inserted; they are written to ``reject_dir`` with their
-    reasons and the insert carries on. Returns counts of inserted and rejected rows.
+    Rows breaking a check are not inserted: they go to ``reject_dir`` with the names of
+    the broken checks and the insert carries on. Returns the table after the insert.
     """
     existing = spark.read.parquet(target_dir) if exists(spark, target_dir) else None
     accepted, rejected = split_rejects(rows, checks or {})
-    fresh = new_rows(accepted, existing, key)
-    fresh.write.mode("append").parquet(target_dir)
-    n_rejected = 0
     if reject_dir is not None and checks:
         rejected.write.mode("append").parquet(reject_dir)
-        n_rejected = spark.read.parquet(reject_dir).count()
-    return {"rejected": n_rejected}
+    new_rows(accepted, existing, key).write.mode("append").parquet(target_dir)
+    return spark.read.parquet(target_dir)
 
 
 def write_partitions_to_database(

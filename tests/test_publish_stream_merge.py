@@ -89,3 +89,19 @@ def test_merge_is_repeatable(spark, tmp_dir):
     assert not merge.merge_batch(spark, root, 1, b1)
     got = sorted((r["user_id"], r["movie_id"], r["rating"]) for r in merge.ratings_table(spark, root).collect())
     assert got == [(1, 1, 3.0), (1, 2, 4.5), (2, 1, 1.0)]
+
+
+def test_enrichment_inserts_are_repeatable(spark, tmp_dir):
+    from tablewright.plans.catalog import run_financials_enrichment, run_tags_enrichment
+
+    # made-up tag, link, box-office and title rows for the test
+    tags = spark.createDataFrame([("1,1,funny,1",), ("2,1,Funny,2",), ("3,2,dark,3",)], "line string")
+    links = spark.createDataFrame([("1,5,",), ("2,6,",)], "line string")
+    first = sorted(map(tuple, run_tags_enrichment(spark, tags, links, tmp_dir).collect()))
+    again = sorted(map(tuple, run_tags_enrichment(spark, tags, links, tmp_dir).collect()))
+    assert first == again == [("tt0000005", "Funny"), ("tt0000005", "funny"), ("tt0000006", "dark")]
+    titles = spark.createDataFrame([("tt0000005", "Dust", 1999)], "title_id string, primary_title string, start_year int")
+    fin = spark.createDataFrame([('1999,DUST,Drama,"$1,000","$2,000"',)], "line string")
+    once = run_financials_enrichment(spark, fin, titles, tmp_dir).count()
+    twice = run_financials_enrichment(spark, fin, titles, tmp_dir).count()
+    assert once == twice == 1
