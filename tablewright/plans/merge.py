@@ -1,16 +1,22 @@
 """Merging batches of rating lines into a keyed ratings table, repeatable after a crash.
 
 The table keeps one row per (user, movie): the rating with the latest timestamp (equal
-timestamps: the higher rating). Each merged batch produces a complete new version of
-the table and then a marker recording that the batch is applied. A batch with a marker
-is skipped, so re-applying it changes nothing; a crash before the marker leaves only an
-unreferenced version that the retry overwrites. Readers use the version of the highest
-applied batch.
+timestamps: the higher rating). It is stored bucketed by its key, so merging a batch
+shuffles only the batch: the batch is reduced to one row per key, hash-partitioned like
+the buckets and joined bucket by bucket with the stored table.
+
+Each merged batch produces a complete new version of the table and then a marker
+recording that the batch is applied. A batch with a marker is skipped, so re-applying
+it changes nothing. Every attempt writes a fresh folder and the marker, written last and
+counted only once complete, names the folder it applied, so a crash leaves at most an
+unreferenced folder behind. Readers use the version of the highest applied batch.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,48 +24,84 @@ from pyspark.sql import functions as F
 from tablewright.functions.lines import clean_ratings
 from tablewright.operators.sinks import exists, list_dirs
 
-TABLE_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
+TABLE_COLUMNS = "user_id bigint, movie_id bigint, rating double, ts bigint"
+KEY = ["user_id", "movie_id"]
+BUCKETS = 64
 
 
-def _versions(root: str) -> str:
-    return os.path.join(root, "versions")
+def _new_version_dir(root: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at a batch, so a retry never meets a crashed
+    attempt's files; the marker records which folder holds the applied version."""
+    return os.path.join(root, "versions", f"v={batch_id}-{uuid.uuid4().hex[:12]}")
 
 
 def _markers(root: str) -> str:
     return os.path.join(root, "applied")
 
 
+def _table_name(root: str, batch_id: int) -> str:
+    tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+    return f"rating_merge_{tag}_v{batch_id}"
+
+
 def applied_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids whose merge completed, ascending."""
     done = []
     for path, _ in list_dirs(spark, _markers(root)):
         name = path.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith("batch="):
+        if name.startswith("batch=") and exists(spark, os.path.join(path, "_SUCCESS")):
             done.append(int(name.split("=", 1)[1]))
     return sorted(done)
 
 
-def current_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The table as of the highest applied batch (``user_id, movie_id, rating, ts``)."""
+def _version_table(spark: SparkSession, root: str, batch_id: int, buckets: int) -> str:
+    """Catalog name of an applied version, registered (bucketed) over the folder its
+    marker names if this session does not know it yet, for example after a restart."""
+    name = _table_name(root, batch_id)
+    if not spark.catalog.tableExists(name):
+        path = spark.read.parquet(os.path.join(_markers(root), f"batch={batch_id}")).first()["path"]
+        spark.sql(
+            f"CREATE TABLE {name} ({TABLE_COLUMNS}) USING parquet "
+            f"CLUSTERED BY (user_id, movie_id) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+    return name
+
+
+def current_rows(spark: SparkSession, root: str, buckets: int = BUCKETS) -> DataFrame | None:
+    """The table as of the highest applied batch (``user_id, movie_id, rating, ts``), or
+    None before the first batch."""
     done = applied_batches(spark, root)
     if not done:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.parquet(os.path.join(_versions(root), f"v={done[-1]}"))
+        return None
+    return spark.table(_version_table(spark, root, done[-1], buckets))
 
 
-def merge_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Newest rating per (user, movie) over the table and the new rows."""
-    both = current.select("user_id", "movie_id", "rating", "ts").unionByName(
-        updates.select("user_id", "movie_id", "rating", "ts")
-    )
+def newest_per_key(rows: DataFrame) -> DataFrame:
+    """One row per (user, movie): latest timestamp, then higher rating."""
     return (
-        both.groupBy("user_id", "movie_id")
+        rows.groupBy(*KEY)
         .agg(F.max(F.struct("ts", "rating")).alias("b"))
-        .select("user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts"))
+        .select(*KEY, F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts"))
+    )
+
+
+def merge_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Keyed merge: a new row is inserted, and replaces a stored row only when it is newer
+    (later timestamp, or equal timestamp and higher rating)."""
+    c, u = current.alias("c"), updates.alias("u")
+    stored_wins = F.col("u.ts").isNull() | (
+        F.col("c.ts").isNotNull() & (F.struct("c.ts", "c.rating") >= F.struct("u.ts", "u.rating"))
+    )
+    return c.join(u, KEY, "full_outer").select(
+        *KEY,
+        F.when(stored_wins, F.col("c.rating")).otherwise(F.col("u.rating")).alias("rating"),
+        F.when(stored_wins, F.col("c.ts")).otherwise(F.col("u.ts")).alias("ts"),
     )
 
 
-def merge_batch(spark: SparkSession, root: str, batch_id: int, rating_lines: DataFrame) -> bool:
+def merge_batch(
+    spark: SparkSession, root: str, batch_id: int, rating_lines: DataFrame, buckets: int = BUCKETS
+) -> bool:
     """Merge the clean lines of one batch; returns False when it was already applied.
 
     Batches must be applied in increasing ``batch_id`` order.
@@ -69,16 +111,26 @@ def merge_batch(spark: SparkSession, root: str, batch_id: int, rating_lines: Dat
         return False
     if done and batch_id < done[-1]:
         raise ValueError(f"batch {batch_id} arrives after batch {done[-1]} was applied")
-    merged = merge_ratings(current_rows(spark, root), clean_ratings(rating_lines))
-    merged.write.mode("overwrite").parquet(os.path.join(_versions(root), f"v={batch_id}"))
+    # The batch is hash-partitioned like the stored buckets once; the per-key reduction
+    # and the bucket-by-bucket join then need no further shuffle.
+    batch = clean_ratings(rating_lines).select("user_id", "movie_id", "rating", "ts").repartition(buckets, *KEY)
+    updates = newest_per_key(batch)
+    current = current_rows(spark, root, buckets)
+    merged = updates if current is None else merge_ratings(current, updates)
+    name = _table_name(root, batch_id)
+    path = _new_version_dir(root, batch_id)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    merged.select(*KEY, "rating", "ts").write.bucketBy(buckets, *KEY).option("path", path).saveAsTable(name)
     marker = os.path.join(_markers(root), f"batch={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("overwrite").parquet(marker)
+    spark.createDataFrame([(batch_id, path)], "batch_id int, path string").write.mode("overwrite").parquet(marker)
     return True
 
 
-def ratings_table(spark: SparkSession, root: str) -> DataFrame:
+def ratings_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> DataFrame:
     """``user_id, movie_id, rating, rated_at`` as of the last applied batch."""
-    rows = current_rows(spark, root)
+    rows = current_rows(spark, root, buckets)
+    if rows is None:
+        return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, rated_at timestamp")
     return rows.select("user_id", "movie_id", "rating", F.timestamp_seconds("ts").alias("rated_at"))
 
 
