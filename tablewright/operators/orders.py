@@ -125,9 +125,11 @@ def product_order_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce("line_count", F.lit(0)).alias("line_count"),
         F.coalesce("order_count", F.lit(0)).alias("order_count"),
     )
-    # The total is taken over the same joined rows, so its plan repeats the main one and
-    # Spark reuses the line-count shuffle instead of scanning the lines twice.
-    total = joined.agg(F.sum("line_count").cast("double"))
+    # The total is a plain count of the lines of known products: a second scan of the
+    # product column with a partial count, cheaper than repeating the distinct counts.
+    total = lines.select("product_id").join(catalog.select("product_id"), "product_id", "left_semi").agg(
+        F.count(F.lit(1)).cast("double")
+    )
     return joined.withColumn("share", F.try_divide(F.col("line_count").cast("double"), total.scalar()))
 
 

@@ -157,7 +157,7 @@ def top_rated_movies(
     """
     latest = latest_ratings(clean)
     per_movie = latest.groupBy("movie_id").agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("ratings"))
-    overall = latest.agg(F.avg("rating"))
+    overall = per_movie.agg(F.sum("total") / F.sum("ratings"))
     score = (F.col("total") + F.lit(damping) * overall.scalar()) / (F.col("ratings") + F.lit(damping))
     first_title = L.links(link_lines).groupBy("movie_id").agg(F.min("title_number").alias("title_number"))
     ranked = (

@@ -66,3 +66,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared work folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written rows.
+
+    Used where a result feeds several later steps (model training and scoring, iterative
+    jobs): later steps read the written rows instead of recomputing the lineage, and a
+    lost executor does not send the job back to the raw input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
