@@ -99,13 +99,15 @@ def rating_checks(lines: DataFrame) -> DataFrame:
         ts=to_long(F.col("_f3")),
     )
     r = F.col("_rating")
-    in_range = (
-        (r >= F.lit(RATING_MIN))
-        & (r <= F.lit(RATING_MAX))
-        & (F.pmod(r, F.lit(str(RATING_STEP)).cast("decimal(2,1)")) == 0)
-    )
+    # The range and step are tested on the double value: for text with at most six
+    # decimals, twice the value is a whole number exactly when it is a multiple of 0.5.
+    twice = F.col("_r") / F.lit(RATING_STEP)
+    in_range = (F.col("_r") >= F.lit(RATING_MIN)) & (F.col("_r") <= F.lit(RATING_MAX)) & (twice == F.floor(twice))
+    typed = _layer(typed, _r=r.cast("double"))
+    # A line with four fields has three commas, so it cannot be blank.
+    blank = F.when(F.size("_parts") == 4, F.lit(False)).otherwise(is_blank(F.col("_body")))
     reason = (
-        F.when(is_blank(F.col("_body")), F.lit(REJECT_EMPTY))
+        F.when(blank, F.lit(REJECT_EMPTY))
         .when(F.size("_parts") != 4, F.lit(REJECT_FIELD_COUNT))
         .when(
             F.col("user_id").isNull() | F.col("movie_id").isNull() | r.isNull() | F.col("ts").isNull(),
@@ -117,7 +119,7 @@ def rating_checks(lines: DataFrame) -> DataFrame:
         *lines.columns,
         "user_id",
         "movie_id",
-        r.cast("double").alias("rating"),
+        F.col("_r").alias("rating"),
         "ts",
         "reason",
         _seconds_to_timestamp(F.col("ts")).alias("rated_at"),

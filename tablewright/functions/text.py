@@ -23,8 +23,14 @@ _CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space (a built-in trim over a character set)."""
-    return F.trim(c, F.lit(WHITE_SPACE))
+    """Remove leading and trailing white space (a built-in trim over a character set).
+
+    Most values have none, so the trim runs only when the first or last character is
+    white space; the check looks at two characters instead of searching the whole set.
+    """
+    ws = list(WHITE_SPACE)
+    edged = F.substring(c, 1, 1).isin(*ws) | F.substring(c, -1, 1).isin(*ws)
+    return F.when(edged, F.trim(c, F.lit(WHITE_SPACE))).otherwise(c)
 
 
 def is_blank(c: Column) -> Column:
@@ -32,12 +38,16 @@ def is_blank(c: Column) -> Column:
 
 
 def to_long(c: Column) -> Column:
-    """Integer text (optional sign, digits only) as a long; anything else is null."""
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("long"))
+    """Integer text (optional sign, ASCII digits only) as a long; anything else is null.
+
+    Spark's checked cast accepts exactly that (it rejects fractions, exponents and other
+    digits), so no pattern test is needed; blanks around the text must be trimmed first.
+    """
+    return c.try_cast("long")
 
 
 def to_int(c: Column) -> Column:
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
+    return c.try_cast("int")
 
 
 def to_decimal(c: Column, precision: int = 38, scale: int = 6) -> Column:
