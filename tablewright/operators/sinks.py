@@ -157,3 +157,17 @@ def write_partitions_to_database(
             conn.close()
 
     df.select(*cols).foreachPartition(run)
+
+
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Drop a catalog entry that points at files (an external table); its files stay.
+    A managed table, whose files the drop would delete, is refused."""
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+        raise ValueError(f"{name} is a {kind.lower()} table; refusing to drop it and its files")
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

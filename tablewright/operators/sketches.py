@@ -65,15 +65,17 @@ def similar_buyer_sets(
     orders: DataFrame,
     min_buyers: int = 20,
     min_similarity: float = 0.5,
-    bands: int = 64,
-    rows_per_band: int = 4,
+    bands: int = 50,
+    rows_per_band: int = 5,
 ) -> DataFrame:
     """Product pairs whose buyer sets have estimated Jaccard similarity at least
     ``min_similarity``, by MinHash with locality-sensitive banding.
 
     Two products become candidates when all ``rows_per_band`` minima of some band agree;
-    with 64 bands of 4 a pair of similarity 0.6 is missed with probability below 1e-3.
-    The estimate is the share of equal minima over all ``bands * rows_per_band`` hashes.
+    with 50 bands of 5 a pair of similarity 0.6 is found with probability 0.98, while a
+    pair of similarity 0.2 becomes a candidate with probability 0.016, which keeps band
+    buckets small. The estimate is the share of equal minima over all 250 hashes
+    (standard error at most 0.032).
     """
     buyers = distinct_orders(orders.select("order_id", "user_id"))
     pairs = lines.select("order_id", "product_id").join(buyers, "order_id").select("product_id", "user_id").distinct()

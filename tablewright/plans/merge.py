@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.lines import clean_ratings
-from tablewright.operators.sinks import exists, list_dirs
+from tablewright.operators.sinks import drop_external_table, exists, list_dirs
 
 TABLE_COLUMNS = "user_id bigint, movie_id bigint, rating double, ts bigint"
 KEY = ["user_id", "movie_id"]
@@ -44,12 +44,18 @@ def _table_name(root: str, batch_id: int) -> str:
     return f"rating_merge_{tag}_v{batch_id}"
 
 
+def _complete_markers(spark: SparkSession, root: str, batch_id: int) -> list[str]:
+    """Marker folders of a batch whose write completed (a crash can leave a partial one)."""
+    folder = os.path.join(_markers(root), f"batch={batch_id}")
+    return sorted(p for p, _ in list_dirs(spark, folder) if exists(spark, os.path.join(p, "_SUCCESS")))
+
+
 def applied_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids whose merge completed, ascending."""
     done = []
     for path, _ in list_dirs(spark, _markers(root)):
         name = path.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith("batch=") and exists(spark, os.path.join(path, "_SUCCESS")):
+        if name.startswith("batch=") and _complete_markers(spark, root, int(name.split("=", 1)[1])):
             done.append(int(name.split("=", 1)[1]))
     return sorted(done)
 
@@ -59,7 +65,7 @@ def _version_table(spark: SparkSession, root: str, batch_id: int, buckets: int)
     marker names if this session does not know it yet, for example after a restart."""
     name = _table_name(root, batch_id)
     if not spark.catalog.tableExists(name):
-        path = spark.read.parquet(os.path.join(_markers(root), f"batch={batch_id}")).first()["path"]
+        path = spark.read.parquet(_complete_markers(spark, root, batch_id)[0]).first()["path"]
         spark.sql(
             f"CREATE TABLE {name} ({TABLE_COLUMNS}) USING parquet "
             f"CLUSTERED BY (user_id, movie_id) INTO {buckets} BUCKETS LOCATION '{path}'"
@@ -119,10 +125,10 @@ def merge_batch(
     merged = updates if current is None else merge_ratings(current, updates)
     name = _table_name(root, batch_id)
     path = _new_version_dir(root, batch_id)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_external_table(spark, name)
     merged.select(*KEY, "rating", "ts").write.bucketBy(buckets, *KEY).option("path", path).saveAsTable(name)
-    marker = os.path.join(_markers(root), f"batch={batch_id}")
-    spark.createDataFrame([(batch_id, path)], "batch_id int, path string").write.mode("overwrite").parquet(marker)
+    marker = os.path.join(_markers(root), f"batch={batch_id}", uuid.uuid4().hex[:12])
+    spark.createDataFrame([(batch_id, path)], "batch_id int, path string").write.parquet(marker)
     return True
 
 

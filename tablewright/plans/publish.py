@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.orders import core_customers
+from tablewright.operators.sinks import drop_external_table
 from tablewright.session import fresh_dir
 from tablewright.sources.tables import table_path
 
@@ -47,7 +48,7 @@ def register_source_tables(spark: SparkSession, base_dir: str, database: str, na
     """Catalog tables over the Parquet files of a data folder (no copy)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        drop_external_table(spark, f"{database}.{name}")
         spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{table_path(base_dir, name)}'")
 
 

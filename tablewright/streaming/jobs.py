@@ -142,8 +142,9 @@ def run_title_tag_inserts(
     """Insert each new (title_id, tag) pair once as tag lines arrive.
 
     Pairs are deduplicated in state across micro-batches; each micro-batch also skips
-    pairs already in the table and writes its new pairs to its own folder, so a replayed
-    micro-batch rewrites the same rows.
+    pairs already in the table (from earlier batches) and appends its new pairs under its
+    own batch id, so a replayed micro-batch can only repeat its own pairs, which readers
+    of the table collapse.
     """
     links = L.links(link_lines).select("movie_id", "title_id").distinct()
     pairs = (
@@ -159,7 +160,7 @@ def run_title_tag_inserts(
         if exists(spark, table):
             existing = spark.read.parquet(table).filter(F.col("batch_id") != batch_id)
             batch = batch.join(existing.select("title_id", "tag"), ["title_id", "tag"], "left_anti")
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("append").parquet(target)
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(insert)
     run_available(writer, os.path.join(out_dir, "_checkpoint"))
@@ -170,4 +171,4 @@ def title_tags(spark: SparkSession, out_dir: str) -> DataFrame:
     table = os.path.join(out_dir, "title_tags")
     if not exists(spark, table):
         return spark.createDataFrame([], "title_id string, tag string")
-    return spark.read.parquet(table).select("title_id", "tag")
+    return spark.read.parquet(table).select("title_id", "tag").distinct()

@@ -1,9 +1,10 @@
 """Idempotent micro-batch output: each micro-batch writes its rows into its own folder.
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the keys whose value
-changed. Writing them to ``<dir>/batch_id=<n>`` with overwrite makes a replayed batch
-(after a crash between the write and the checkpoint commit) replace its own output
-instead of adding to it. The current value of a key is the one from its highest batch.
+changed. They are appended to ``<dir>/batch_id=<n>``; a micro-batch replayed after a
+crash (between the write and the checkpoint commit) appends the same rows again under
+the same batch id, which changes nothing, because the current value of a key is the one
+from its highest batch id and copies within a batch are equal.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def batch_writer(out_dir: str):
     """A ``foreachBatch`` function writing each micro-batch to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+        batch.write.mode("append").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
 
     return write
 
