@@ -189,3 +189,47 @@ title_keys AS (
 SELECT f.release_year, f.movie_title, f.genre, f.budget, f.box_office, k.title_id
 FROM fin_ok f LEFT JOIN title_keys k ON lower(f.movie_title) = k.title_key AND f.release_year = k.start_year
 """
+
+# Whole-job checks composed from the steps above.
+
+RATING_UPDATE_DIFF_SQL = """
+SELECT b.title_id, b.movielens_rating AS old_rating, a.movielens_rating AS new_rating
+FROM title_ratings b JOIN ({after}) a ON b.title_id = a.title_id
+WHERE b.movielens_rating IS DISTINCT FROM a.movielens_rating
+"""
+
+TITLE_COVERAGE_REPORT_SQL = """
+SELECT t.title_type, count(*) AS titles,
+       count(*) FILTER (WHERE r.title_id IS NOT NULL) AS rated,
+       count(*) FILTER (WHERE g.title_id IS NOT NULL) AS tagged,
+       count(*) FILTER (WHERE f.title_id IS NOT NULL) AS financed
+FROM titles t
+LEFT JOIN ({rated}) r ON t.title_id = r.title_id
+LEFT JOIN (SELECT DISTINCT title_id FROM ({tagged})) g ON t.title_id = g.title_id
+LEFT JOIN ({financed}) f ON t.title_id = f.title_id
+GROUP BY t.title_type
+"""
+
+RATING_VS_BOX_OFFICE_SQL = """
+SELECT genre, count(*) AS films,
+       CASE WHEN stddev_pop(mean) > 0 AND stddev_pop(ln(box_office)) > 0 THEN corr(mean, ln(box_office)) END AS pearson
+FROM ({financed}) f JOIN ({rated}) r ON f.title_id = r.title_id
+WHERE f.box_office > 0
+GROUP BY genre HAVING count(*) >= 3
+"""
+
+
+def _compose() -> dict[str, str]:
+    from tablewright.plans.catalog import FINANCIALS_ENRICHMENT_SQL, TAGS_ENRICHMENT_SQL
+    from tablewright.plans.movies import RATINGS_ENRICHMENT_SQL
+
+    return {
+        "rating_update_diff": RATING_UPDATE_DIFF_SQL.format(after=RATINGS_ENRICHMENT_SQL),
+        "title_coverage_report": TITLE_COVERAGE_REPORT_SQL.format(
+            rated=REKEY_TITLE_IDS_SQL, tagged=TAGS_ENRICHMENT_SQL, financed=FINANCIALS_ENRICHMENT_SQL
+        ),
+        "rating_vs_box_office": RATING_VS_BOX_OFFICE_SQL.format(financed=FINANCIALS_ENRICHMENT_SQL, rated=REKEY_TITLE_IDS_SQL),
+    }
+
+
+COMPOSED_SQL = _compose()
