@@ -110,44 +110,49 @@ def rating_vs_box_office(kept: DataFrame, title_means: DataFrame, min_films: int
 
 
 def fuzzy_title_matches(
-    unmatched: DataFrame, titles: DataFrame, max_distance: int = 3, year_slack: int = 1
+    unmatched: DataFrame, titles: DataFrame, max_distance: int = 3, year_slack: int = 1, block_words: int = 2
 ) -> DataFrame:
-    """Candidate titles for records that failed the exact lookup.
-
-    Names are normalised (lower case, letters and digits only, single spaces); a record
-    and a title are candidates when they share a normalised word and their years differ
-    by at most ``year_slack``. The closest name by Levenshtein distance (at most
-    ``max_distance``, and less than half the name length) wins, then the nearest year,
-    then the smallest title number. Shared words are counted per pair, so records meet
-    only titles they have something in common with rather than every title of a year.
+    """Closest title by name and nearby year for records that failed the exact lookup.
+
+    Names are normalised (lower case, letters and digits only, single spaces). A record
+    meets the titles, within ``year_slack`` years, that share one of its ``block_words``
+    rarest words (rarity counted over the titles), so a common word such as "the" does not
+    pair a record with every title of its years. The closest name by Levenshtein distance
+    (at most ``max_distance`` and under half the name length) wins, then the nearest year,
+    then the smallest title number.
     """
 
     def norm(c):
         return F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", " "))
 
-    rec = unmatched.select(
-        "line", "release_year", "movie_title", norm(F.col("movie_title")).alias("rname")
-    ).filter(F.length("rname") > 0)
+    rec = unmatched.select("line", "release_year", norm(F.col("movie_title")).alias("rname")).filter(
+        F.length("rname") > 0
+    )
     tit = titles.select(
-        "title_id", "start_year", "primary_title", norm(F.col("primary_title")).alias("tname"),
+        "title_id", "start_year", norm(F.col("primary_title")).alias("tname"),
         title_number(F.col("title_id")).alias("tnum"),
-    ).filter(F.col("start_year").isNotNull())
-    rec_words = rec.select("line", "release_year", "rname", F.explode(F.array_distinct(F.split("rname", " "))).alias("word"))
-    tit_words = tit.select(
-        "title_id", "start_year", "tname", "tnum", F.explode(F.array_distinct(F.split("tname", " "))).alias("word")
-    ).select(
+    ).filter(F.col("start_year").isNotNull() & (F.length("tname") > 0))
+    tit_words = tit.select("title_id", "start_year", "tname", "tnum", F.explode(F.array_distinct(F.split("tname", " "))).alias("word"))
+    rarity = tit_words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    by_rarity = Window.partitionBy("line").orderBy("df", "word")
+    rec_words = (
+        rec.select("line", "release_year", "rname", F.explode(F.array_distinct(F.split("rname", " "))).alias("word"))
+        .join(rarity, "word")
+        .withColumn("pick", F.row_number().over(by_rarity))
+        .filter(F.col("pick") <= block_words)
+        .drop("pick", "df")
+    )
+    tit_years = tit_words.select(
         "*", F.explode(F.sequence(F.col("start_year") - year_slack, F.col("start_year") + year_slack)).alias("release_year")
     )
     cands = (
-        rec_words.join(tit_words, ["word", "release_year"])
+        rec_words.join(tit_years, ["word", "release_year"])
         .select("line", "release_year", "rname", "title_id", "start_year", "tname", "tnum")
         .distinct()
         .withColumn("distance", F.levenshtein("rname", "tname"))
         .filter((F.col("distance") <= max_distance) & (F.col("distance") * 2 < F.length("rname")))
     )
-    order = Window.partitionBy("line").orderBy(
-        "distance", F.abs(F.col("release_year") - F.col("start_year")), "tnum"
-    )
+    order = Window.partitionBy("line").orderBy("distance", F.abs(F.col("release_year") - F.col("start_year")), "tnum")
     return (
         cands.withColumn("pick", F.row_number().over(order))
         .filter(F.col("pick") == 1)

@@ -131,3 +131,17 @@ def test_financial_lookup_smallest_title_and_one_record(spark):
     kept = [tuple(r) for r in out["kept"].collect()]
     assert kept == [("tt0000002", 1999, "Dust Again", "Comedy", 2000, 5000)]
     assert sorted(r["reason"] for r in out["rejects"].collect()) == ["field_count", "no_title"]
+
+
+def test_fuzzy_title_match(spark):
+    # made-up titles and box-office records for the test
+    titles = spark.createDataFrame(
+        [("tt0000001", "Dust Again", 2000), ("tt0000002", "The Crown", 1990), ("tt0000003", "The Night", 1990)],
+        "title_id string, primary_title string, start_year int",
+    )
+    records = spark.createDataFrame(
+        [("a", 1999, "Dust Agian"), ("b", 1990, "THE CRWN"), ("c", 1970, "The Crown"), ("d", 1990, "Zzz")],
+        "line string, release_year int, movie_title string",
+    )
+    got = {r["line"]: (r["title_id"], r["distance"]) for r in fin.fuzzy_title_matches(records, titles).collect()}
+    assert got == {"a": ("tt0000001", 2), "b": ("tt0000002", 1)}
