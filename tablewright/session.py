@@ -17,10 +17,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tablewright") -> SparkSession:
-    """Session with adaptive execution, UTC time and no web UI."""
+def build_session(
+    master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "tablewright"
+) -> SparkSession:
+    """Session with adaptive execution, UTC time and no web UI. With ``master=None`` the
+    master comes from the launcher (``spark-submit``) or the Spark defaults."""
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -123,3 +123,11 @@ def test_sessions_match_brute_force(spark):
         for r in user_rating_sessions(df, bucket_seconds=3600).collect()
     ]
     assert sorted(got) == sorted(expected)
+
+
+def test_command_line_lists_every_plan_job():
+    from tablewright.__main__ import jobs
+
+    registry = jobs()
+    assert {"core_customers", "ratings_enrichment", "tags_enrichment", "preview_rows"} <= set(registry)
+    assert all(fn.__doc__ for fn in registry.values())
