@@ -78,18 +78,47 @@ def ingested_order_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 # Ratings ------------------------------------------------------------------------------
 
 
-def run_rating_totals(spark: SparkSession, source_dir: str, out_dir: str, max_files: int = 1) -> None:
-    """Running exact sum and count of accepted ratings per movie over arriving line files."""
+def run_rating_totals(
+    spark: SparkSession, source_dir: str, out_dir: str, link_lines: DataFrame | None = None, max_files: int = 1
+) -> None:
+    """Running exact sum and count of accepted ratings per movie over arriving line files.
+
+    With ``link_lines``, every micro-batch also publishes the current title averages to
+    ``out_dir/published/batch_id=<n>`` (a complete table per micro-batch, see
+    :func:`published_title_ratings`).
+    """
     parsed = L.enrichment_ratings(_lines_stream(spark, source_dir, max_files))
     totals = (
         L.accepted(parsed)
         .groupBy("movie_id")
         .agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("ratings"))
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(os.path.join(out_dir, "totals")))
+    write_totals = batch_writer(os.path.join(out_dir, "totals"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_totals(batch, batch_id)
+        if link_lines is not None:
+            target = os.path.join(out_dir, "published", f"batch_id={batch_id}")
+            current_title_ratings(spark, out_dir, link_lines).write.mode("append").parquet(target)
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(write)
     run_available(writer, os.path.join(out_dir, "_checkpoint"))
 
 
+def published_title_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest published table of title averages (``title_id, ratings, movielens_rating``)."""
+    folder = os.path.join(out_dir, "published")
+    if not exists(spark, folder):
+        return spark.createDataFrame([], "title_id string, ratings bigint, movielens_rating double")
+    rows = spark.read.parquet(folder)
+    newest = rows.agg(F.max("batch_id"))
+    return (
+        rows.filter(F.col("batch_id") == newest.scalar())
+        .select("title_id", "ratings", "movielens_rating")
+        .distinct()
+    )
+
+
 def current_title_ratings(spark: SparkSession, out_dir: str, link_lines: DataFrame) -> DataFrame:
     """``(title_id, ratings, movielens_rating)`` from the running totals: each reached title
     gets its linked movie's mean (highest movie id if several), rounded half up."""
