@@ -10,6 +10,7 @@ micro-batch's output is written idempotently (see ``state_log``).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,14 @@ def ingested_order_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_by_key(spark, os.path.join(out_dir, "lines"), ["order_id", "product_id"], ORDER_LINE_SCHEMA)
 
 
+def write_line_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Compact the micro-batch log into a new version of the line table (one row per
+    order and product) under ``out_dir/line_table`` and return it."""
+    target = os.path.join(out_dir, "line_table", f"v-{uuid.uuid4().hex[:12]}")
+    ingested_order_lines(spark, out_dir).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 # Ratings ------------------------------------------------------------------------------
 
 
