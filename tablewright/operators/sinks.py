@@ -1,5 +1,5 @@
-"""Writing results: keyed updates, insert-if-absent, reject splitting, versioned tables
-and batched writes to an external relational database.
+"""Writing results: keyed updates, insert-if-absent, reject splitting, catalog entries
+over written folders and batched writes to an external relational database.
 
 Parquet tables support neither ``UPDATE`` nor ``MERGE``, and overwriting a path that the
 same plan reads fails and can empty it. So updates return a new DataFrame that is
