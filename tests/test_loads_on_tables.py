@@ -50,3 +50,11 @@ def test_order_tables_round_trip_through_csv(spark, sf):
     back = loading.order_csv_roundtrip(spark, sf)
     original = read_table(spark, sf, "order_products")
     assert loading.same_multiset(back, original.select(back.columns))
+
+
+def test_command_line_writes_a_job_result(spark, sf, tmp_dir):
+    from tablewright.__main__ import main
+
+    out = os.path.join(tmp_dir, "weekend")
+    assert main(["weekend_orders", sf, "--out", out, "--master", "local[2]"]) == 0
+    assert spark.read.parquet(out).count() == 1
