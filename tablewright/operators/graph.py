@@ -21,26 +21,28 @@ def _towards_smallest(edges: DataFrame, hub: str, other: str, keep_larger: bool)
     return hung.unionByName(least.select(F.col("hub").alias("src"), F.col("least").alias("dst")))
 
 
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node hangs on one other node at most, which itself hangs on none."""
+    ends = stars.select(F.explode(F.array(F.struct(F.col("src").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")), F.struct(F.col("dst").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end"))
+    by_node = ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.max("end.down").alias("down"))
+    return by_node.filter((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
+
+
 def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
     """``(node, component)``: the smallest node that each node of an edge can reach.
 
-    Large-star and small-star steps alternate until no edge changes: the first hangs the
-    larger neighbours of every node on its smallest one, the second does the same for the
-    smaller neighbours. Edges never grow in number and long chains shrink by about half
+    Large-star and small-star steps alternate until all groups are stars: the first hangs
+    the larger neighbours of every node on its smallest one, the second does the same for
+    the smaller neighbours. Edges never grow in number and long chains shrink by about half
     each round, so the rounds follow the logarithm of the graph's size. Each round is
     written to the shared checkpoint folder. Edges with a null end are ignored.
     """
     start, end = F.col(a), F.col(b)
     stars = edges.filter(start != end).select(F.greatest(start, end).alias("src"), F.least(start, end).alias("dst"))
     stars = materialize(stars.distinct())
-    before = None
-    while True:
+    while not _settled(stars):
         stars = _towards_smallest(stars, "src", "dst", keep_larger=True).distinct()
-        stars = _towards_smallest(stars, "src", "dst", keep_larger=False).distinct()
+        stars = _towards_smallest(stars, "src", "dst", keep_larger=False).filter("src != dst").distinct()
         stars = materialize(stars)
-        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     labels = stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return labels.unionByName(labels.select(F.col("component").alias("node"), "component").distinct())
