@@ -77,8 +77,9 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def _links(group: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that join, inside each run of equal ``group``, what is within ``max_bits``."""
+def _links(group: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndarray:
+    """Links that join, inside each run of equal ``group``, what is within ``max_bits``
+    directly or through others: each member of such a set with its first one."""
     parent = np.arange(len(prints))
 
     def root(i: int) -> int:
@@ -86,7 +87,6 @@ def _links(group: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[i
             parent[i] = i = parent[parent[i]]
         return i
 
-    out = []
     left = np.arange(len(prints) - 1)
     step = 1
     while len(left):
@@ -97,18 +97,16 @@ def _links(group: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[i
             x, y = root(i), root(i + step)
             if x != y:
                 parent[max(x, y)] = min(x, y)
-                out.append((i, i + step))
         while (parent != parent[parent]).any():
             parent = parent[parent]
         step += 1
-    return out
+    members = np.flatnonzero(parent != np.arange(len(parent)))
+    return np.stack([members, parent[members]], 1)
 
 
 def near_links(prints: DataFrame, name: str = "simhash", max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``(a, b)`` that join all distinct fingerprints within ``max_bits`` of each other.
-
-    Every two fingerprints that close are connected by the links, directly or through
-    others that are as close to each other.
+    """Links ``(a, b)`` that connect all distinct fingerprints within ``max_bits`` of each
+    other: each links a fingerprint with one that it reaches in steps that small.
     """
     masks = [_signed(m) for m in covering_masks(max_bits)]
     keys = F.explode(F.array(*[F.struct(F.lit(i).cast("byte").alias("mask"), F.col(name).bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)]))
@@ -132,7 +130,7 @@ def near_links(prints: DataFrame, name: str = "simhash", max_bits: int = MAX_BIT
         yield joined(*held)
 
     def joined(group: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
-        found = np.array(_links(group, value, max_bits), np.int64).reshape(-1, 2)
+        found = _links(group, value, max_bits)
         value = value.view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(value[found[:, 0]]), pa.array(value[found[:, 1]])], names=["a", "b"])
 
