@@ -30,7 +30,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Pieces above this many bytes are encoded one by one instead of as matrix rows.
 LONG_PIECE = 128
 #: Encoded pieces that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 NONE = np.int32(2**31 - 1)
 
@@ -92,6 +92,8 @@ class ByteBpe:
         for i, token in enumerate(table["tokens"]):
             if len(token) == 1:
                 self.bytes[token[0]] = i
+        self.token_bytes = np.frombuffer(b"".join(table["tokens"]), np.uint8)
+        self.token_lengths = np.array([len(t) for t in table["tokens"]], np.int64)
         self._forget()
 
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -138,6 +140,14 @@ class ByteBpe:
         ends = np.cumsum(counts)
         return self.ids[runs(self.starts[codes], lengths)], sums[ends] - sums[ends - counts]
 
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of all texts one after another, and the number of bytes of each text."""
+        lengths = self.token_lengths[ids]
+        sums = np.concatenate([[0], np.cumsum(lengths)])
+        ends = np.cumsum(counts)
+        starts = np.cumsum(self.token_lengths) - self.token_lengths
+        return self.token_bytes[runs(starts[ids], lengths)], sums[ends] - sums[ends - counts]
+
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.array([len(p) for p in pieces], np.int64)
         data = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
@@ -147,7 +157,7 @@ class ByteBpe:
         width = 1
         while width < LONG_PIECE:
             rows = np.flatnonzero((sizes > width // 2) & (sizes <= width))
-            for part in np.array_split(rows, 1 + len(rows) * width // (1 << 20)):
+            for part in np.array_split(rows, 1 + len(rows) * width // (1 << 18)):
                 if len(part):
                     self._merge_rows(data, starts[part], sizes[part], width, part, out, lengths)
             width *= 2
@@ -214,14 +224,33 @@ def _vocabulary(tokenizer_dir: str | None) -> list[bytes]:
     return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
+def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column whose row ``i`` holds the next ``sizes[i]`` bytes of ``data``."""
+    offsets = np.zeros(len(sizes) + 1, np.int32)
+    np.cumsum(sizes, out=offsets[1:])
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+#: What encoding can return, with the column types.
+OUTPUTS = {"token_ids": ArrayType(IntegerType()), "packed_ids": BinaryType(), "decoded": BinaryType()}
+
+
 def encode_texts(
-    docs: DataFrame, text: str = "text", tokenizer_dir: str | None = None, keep: Sequence[str] | None = None
+    docs: DataFrame,
+    text: str = "text",
+    tokenizer_dir: str | None = None,
+    keep: Sequence[str] | None = None,
+    outputs: Sequence[str] = ("token_ids",),
 ) -> DataFrame:
-    """``docs`` (or its columns ``keep``) with ``token_ids``, an array of integers.
+    """``docs`` (or its columns ``keep``) with the token ids of its texts.
+
+    ``outputs`` names the new columns: ``token_ids``, an array of integers; ``packed_ids``,
+    the same as little-endian unsigned 32-bit integers, the form that training readers map;
+    and ``decoded``, the bytes that the ids stand for.
 
     The vocabulary file is read from ``tokenizer_dir`` (by default the folder named by the
     environment variable ``TOKENIZER_DIR``). Strings that name special tokens are ordinary
-    text. Null and empty texts have no ids; an existing column ``token_ids`` is replaced.
+    text. Null and empty texts have no ids; existing columns with the new names are replaced.
     """
     table = docs.sparkSession.sparkContext.broadcast(pair_table(_vocabulary(tokenizer_dir)))
 
@@ -230,11 +259,19 @@ def encode_texts(
 
         def work(column: pa.Array) -> list[pa.Array]:
             ids, counts = bpe.encode(column.fill_null("").to_pylist())
-            return [lists(ids, counts)]
+            made = []
+            for name in outputs:
+                if name == "token_ids":
+                    made.append(lists(ids, counts))
+                elif name == "packed_ids":
+                    made.append(_binary(ids.astype("<u4").view(np.uint8), 4 * counts))
+                else:
+                    made.append(_binary(*bpe.decode(ids, counts)))
+            return made
 
         return work
 
-    return add_columns(docs, text, [StructField("token_ids", ArrayType(IntegerType()))], start, keep)
+    return add_columns(docs, text, [StructField(name, OUTPUTS[name]) for name in outputs], start, keep)
 
 
 def decode_ids(tokens: DataFrame, ids: str = "token_ids", tokenizer_dir: str | None = None) -> DataFrame:
@@ -249,20 +286,14 @@ def decode_ids(tokens: DataFrame, ids: str = "token_ids", tokenizer_dir: str | N
     return tokens.withColumn("decoded", decoded(F.col(f"`{ids}`")))
 
 
-@F.pandas_udf(BinaryType())
-def packed_ids(column: pd.Series) -> pd.Series:
-    """Ids as little-endian unsigned 32-bit integers, the form training readers map."""
-    return column.map(lambda row: np.asarray(row, "<u4").tobytes(), na_action="ignore")
-
-
 def token_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests:
     ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    tokens = encode_texts(docs, tokenizer_dir=tokenizer_dir, keep=["doc_id"])
-    return decode_ids(tokens, tokenizer_dir=tokenizer_dir).select(
+    tokens = encode_texts(docs, tokenizer_dir=tokenizer_dir, keep=["doc_id"], outputs=["packed_ids", "decoded"])
+    return tokens.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
