@@ -13,7 +13,7 @@ BLOCKS = set(
     "search section select summary table tbody td tfoot th thead title tr ul".split()
 )
 #: Elements whose content is never text to read.
-SILENT = set("script style noscript template iframe object svg math canvas audio video head".split())
+SILENT = set("title script style noscript template iframe object svg math canvas audio video head".split())
 #: Elements around an article that are not part of it.
 FURNITURE = set("nav footer aside form menu dialog search button select textarea".split())
 #: Roles and words of classes and ids that mark such elements.
