@@ -99,11 +99,11 @@ def rating_checks(lines: DataFrame) -> DataFrame:
         ts=to_long(F.col("_f3")),
     )
     r = F.col("_rating")
-    # The range and step are tested on the double value: for text with at most six
-    # decimals, twice the value is a whole number exactly when it is a multiple of 0.5.
+    # The range and step are tested on the unrounded value: twice a multiple of 0.5 is a
+    # whole number.
     twice = F.col("_r") / F.lit(RATING_STEP)
     in_range = (F.col("_r") >= F.lit(RATING_MIN)) & (F.col("_r") <= F.lit(RATING_MAX)) & (twice == F.floor(twice))
-    typed = _layer(typed, _r=r.cast("double"))
+    typed = _layer(typed, _r=F.when(r.isNotNull(), F.col("_f2").try_cast("double")))
     # A line with four fields has three commas, so it cannot be blank.
     blank = F.when(F.size("_parts") == 4, F.lit(False)).otherwise(is_blank(F.col("_body")))
     reason = (

@@ -19,7 +19,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # One CSV field with the comma before it: either a quoted field, in which a quote is
 # written as two quotes, or a run of characters other than a comma. The line gets a
 # leading comma, so every field, the first and empty ones included, is one non-empty match.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the match flat, however long a field is.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def strip_ws(c: Column) -> Column:

@@ -381,11 +381,16 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
 
 def clean_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines without orphans or repeats, one per (order, product), with cart
-    positions renumbered 1..n per order (nulls last, ties by product id)."""
+    positions renumbered 1..n per order (nulls last, ties by product id). A line counts as
+    reordered if any of its repeats says so."""
     known = lines.join(products.select("product_id"), "product_id", "left_semi").join(
         orders.select("order_id"), "order_id", "left_semi"
     )
-    kept = dedupe_lines(known.repartition("order_id")).withColumnRenamed("add_to_cart_order", "old_position")
+    kept = (
+        known.repartition("order_id")
+        .groupBy("order_id", "product_id")
+        .agg(F.min("add_to_cart_order").alias("old_position"), F.bool_or("reordered_by_user").alias("reordered_by_user"))
+    )
     order = Window.partitionBy("order_id").orderBy(F.asc_nulls_last("old_position"), F.asc("product_id"))
     return kept.select(
         "order_id",

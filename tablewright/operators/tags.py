@@ -93,7 +93,8 @@ def similar_movies_by_tags(tag_lines: DataFrame, k: int = 5, salt: int = SALT_BU
         .select("a", "b", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("similarity"))
         .filter(F.col("similarity") > 0)
     )
-    order = Window.partitionBy("a").orderBy(F.desc("similarity"), F.asc("b"))
+    # Equal similarities may differ in their last bits, by the order of summing.
+    order = Window.partitionBy("a").orderBy(F.desc(F.round("similarity", 12)), F.asc("b"))
     return (
         sims.withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)

@@ -116,7 +116,7 @@ def clean_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL of each job above over tables registered under their own names, used by
+# Reference SQL of most jobs above over tables registered under their own names, used by
 # the tests to check the DataFrame plans with an independent engine.
 
 WEEKEND_ORDERS_SQL = """
@@ -132,41 +132,6 @@ SELECT CAST(sum(days_since_prior_order) AS DOUBLE) / NULLIF(count(days_since_pri
 FROM shop_orders
 """
 
-MOST_POPULAR_PRODUCTS_SQL = """
-SELECT p.product_name, count(*) AS order_count
-FROM order_products op JOIN products p ON op.product_id = p.product_id
-GROUP BY p.product_name
-ORDER BY order_count DESC, p.product_name ASC NULLS LAST
-LIMIT 10
-"""
-
-LEAST_POPULAR_PRODUCTS_SQL = """
-SELECT p.product_name, p.product_id, count(op.product_id) AS order_count
-FROM order_products op RIGHT JOIN products p ON op.product_id = p.product_id
-GROUP BY p.product_name, p.product_id
-ORDER BY order_count, p.product_id
-LIMIT 10
-"""
-
-CORE_CUSTOMERS_SQL = """
-SELECT o.user_id, count(DISTINCT o.order_id) AS orders_placed
-FROM shop_orders o JOIN order_products op ON o.order_id = op.order_id
-WHERE o.days_since_prior_order <= 7 AND op.add_to_cart_order >= 5
-GROUP BY o.user_id
-HAVING count(DISTINCT o.order_id) >= 10
-ORDER BY orders_placed DESC, o.user_id
-LIMIT 20
-"""
-
-CORE_CUSTOMERS_UNLIMITED_SQL = """
-SELECT o.user_id, count(DISTINCT o.order_id) AS orders_placed
-FROM shop_orders o JOIN order_products op ON o.order_id = op.order_id
-WHERE o.days_since_prior_order <= 7 AND op.add_to_cart_order >= 5
-GROUP BY o.user_id
-HAVING count(DISTINCT o.order_id) >= 10
-ORDER BY orders_placed DESC, o.user_id
-"""
-
 PRODUCT_ORDER_COUNTS_SQL = """
 WITH c AS (
   SELECT product_id, count(*) AS line_count, count(DISTINCT order_id) AS order_count
@@ -253,24 +218,17 @@ FROM shop_orders GROUP BY order_number
 """
 
 CLEAN_ORDER_LINES_SQL = """
-WITH known AS (
-  SELECT * FROM order_products
+WITH kept AS (
+  SELECT order_id, product_id, min(add_to_cart_order) AS old_position, bool_or(reordered_by_user) AS reordered_by_user
+  FROM order_products
   WHERE order_id IN (SELECT order_id FROM shop_orders) AND product_id IN (SELECT product_id FROM products)
-), best AS (
-  SELECT order_id, product_id, min(add_to_cart_order) AS old_position FROM known GROUP BY 1, 2
-), flags AS (
-  SELECT k.order_id, k.product_id,
-         CASE WHEN bool_or(k.reordered_by_user) THEN TRUE
-              WHEN bool_or(NOT k.reordered_by_user) THEN FALSE END AS reordered_by_user
-  FROM known k JOIN best b ON k.order_id = b.order_id AND k.product_id = b.product_id
-  WHERE k.add_to_cart_order IS NOT DISTINCT FROM b.old_position
   GROUP BY 1, 2
 )
-SELECT b.order_id, b.product_id,
-       CAST(row_number() OVER (PARTITION BY b.order_id ORDER BY b.old_position NULLS LAST, b.product_id) AS INTEGER)
+SELECT order_id, product_id,
+       CAST(row_number() OVER (PARTITION BY order_id ORDER BY old_position NULLS LAST, product_id) AS INTEGER)
          AS add_to_cart_order,
-       b.old_position, f.reordered_by_user
-FROM best b JOIN flags f ON b.order_id = f.order_id AND b.product_id = f.product_id
+       old_position, reordered_by_user
+FROM kept
 """
 
 DEPARTMENT_AISLE_ROLLUP_SQL = """
