@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ DEPTH = 5
 CONTEXTS = 1 << 15
 #: Most frequent words that every task holds; the counts of the others are joined.
 COMMON_WORDS = 50_000
+#: Distinct byte sequences that a task holds before it hands their counts on.
+COUNTED_AT_ONCE = 1 << 22
 #: A byte that no text holds: it ends a text and fills the contexts before its start.
 END = 0xFF
 
@@ -48,34 +51,51 @@ def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[places - DEPTH], line[places]
 
 
-def _counted(column: pa.Array) -> pa.RecordBatch:
-    """Byte sequences and words of a slice of texts with their counts."""
-    data, offsets = text_bytes(column)
-    keys, byte = _keys(data, offsets)
-    codes, found = pd.factorize((keys << 8) | byte)
-    low = LOWER[data].tobytes()
-    words = Counter()
-    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-        words.update(low[a:b].split())
-    n = np.concatenate([np.bincount(codes, minlength=len(found)), np.fromiter(words.values(), np.int64, len(words))])
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.concat_arrays([pa.array(found, pa.int64()), pa.nulls(len(words), pa.int64())]),
-            pa.concat_arrays([pa.nulls(len(found), pa.binary()), pa.array(words.keys(), pa.binary())]),
-            pa.array(n, pa.int64()),
-        ],
-        names=["bytes", "word", "n"],
-    )
+def _merged(found: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of several counted lists with the sums of their counts."""
+    codes, values = pd.factorize(np.concatenate(found))
+    return values, np.bincount(codes, np.concatenate(n), len(values)).astype(np.int64)
+
+
+def _listed(sequences: pa.Array, words: pa.Array, n: Iterable[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([sequences, words, pa.array(n, pa.int64())], names=["bytes", "word", "n"])
+
+
+def _counted(columns: Iterator[pa.Array], limit: int = COUNTED_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Byte sequences and words of slices of texts with their counts. A value is listed
+    again only after more than ``limit // 2`` distinct sequences or ``limit // 8`` words."""
+    sequences, n, held, words = [], [], 0, Counter()
+    for column in columns:
+        data, offsets = text_bytes(column)
+        keys, byte = _keys(data, offsets)
+        codes, found = pd.factorize((keys << 8) | byte)
+        sequences.append(found)
+        n.append(np.bincount(codes, minlength=len(found)))
+        held += len(found)
+        if held > limit:
+            found, counts = _merged(sequences, n)
+            sequences, n, held = [found], [counts], len(found)
+            if held > limit // 2:
+                yield _listed(pa.array(found, pa.int64()), pa.nulls(held, pa.binary()), counts)
+                sequences, n, held = [], [], 0
+        low = LOWER[data].tobytes()
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+            words.update(low[a:b].split())
+        if len(words) > limit // 8:
+            yield _listed(pa.nulls(len(words), pa.int64()), pa.array(words.keys(), pa.binary()), words.values())
+            words.clear()
+    if sequences:
+        found, counts = _merged(sequences, n)
+        yield _listed(pa.array(found, pa.int64()), pa.nulls(len(found), pa.binary()), counts)
+    yield _listed(pa.nulls(len(words), pa.int64()), pa.array(words.keys(), pa.binary()), words.values())
 
 
 def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(bytes, word, n)``: how often each sequence of ``DEPTH + 1`` bytes (as an integer)
     and each word occurs in all texts, after lower-casing A to Z. One of the two is null."""
 
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield _counted(part.column(0))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _counted(part.column(0) for batch in batches for part in slices(batch, "text"))
 
     found = docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(run, "bytes long, word binary, n long")
     return found.groupBy("bytes", "word").agg(F.sum("n").alias("n"))

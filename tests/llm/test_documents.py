@@ -6,8 +6,10 @@ import hashlib
 import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -174,6 +176,20 @@ def test_text_scores(spark, docs, texts):
     assert byte_model.score_texts(docs, docs.limit(0)).count() == len(texts)
 
 
+def test_counts_do_not_depend_on_how_many_are_held():
+    columns = [pa.array([_text(i), None, ""]) for i in range(6)]
+
+    def totals(limit):
+        found, batches = Counter(), list(byte_model._counted(iter(columns), limit))
+        for row in pa.Table.from_batches(batches).to_pylist():
+            found[row["bytes"], row["word"]] += row["n"]
+        return found, len(batches)
+
+    (few, parts), (all_at_once, two) = totals(64), totals(1 << 20)
+    assert few == all_at_once
+    assert parts > two == 2
+
+
 def test_tree_probabilities_sum_to_one():
     data = np.frombuffer(b"abracadabra" * 3, np.uint8)
     levels = [np.array(x) for x in zip(*[(d, 0 if not d else int(data[i - 1]), int(data[i]), 1) for d in (0, 1) for i in range(1, len(data))], strict=True)]
