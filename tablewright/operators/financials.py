@@ -3,7 +3,7 @@ the link between audience rating and box office."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import lines as L
@@ -110,51 +110,64 @@ def rating_vs_box_office(kept: DataFrame, title_means: DataFrame, min_films: int
 
 
 def fuzzy_title_matches(
-    unmatched: DataFrame, titles: DataFrame, max_distance: int = 3, year_slack: int = 1, block_words: int = 2
+    unmatched: DataFrame, titles: DataFrame, max_distance: int = 3, year_slack: int = 1
 ) -> DataFrame:
     """Closest title by name and nearby year for records that failed the exact lookup.
 
-    Names are normalised (lower case, letters and digits only, single spaces). A record
-    meets the titles, within ``year_slack`` years, that share one of its ``block_words``
-    rarest words (rarity counted over the titles), so a common word such as "the" does not
-    pair a record with every title of its years. The closest name by Levenshtein distance
-    (at most ``max_distance`` and under half the name length) wins, then the nearest year,
-    then the smallest title number.
+    Names are normalised (lower case, letters and digits only, single spaces). The closest
+    name by Levenshtein distance (at most ``max_distance`` and under half the name length)
+    within ``year_slack`` years wins, then the nearest year, then the smallest title
+    number. Repeated lines give one row.
+
+    No title within the distance is missed: of ``max_distance + 1`` pieces of its name at
+    least one stands unchanged in the record, moved by at most ``max_distance`` places, so
+    records and titles are joined on such pieces before their distance is taken.
     """
 
     def norm(c):
         return F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", " "))
 
-    rec = unmatched.select("line", "release_year", norm(F.col("movie_title")).alias("rname")).filter(
-        F.length("rname") > 0
+    k = max_distance
+
+    def begin(size, i):
+        return f"cast({size} * ({i}) div {k + 1} as int)"
+
+    def piece(name, size, i, at):
+        return f"struct({size} as size, i as number, substring({name}, {at} + 1, {begin(size, 'i + 1')} - {begin(size, i)}) as piece)"
+
+    title_pieces = f"transform(sequence(0, {k}), i -> {piece('tname', 'length(tname)', 'i', begin('length(tname)', 'i'))})"
+    moved = f"sequence(greatest(0, {begin('n', 'i')} - {k}), {begin('n', 'i')} + {k})"
+    record_pieces = f"""array_distinct(flatten(transform(
+        sequence(greatest(1, length(rname) - {k}), length(rname) + {k}),
+        n -> flatten(transform(sequence(0, {k}), i -> transform({moved}, at -> {piece('rname', 'n', 'i', 'at')})))
+    )))"""
+    rec = (
+        unmatched.select("line", "release_year", norm(F.col("movie_title")).alias("rname"))
+        .filter(F.length("rname") > 0)
+        .distinct()
+        .withColumn("part", F.explode(F.expr(record_pieces)))
     )
-    tit = titles.select(
-        "title_id", "start_year", norm(F.col("primary_title")).alias("tname"),
-        title_number(F.col("title_id")).alias("tnum"),
-    ).filter(F.col("start_year").isNotNull() & (F.length("tname") > 0))
-    tit_words = tit.select("title_id", "start_year", "tname", "tnum", F.explode(F.array_distinct(F.split("tname", " "))).alias("word"))
-    rarity = tit_words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    by_rarity = Window.partitionBy("line").orderBy("df", "word")
-    rec_words = (
-        rec.select("line", "release_year", "rname", F.explode(F.array_distinct(F.split("rname", " "))).alias("word"))
-        .join(rarity, "word")
-        .withColumn("pick", F.row_number().over(by_rarity))
-        .filter(F.col("pick") <= block_words)
-        .drop("pick", "df")
+    years = F.sequence(F.col("start_year") - year_slack, F.col("start_year") + year_slack)
+    tit = (
+        titles.select(
+            "title_id", "start_year", norm(F.col("primary_title")).alias("tname"),
+            title_number(F.col("title_id")).alias("tnum"),
+        )
+        .filter(F.col("start_year").isNotNull() & (F.length("tname") > 0))
+        .withColumn("part", F.explode(F.expr(title_pieces)))
+        .withColumn("release_year", F.explode(years))
     )
-    tit_years = tit_words.select(
-        "*", F.explode(F.sequence(F.col("start_year") - year_slack, F.col("start_year") + year_slack)).alias("release_year")
+    distance = F.levenshtein("rname", "tname", k)
+    found = (
+        rec.join(tit, ["part", "release_year"])
+        .withColumn("distance", distance)
+        .filter((F.col("distance") >= 0) & (F.col("distance") * 2 < F.length("rname")))
     )
-    cands = (
-        rec_words.join(tit_years, ["word", "release_year"])
-        .select("line", "release_year", "rname", "title_id", "start_year", "tname", "tnum")
-        .distinct()
-        .withColumn("distance", F.levenshtein("rname", "tname"))
-        .filter((F.col("distance") <= max_distance) & (F.col("distance") * 2 < F.length("rname")))
+    closest = F.min(
+        F.struct("distance", F.abs(F.col("release_year") - F.col("start_year")).alias("years"), "tnum", "title_id", "start_year")
     )
-    order = Window.partitionBy("line").orderBy("distance", F.abs(F.col("release_year") - F.col("start_year")), "tnum")
     return (
-        cands.withColumn("pick", F.row_number().over(order))
-        .filter(F.col("pick") == 1)
-        .select("line", "release_year", "rname", "title_id", "start_year", "distance")
+        found.groupBy("line", "release_year", "rname")
+        .agg(closest.alias("t"))
+        .select("line", "release_year", "rname", "t.title_id", "t.start_year", "t.distance")
     )

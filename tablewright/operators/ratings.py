@@ -19,6 +19,7 @@ from tablewright.functions import lines as L
 from tablewright.functions.rounding import half_up_mean
 from tablewright.functions.titles import title_id
 from tablewright.operators.sinks import update_by_key
+from tablewright.session import materialize
 
 
 def rating_totals(accepted: DataFrame) -> DataFrame:
@@ -156,7 +157,10 @@ def top_rated_movies(
     latest ratings; movies need ``min_ratings`` latest ratings to qualify.
     """
     latest = latest_ratings(clean)
-    per_movie = latest.groupBy("movie_id").agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("ratings"))
+    # Stored, so that the overall mean does not parse and reduce all lines a second time.
+    per_movie = materialize(
+        latest.groupBy("movie_id").agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("ratings"))
+    )
     overall = per_movie.agg(F.sum("total") / F.sum("ratings"))
     score = (F.col("total") + F.lit(damping) * overall.scalar()) / (F.col("ratings") + F.lit(damping))
     first_title = L.links(link_lines).groupBy("movie_id").agg(F.min("title_number").alias("title_number"))

@@ -8,10 +8,13 @@ written to a new location, and inserts append only rows whose key is new.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def update_by_key(
@@ -114,49 +117,49 @@ def write_partitions_to_database(
     connect: Callable[[], object],
     statement: str,
     columns: Sequence[str],
+    reject_dir: str,
     batch_size: int = 1000,
-) -> None:
+) -> DataFrame:
     """Run ``statement`` once per row through a DB-API connection, one connection and one
     batch per partition.
 
-    A failing batch is retried row by row so that one bad row does not lose the others;
-    failures are printed by the executor and skipped. Statements must be idempotent
-    (for example keyed updates), because Spark may run a task again.
+    A failing batch is retried row by row so that one bad row does not lose the others.
+    Rows that the database refuses are written to the new folder ``reject_dir`` with its
+    message in the column ``refusal``, and returned. Statements must be idempotent (for
+    example keyed updates), because Spark may run a task again.
     """
-    cols = list(columns)
+    rows = df.select(*columns)
+    schema = StructType([*rows.schema.fields, StructField("refusal", StringType())])
+    arrow = to_arrow_schema(schema)
 
-    def run(rows: Iterable) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conn = connect()
         try:
             cur = conn.cursor()
-            batch: list[tuple] = []
-
-            def flush() -> None:
-                if not batch:
-                    return
+            for part in (b.slice(at, batch_size) for b in batches for at in range(0, b.num_rows, batch_size)):
+                values = list(zip(*[c.to_pylist() for c in part.columns], strict=True))
+                refused = []
                 try:
-                    cur.executemany(statement, batch)
+                    cur.executemany(statement, values)
                     conn.commit()
                 except Exception:
                     conn.rollback()
-                    for params in batch:
+                    for row in values:
                         try:
-                            cur.execute(statement, params)
+                            cur.execute(statement, row)
                             conn.commit()
                         except Exception as err:
                             conn.rollback()
-                            print(f"database write failed for {params!r}: {err}")
-                batch.clear()
-
-            for row in rows:
-                batch.append(tuple(row[c] for c in cols))
-                if len(batch) >= batch_size:
-                    flush()
-            flush()
+                            refused.append((*row, str(err)))
+                if refused:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, f.type) for c, f in zip(zip(*refused, strict=True), arrow, strict=True)], schema=arrow
+                    )
         finally:
             conn.close()
 
-    df.select(*cols).foreachPartition(run)
+    rows.mapInArrow(run, schema).write.parquet(reject_dir)
+    return df.sparkSession.read.schema(schema).parquet(reject_dir)
 
 
 def drop_external_table(spark: SparkSession, name: str) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.ratings import enrich_title_ratings
 from tablewright.operators.sinks import write_partitions_to_database
+from tablewright.session import materialize
 
 UPDATE_RATING_SQL = "UPDATE {table} SET movielens_rating = ? WHERE title_id = ?"
 
@@ -23,19 +24,21 @@ def export_title_ratings(
     link_lines: DataFrame,
     title_ratings: DataFrame,
     connect: Callable[[], object],
+    reject_dir: str,
     table: str = "title_ratings",
     statement: str = UPDATE_RATING_SQL,
     batch_size: int = 1000,
 ) -> DataFrame:
     """Set each reached title's new mean rating in the database table; returns the
-    ``(title_id, movielens_rating)`` updates that were sent.
+    ``(title_id, movielens_rating)`` updates that were sent. Those that the database refused
+    are in ``reject_dir`` with its message.
 
     ``connect`` must be a picklable function returning a DB-API connection (it runs on
     the executors); ``statement`` takes the rating then the title id as parameters.
     """
     means = enrich_title_ratings(rating_lines, link_lines, title_ratings)["means"]
-    updates = means.select("title_id", F.col("mean").alias("movielens_rating"))
+    updates = materialize(means.select("title_id", F.col("mean").alias("movielens_rating")))
     write_partitions_to_database(
-        updates, connect, statement.format(table=table), ["movielens_rating", "title_id"], batch_size
+        updates, connect, statement.format(table=table), ["movielens_rating", "title_id"], reject_dir, batch_size
     )
     return updates

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -145,3 +146,42 @@ def test_fuzzy_title_match(spark):
     )
     got = {r["line"]: (r["title_id"], r["distance"]) for r in fin.fuzzy_title_matches(records, titles).collect()}
     assert got == {"a": ("tt0000001", 2), "b": ("tt0000002", 1)}
+
+
+def test_fuzzy_match_finds_every_close_title(spark):
+    # made-up names with up to four typing errors for the test
+    r = random.Random(5)
+    names = ["Inception", "Up", "It", "Ten", "The Long Way Home", "The Long Day Home", "A Quiet Harbour", "Ada", "Éclair Noir"]
+    titles = [(f"tt{i:07d}", name, 1999 + i % 3) for i, name in enumerate(names, 1)]
+
+    def mistyped(name):
+        for _ in range(r.randint(1, 4)):
+            at = r.randrange(len(name) + 1)
+            name = name[:at] + r.choice(["", "x", "e"]) + name[at + r.randint(0, 1) :]
+        return name
+
+    records = [(str(i), 2000, mistyped(r.choice(names))) for i in range(150)] + [("typo", 2000, "Incepton")] * 2
+
+    def norm(name):
+        return " ".join("".join(c if c.isalnum() else " " for c in name.lower()).split())
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    want = {}
+    for line, year, name in records:
+        near = [(distance(norm(name), norm(t)), abs(year - y), i) for i, t, y in titles if abs(year - y) <= 1]
+        near = [x for x in near if x[0] <= 3 and x[0] * 2 < len(norm(name))]
+        if near:
+            want[line] = min(near)[2]
+    rows = fin.fuzzy_title_matches(
+        spark.createDataFrame(records, "line string, release_year int, movie_title string"),
+        spark.createDataFrame(titles, "title_id string, primary_title string, start_year int"),
+    ).collect()
+    assert "typo" in want and len(rows) == len(want)
+    assert {x["line"]: x["title_id"] for x in rows} == want

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+import sqlite3
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import quality as q
-from tablewright.operators.sinks import new_rows, split_rejects, update_by_key
+from tablewright.operators.sinks import new_rows, split_rejects, update_by_key, write_partitions_to_database
 
 
 def test_update_by_key_is_not_an_upsert_and_writes_nulls(spark):
@@ -102,3 +105,21 @@ def test_quarantine_reasons_in_order(spark):
             ("order_products", "11|1", "orphan"),
         ]
     )
+
+
+def test_database_write_reports_refused_rows(spark, tmp_path):
+    # a made-up table whose check refuses ratings above 5
+    path = str(tmp_path / "films.sqlite")
+    with sqlite3.connect(path) as conn:
+        conn.execute("CREATE TABLE films (id INTEGER PRIMARY KEY, rating REAL CHECK (rating <= 5))")
+        conn.executemany("INSERT INTO films VALUES (?, NULL)", [(i,) for i in range(20)])
+    rows = spark.createDataFrame([(float(i % 7), i) for i in range(20)], "rating double, id long").repartition(2)
+    refused = write_partitions_to_database(
+        rows, functools.partial(sqlite3.connect, path, timeout=60), "UPDATE films SET rating = ? WHERE id = ?",
+        ["rating", "id"], str(tmp_path / "refused"), batch_size=4,
+    ).collect()
+    assert sorted((r["id"], r["rating"]) for r in refused) == [(6, 6.0), (13, 6.0)]
+    assert all("CHECK" in r["refusal"] for r in refused)
+    with sqlite3.connect(path) as conn:
+        stored = dict(conn.execute("SELECT id, rating FROM films").fetchall())
+    assert stored == {i: None if i % 7 == 6 else float(i % 7) for i in range(20)}
