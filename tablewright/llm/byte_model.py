@@ -3,9 +3,14 @@
 Context-tree weighting: each byte is eight yes-or-no decisions, and each decision has a
 tree of the bytes that came before. A node of the tree estimates its decision from its own
 counts (Krichevsky-Trofimov) and mixes that, by how well it has done, with what longer
-contexts say. The counts cover the whole training corpus. The tree keeps the ``CONTEXTS``
-contexts with most evidence, so its size is fixed; what was seen in other contexts counts
-in the longest kept context they end in.
+contexts say. The counts cover the whole training corpus, and every context in which a
+decision was seen more than once has its node, so the tree grows with the corpus. Decisions
+seen once in their context are counted together under the next shorter one, where they say
+what follows a context that is new.
+
+No task holds the whole tree. It is cut into ranges of contexts that share their nearest
+bytes; a range scores the distinct byte sequences of the texts, and the scores go back to
+the texts they came from.
 """
 
 from __future__ import annotations
@@ -13,22 +18,30 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField
 
-from tablewright.llm.text import LOWER, add_columns, lists, runs, slices, text_bytes
-from tablewright.session import materialize
+from tablewright.llm.text import LOWER, lists, runs, slices, text_bytes
+from tablewright.session import fresh_dir, materialize
 from tablewright.sources.tables import read_table
 
 #: Bytes of context at most.
 DEPTH = 5
-#: Contexts in the tree; the table of a task takes 1 KB for each.
-CONTEXTS = 1 << 15
+#: Nearest bytes that the contexts of a range share. Shorter contexts are in no range; there
+#: are at most 257 of them.
+SHARED = 2
+#: Ranges of the tree.
+RANGES = 251
+#: Times that a decision must be seen in a context to have a node there.
+SEEN = 2
+#: Bytes of text whose distinct sequences are looked up together.
+PART_BYTES = 32 << 20
 #: Most frequent words that every task holds; the counts of the others are joined.
 COMMON_WORDS = 50_000
 #: Distinct byte sequences that a task holds before it hands their counts on.
@@ -39,7 +52,7 @@ END = 0xFF
 
 def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of every text and its end: the ``DEPTH`` bytes before it, the nearest
-    lowest, and the byte itself."""
+    highest, and the byte itself."""
     sizes = np.diff(offsets)
     starts = offsets[:-1] + DEPTH * np.arange(1, len(offsets))
     line = np.full(len(data) + DEPTH * len(offsets), END, np.uint8)
@@ -47,7 +60,7 @@ def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     places = runs(starts, sizes + 1)
     keys = np.zeros(len(line) - DEPTH, np.int64)
     for back in range(1, DEPTH + 1):
-        keys |= line[DEPTH - back : len(line) - back].astype(np.int64) << (8 * (back - 1))
+        keys |= line[DEPTH - back : len(line) - back].astype(np.int64) << (8 * (DEPTH - back))
     return keys[places - DEPTH], line[places]
 
 
@@ -113,103 +126,257 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _evidence(counts: np.ndarray) -> np.ndarray:
     """Log probability that the estimator gives to all decisions counted at each node."""
-    seen = counts.any(-1)
-    zeros, ones = counts[seen].astype(np.float64).T
-    out = np.zeros(seen.shape)
-    out[seen] = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1)
-    return out
+    zeros, ones = counts.astype(np.float64).T
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1)
 
 
 def _next_one(counts: np.ndarray) -> np.ndarray:
-    return ((counts[..., 1] + 0.5) / (counts.sum(-1) + 1)).astype(np.float32)
+    return (counts[:, 1] + 0.5) / (counts.sum(1) + 1)
 
 
-def weighted_tree(depths: np.ndarray, contexts: np.ndarray, symbols: np.ndarray, n: np.ndarray) -> dict:
-    """Log10 probability of each next byte in each kept context.
+class Level(NamedTuple):
+    """Nodes of one decision (the bit after ``bit`` known bits) in contexts of one length.
 
-    The arguments are the counted bytes by context; contexts are closed under dropping the
-    farthest byte. Returns the sorted contexts of each depth, the first row of each depth,
-    and a table with one row for each context and one column for each byte.
+    A node's key is its context, nearest byte highest, followed by the known bits.
     """
-    levels = []
-    for depth in range(int(depths.max(initial=0)) + 1):
-        at = depths == depth
-        known, row = np.unique(contexts[at], return_inverse=True)
-        counts = np.zeros((len(known) * 256, 2), np.float32)
-        for bit in range(8):  # node 1 decides the highest bit, nodes 2 and 3 the next one ...
-            node = row * 256 + ((1 << bit) | (symbols[at] >> (8 - bit)))
-            for value in (0, 1):
-                hit = (symbols[at] >> (7 - bit)) & 1 == value
-                counts[:, value] += np.bincount(node[hit], n[at][hit], len(counts))
-        levels.append((known, counts.reshape(-1, 256, 2)))
-    shares, rests, below = [], [], None
-    for depth in range(len(levels) - 1, -1, -1):
-        known, counts = levels[depth]
-        own, rest, longer = _evidence(counts), counts, 0.0
-        if below is not None:
-            parent = np.searchsorted(known, levels[depth + 1][0] & ((1 << 8 * depth) - 1))
-            rest, longer = counts.copy(), np.zeros_like(own)
-            np.subtract.at(rest, parent, levels[depth + 1][1])
-            np.add.at(longer, parent, below)
-        longer = longer + _evidence(rest)
-        below = np.logaddexp(own, longer) - math.log(2)
-        shares.insert(0, np.exp(own - math.log(2) - below).astype(np.float32))
-        rests.insert(0, _next_one(rest))
-    rows, mixed, left = [], np.zeros((1, 256), np.float32), np.ones((1, 256), np.float32)
-    for depth, (known, counts) in enumerate(levels):
-        if depth:
-            parent = np.searchsorted(levels[depth - 1][0], known & ((1 << 8 * (depth - 1)) - 1))
-            mixed, left = mixed[parent], left[parent]
-        mixed = mixed + left * shares[depth] * _next_one(counts)
-        left = left * (1 - shares[depth])
-        one = np.clip(mixed + left * rests[depth], 1e-7, 1 - 1e-7)
-        symbol = np.arange(256)
-        table = np.zeros((len(known), 256), np.float32)
-        for bit in range(8):
-            p = one[:, (1 << bit) | (symbol >> (8 - bit))]
-            table += np.log10(np.where((symbol >> (7 - bit)) & 1, p, 1 - p))
-        rows.append(table)
-    first = np.cumsum([0] + [len(k) for k, _ in levels])
-    return {"known": [k for k, _ in levels], "first": first, "log10": np.concatenate(rows)}
-
-
-def fit_tree(counts: DataFrame, contexts: int = CONTEXTS) -> dict:
-    """The weighted tree of ``corpus_counts``, with the ``contexts`` most frequent contexts
-    (shorter ones first, then by their bytes, where counts are equal)."""
-    sequence = F.col("bytes")
-    ends = F.array(*[
-        F.struct(F.lit(d).alias("depth"), F.shiftright(sequence, 8).bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("context"))
-        for d in range(DEPTH + 1)
-    ])
-    by_context = (
-        counts.filter("bytes is not null")
-        .select(F.explode(ends).alias("at"), sequence.bitwiseAND(F.lit(255)).cast("int").alias("symbol"), "n")
-        .groupBy("at.depth", "at.context", "symbol")
-        .agg(F.sum("n").alias("n"))
-    )
-    by_context = materialize(by_context)
-    kept = by_context.groupBy("depth", "context").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "depth", "context").limit(contexts)
-    found = by_context.join(kept, ["depth", "context"]).select("depth", "context", "symbol", "n").toArrow()
-    return weighted_tree(*(found[c].to_numpy() for c in found.column_names))
+
+    keys: np.ndarray
+    share: np.ndarray  # weight of the node's own estimate against longer contexts
+    own: np.ndarray  # probability of a one by the node's own counts
+    rest: np.ndarray  # and by what was seen in longer contexts without a node
+    evidence: np.ndarray
+    counts: np.ndarray
+
+
+def _level(keys: np.ndarray, counts: np.ndarray, rest: np.ndarray, longer: np.ndarray) -> Level:
+    """Weighted nodes from their counts, the part of them seen in no longer node, and the
+    evidence of the longer nodes."""
+    kept = counts.sum(1) >= SEEN
+    keys, counts, rest = keys[kept], counts[kept], rest[kept]
+    own = _evidence(counts)
+    both = np.logaddexp(own, longer[kept] + _evidence(rest)) - math.log(2)
+    return Level(keys, np.exp(own - math.log(2) - both), _next_one(counts), _next_one(rest), both, counts)
+
+
+def _shorter(keys: np.ndarray, bit: int) -> np.ndarray:
+    """Keys of the same decisions without the farthest byte of the context."""
+    return (keys >> (bit + 8) << bit) | (keys & ((1 << bit) - 1))
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sums of their rows of values."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(values[order], first) if len(first) else values[:0]
+
+
+def _under(longer: Level, bit: int) -> tuple[np.ndarray, np.ndarray]:
+    """By the next shorter context: zeros, ones and evidence of its longer nodes."""
+    return _summed(_shorter(longer.keys, bit), np.column_stack([longer.counts, longer.evidence]))
+
+
+def _nodes(sequences: np.ndarray, n: np.ndarray, bit: int, under: tuple[np.ndarray, np.ndarray] | None) -> Level:
+    """The level of the contexts in ``sequences`` (sorted contexts, each with the byte after
+    it), given what their longer nodes hold."""
+    one = (sequences >> (7 - bit)) & 1
+    keys, counts = _summed(sequences >> (8 - bit), np.column_stack([n * (1 - one), n * one]).astype(np.float64))
+    rest, longer = counts.copy(), np.zeros(len(keys))
+    if under is not None and len(under[0]):
+        at = np.searchsorted(keys, under[0])
+        rest[at] -= under[1][:, :2]
+        longer[at] = under[1][:, 2]
+    return _level(keys, counts, rest, longer)
+
+
+def _by_length(sequences: np.ndarray, n: np.ndarray, shortest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct sequences and their counts for contexts of ``DEPTH`` down to ``shortest`` bytes."""
+    found = [_summed(sequences, n)]
+    for _ in range(DEPTH - shortest):
+        found.append(_summed(_shorter(found[-1][0], 8), found[-1][1]))
+    return found
 
 
-def byte_scores(tree: dict, column: pa.Array) -> np.ndarray:
-    """Log10 probability of each text, its end included."""
+def grow(sequences: np.ndarray, n: np.ndarray, shortest: int = SHARED) -> list[list[Level]]:
+    """For each of the eight decisions, the levels of contexts of ``shortest`` to ``DEPTH``
+    bytes. ``sequences`` holds all that was counted in the shortest contexts it touches."""
+    lengths, tree = _by_length(sequences, n, shortest), []
+    for bit in range(8):
+        levels: list[Level] = []
+        for found, counts in lengths:
+            levels.insert(0, _nodes(found, counts, bit, _under(levels[0], bit) if levels else None))
+        tree.append(levels)
+    return tree
+
+
+def log_scores(tree: list[list[Level]], sequences: np.ndarray) -> np.ndarray:
+    """Log10 probability of the last byte of each sequence after the bytes before it.
+
+    ``tree`` has the levels of all context lengths for each decision.
+    """
+    total = np.zeros(len(sequences))
+    for bit, levels in enumerate(tree):
+        wanted, place = np.unique(sequences >> (8 - bit), return_inverse=True)
+        one, open_ = np.full(len(wanted), 0.5), np.arange(len(wanted))
+        mixed, left = np.zeros(len(wanted)), np.ones(len(wanted))
+        for depth, level in enumerate(levels):
+            if not len(level.keys) or not len(open_):
+                break
+            key = (wanted[open_] >> (bit + 8 * (DEPTH - depth)) << bit) | (wanted[open_] & ((1 << bit) - 1))
+            at = np.minimum(np.searchsorted(level.keys, key), len(level.keys) - 1)
+            hit = level.keys[at] == key
+            open_, at = open_[hit], at[hit]
+            mixed[open_] += left[open_] * level.share[at] * level.own[at]
+            left[open_] *= 1 - level.share[at]
+            one[open_] = mixed[open_] + left[open_] * level.rest[at]
+        p = one[place]
+        total += np.log10(np.where((sequences >> (7 - bit)) & 1, p, 1 - p))
+    return total
+
+
+def _range_of(sequences: np.ndarray) -> np.ndarray:
+    return (sequences >> (8 * (DEPTH + 1 - SHARED))) % RANGES
+
+
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Runs of rows with the same range."""
+    for batch in batches:
+        place = batch.column("range").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(place)]
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            if b > a:
+                yield int(place[a]), batch.slice(a, b - a)
+
+
+def fit_short_contexts(counts: DataFrame) -> list[list[Level]]:
+    """The levels of the contexts shorter than ``SHARED``, from ``(range, bytes, n)`` rows:
+    each range reports what its nodes hold by the next shorter context."""
+
+    def report(sequences: list[np.ndarray], n: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        all_, many = np.concatenate(sequences), np.concatenate(n)
+        for bit, levels in enumerate(grow(all_, many)):
+            keys, held = _under(levels[0], bit)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), bit)), pa.array(keys), *map(pa.array, held.T.copy())], names=names)
+        shared, times = _by_length(all_, many, SHARED)[-1]
+        keys, held = _summed(_shorter(shared, 8), times)
+        nothing = np.zeros(len(keys))
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), 8)), pa.array(keys), pa.array(held.astype(float)), pa.array(nothing), pa.array(nothing)], names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, sequences, n = None, [], []
+        for place, rows in _ranges(batches):
+            if place != now and sequences:
+                yield from report(sequences, n)
+                sequences, n = [], []
+            now = place
+            sequences.append(rows.column("bytes").to_numpy())
+            n.append(rows.column("n").to_numpy())
+        if sequences:
+            yield from report(sequences, n)
+
+    names = ["bit", "key", "zeros", "ones", "evidence"]
+    ordered = counts.repartition("range").sortWithinPartitions("range")
+    held = ordered.mapInArrow(run, "bit long, key long, zeros double, ones double, evidence double")
+    found = held.groupBy("bit", "key").agg(*[F.sum(c).alias(c) for c in names[2:]]).orderBy("bit", "key").toArrow()
+    bits, keys = found["bit"].to_numpy(), found["key"].to_numpy()
+    values = np.column_stack([found[c].to_numpy() for c in names[2:]])
+    lengths = [(keys[bits == 8], values[bits == 8, 0])]
+    for _ in range(SHARED - 1):
+        lengths.append(_summed(_shorter(lengths[-1][0], 8), lengths[-1][1]))
+    tree = []
+    for bit in range(8):
+        levels: list[Level] = []
+        for sequences, n in lengths:
+            under = _under(levels[0], bit) if levels else (keys[bits == bit], values[bits == bit])
+            levels.insert(0, _nodes(sequences, n, bit, under))
+        tree.append(levels)
+    return tree
+
+
+def _sequence_scores(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(part, keys, scores)``: ``wanted`` with the score of each of its sequences.
+
+    ``counts`` has ``(range, bytes, n)`` and ``wanted`` ``(range, part, keys)``, where
+    ``keys`` are sorted sequences as 64-bit integers.
+    """
+    short = counts.sparkSession.sparkContext.broadcast(fit_short_contexts(counts))
+    both = counts.unionByName(wanted, allowMissingColumns=True).select("range", "part", "bytes", "n", "keys")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, tree, sequences, n = None, None, [], []
+        known, scores = np.empty(0, np.int64), np.empty(0)
+        for place, rows in _ranges(batches):
+            if place != now:
+                now, tree, sequences, n = place, None, [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+                known, scores = np.empty(0, np.int64), np.empty(0)
+            counted = rows.column("part").null_count  # counts come before what is wanted
+            if counted:
+                sequences.append(rows.column("bytes").slice(0, counted).to_numpy())
+                n.append(rows.column("n").slice(0, counted).to_numpy())
+            rows = rows.slice(counted)
+            if not rows.num_rows:
+                continue
+            if tree is None:
+                grown = grow(np.concatenate(sequences), np.concatenate(n))
+                tree = [a + b for a, b in zip(short.value, grown, strict=True)]
+            asked = [np.frombuffer(x.as_buffer(), np.int64) for x in rows.column("keys")]
+            new = np.setdiff1d(np.concatenate(asked), known)
+            if len(new):
+                known, scores = np.concatenate([known, new]), np.concatenate([scores, log_scores(tree, new)])
+                order = np.argsort(known, kind="stable")
+                known, scores = known[order], scores[order]
+            found = [scores[np.searchsorted(known, x)].astype(np.float32).tobytes() for x in asked]
+            yield pa.RecordBatch.from_arrays([rows.column("part"), rows.column("keys"), pa.array(found, pa.binary())], names=["part", "keys", "scores"])
+
+    return both.repartition("range").sortWithinPartitions("range", F.col("part").asc_nulls_first()).mapInArrow(run, "part long, keys binary, scores binary")
+
+
+def _in_parts(source: DataFrame) -> DataFrame:
+    """The rows of ``source`` (``doc_id, text``) with the ``part`` each belongs to, and for
+    each part and range a row with the distinct byte sequences of the part's texts."""
+    kind = source.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size, held, ids = TaskContext.get().partitionId() << 24, 0, [], pa.null()
+
+        def listed() -> pa.RecordBatch:
+            found = np.unique(np.concatenate(held))
+            place = _range_of(found)
+            order = np.argsort(place, kind="stable")
+            found, place = found[order], place[order]
+            first = np.flatnonzero(np.diff(place, prepend=-1))
+            keys = [x.tobytes() for x in np.split(found, first[1:])]
+            n = len(first)
+            return pa.RecordBatch.from_arrays(
+                [pa.nulls(n, ids), pa.nulls(n, pa.string()), pa.array(np.full(n, part)), pa.array(place[first]), pa.array(keys, pa.binary())], names=names
+            )
+
+        for batch in batches:
+            ids = batch.column("doc_id").type
+            for rows in slices(batch, "text"):
+                data, offsets = text_bytes(rows.column("text"))
+                keys, byte = _keys(data, offsets)
+                held.append(pd.unique((keys << 8) | byte))
+                n = rows.num_rows
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.full(n, part)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], names=names)
+                size += len(data)
+                if size > PART_BYTES:
+                    yield listed()
+                    part, size, held = part + 1, 0, []
+        if held:
+            yield listed()
+
+    names = ["doc_id", "text", "part", "range", "keys"]
+    return source.mapInArrow(run, f"doc_id {kind}, text string, part long, range long, keys binary")
+
+
+def byte_scores(known: np.ndarray, scores: np.ndarray, column: pa.Array) -> np.ndarray:
+    """Log10 probability of each text, its end included, from the scores of its sequences."""
     data, offsets = text_bytes(column)
     keys, byte = _keys(data, offsets)
-    codes, found = pd.factorize(keys)
-    row = np.full(len(found), -1, np.int64)
-    for depth in range(len(tree["known"]) - 1, -1, -1):
-        known = tree["known"][depth]
-        wanted = found & ((1 << 8 * depth) - 1)
-        place = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
-        hit = (row < 0) & (known[place] == wanted) if len(known) else np.zeros(len(row), bool)
-        row[hit] = tree["first"][depth] + place[hit]
-    if len(tree["log10"]):
-        scores = tree["log10"].ravel()[row[codes] * 256 + byte].astype(np.float64)
-    else:
-        scores = np.full(len(byte), -math.log10(256))
-    return np.add.reduceat(scores, offsets[:-1] + np.arange(len(offsets) - 1)) if len(column) else np.empty(0)
+    codes, found = pd.factorize((keys << 8) | byte)
+    by_byte = scores[np.searchsorted(known, found)].astype(np.float64)[codes]
+    return np.add.reduceat(by_byte, offsets[:-1] + np.arange(len(offsets) - 1))
 
 
 def _held_out(doc_id: str) -> Column:
@@ -235,13 +402,22 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     scale = tokens + 0.1 * (kinds + 1)
     common = {r["word"]: r["n"] for r in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
     model = spark.sparkContext.broadcast({
-        "tree": fit_tree(counts),
         "words": {bytes(w): math.log10((n + 0.1) / scale) for w, n in common.items()},
         "end": math.log10((texts + 0.1) / scale),
     })
+    source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
+    folder = fresh_dir(spark, "scored-texts")
+    _in_parts(source).write.parquet(folder)
+    parts = spark.read.parquet(folder)
+    prefix = F.shiftright("bytes", 8 * (DEPTH + 1 - SHARED))
+    sequences = counts.filter("bytes is not null").select((prefix % RANGES).alias("range"), "bytes", "n")
+    found = _sequence_scores(sequences, parts.filter("keys is not null").select("range", "part", "keys"))
+    held = found.unionByName(parts.filter("keys is null").select("part", "doc_id", "text"), allowMissingColumns=True)
+    kind = source.schema["doc_id"].dataType.simpleString()
 
-    def start():
-        tree, known, end = model.value["tree"], model.value["words"], model.value["end"]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, end = model.value["words"], model.value["end"]
+        now, keys, scores = None, [], []
 
         def work(column: pa.Array) -> list[pa.Array]:
             data, offsets = text_bytes(column)
@@ -256,18 +432,33 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
                 rare += others
                 many.append(len(others))
             return [
-                pa.array(n, pa.int64()), pa.array(base, pa.float64()), pa.array(byte_scores(tree, column)),
+                pa.array(n, pa.int64()), pa.array(base, pa.float64()), pa.array(byte_scores(keys[0], scores[0], column)),
                 lists(pa.array(rare, pa.binary()), np.array(many)),
             ]
 
-        return work
-
-    fields = [
-        StructField("n_tokens", LongType()), StructField("common_score", DoubleType()),
-        StructField("score", DoubleType()), StructField("rare", ArrayType(BinaryType())),
-    ]
-    source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    scored = materialize(add_columns(source, "text", fields, start, keep=["doc_id"]).withColumn("row", F.monotonically_increasing_id()))
+        for batch in batches:
+            part = batch.column("part").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                if a == b:
+                    continue
+                if part[a] != now:
+                    now, keys, scores = part[a], [], []
+                rows = batch.slice(a, b - a)
+                scored = len(rows) - rows.column("keys").null_count  # scores come before the texts
+                keys += [np.frombuffer(x.as_buffer(), np.int64) for x in rows.column("keys").slice(0, scored)]
+                scores += [np.frombuffer(x.as_buffer(), np.float32) for x in rows.column("scores").slice(0, scored)]
+                rows = rows.slice(scored)
+                if rows.num_rows and len(keys) > 1:
+                    order = np.argsort(np.concatenate(keys), kind="stable")
+                    keys, scores = [np.concatenate(keys)[order]], [np.concatenate(scores)[order]]
+                for texts in slices(rows, "text"):
+                    yield pa.RecordBatch.from_arrays([texts.column("doc_id"), *work(texts.column("text"))], names=names)
+
+    names = ["doc_id", "n_tokens", "common_score", "score", "rare"]
+    together = held.repartition("part").sortWithinPartitions("part", F.col("keys").isNull())
+    scored = together.mapInArrow(run, f"doc_id {kind}, n_tokens long, common_score double, score double, rare array<binary>")
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     lookup = words.select(F.col("word").alias("token"), "n")
     value = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(scale))
     others = (

@@ -190,11 +190,28 @@ def test_counts_do_not_depend_on_how_many_are_held():
     assert parts > two == 2
 
 
+def _sequences(text: str) -> tuple[np.ndarray, np.ndarray]:
+    keys, byte = byte_model._keys(*byte_model.text_bytes(pa.array([text])))
+    return np.unique((keys << 8) | byte, return_counts=True)
+
+
 def test_tree_probabilities_sum_to_one():
-    data = np.frombuffer(b"abracadabra" * 3, np.uint8)
-    levels = [np.array(x) for x in zip(*[(d, 0 if not d else int(data[i - 1]), int(data[i]), 1) for d in (0, 1) for i in range(1, len(data))], strict=True)]
-    tree = byte_model.weighted_tree(*levels)
-    assert np.allclose((10.0 ** tree["log10"]).sum(1), 1, atol=1e-4)
+    found, n = _sequences("abracadabra" * 3)
+    tree = byte_model.grow(found, n, 0)
+    for context in [*np.unique(found >> 8), 0, int.from_bytes(b"axxxx")]:
+        assert math.isclose((10.0 ** byte_model.log_scores(tree, (context << 8) | np.arange(256))).sum(), 1, abs_tol=1e-9)
+
+
+def test_every_repeated_context_is_kept(spark):
+    r = random.Random(7)
+    text = "".join(chr(r.randrange(97, 123)) for _ in range(60_000))
+    found, n = _sequences(text + text)
+    tree = byte_model.grow(found, n, 0)
+    assert sum(len(level.keys) for level in tree[0]) > 60_000
+    docs = spark.createDataFrame([(1, text + text), (2, text[:500])], "doc_id long, text string")
+    scores = {x["doc_id"]: x["score"] for x in byte_model.score_texts(docs, docs.filter("doc_id = 1")).collect()}
+    assert math.isclose(scores[1], (byte_model.log_scores(tree, found) * n).sum(), rel_tol=1e-5)
+    assert scores[2] > -500 * math.log10(26) / 2
 
 
 def test_license_notices(spark):
