@@ -2,7 +2,8 @@
 
 Pages of a host are ordered by URL path. The text lines of a page are aligned with those
 of the neighbour whose path is most alike (longest common subsequence); lines that both
-pages show in the same order belong to the site and go. Markup then decides what the
+pages show in the same order belong to the site and go. A copy of the page is no neighbour,
+as it would share every line. Markup then decides what the
 comparison can't: an article that another page repeats stays, and an advert or comment
 that only one page shows goes.
 """
@@ -64,7 +65,8 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     blocks are joined by an empty line. Null and empty pages have an empty text. A page
     without another page of its host beside it is read by its markup alone. Pages are dealt
     to tasks in ranges of host and path, so a large host is spread over many tasks; the
-    page at the edge of a range is compared with its neighbour inside the range.
+    page at the edge of a range is compared with its neighbour inside the range. Pages in a
+    row with the same lines are copies: each is compared with the nearest other page.
     """
     chosen = pages.select(
         F.col(f"`{page_id}`").alias("page_id"), F.col(f"`{url}`").cast("string").alias("url"), F.col(f"`{html}`").cast("string").alias("html")
@@ -84,7 +86,8 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made, size, schema = [], 0, None
-        before = page = None
+        before = None
+        done: tuple = (None, None, "")  # blocks, neighbour's blocks and text of the last page
 
         def batch() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*made, strict=True), schema, strict=True)], names=["page_id", "url", "text"])
@@ -98,15 +101,22 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
         pages = rows(typed())
         page = next(pages, None)
         while page is not None:
+            copies, lines = [page], [x.text for x in page[4]]
             after = next(pages, None)
-            nearest = before if likeness(page, before) >= likeness(page, after) else after
-            other = nearest[4] if likeness(page, nearest) >= 0 else []
-            made.append((page[0], page[1], "\n\n".join(main_blocks(page[4], other))))
-            size += len(made[-1][2])
-            if size > 1 << 21:
-                yield batch()
-                made, size = [], 0
-            before, page = page, after
+            while after is not None and after[2] == page[2] and [x.text for x in after[4]] == lines:
+                copies.append((*after[:4], page[4]) if after[4] == page[4] else after)
+                after = next(pages, None)
+            for copy in copies:
+                nearest = before if likeness(copy, before) >= likeness(copy, after) else after
+                other = nearest[4] if likeness(copy, nearest) >= 0 else None
+                if done[0] is not copy[4] or done[1] is not other:
+                    done = copy[4], other, "\n\n".join(main_blocks(copy[4], other or []))
+                made.append((copy[0], copy[1], done[2]))
+                size += len(done[2])
+                if size > 1 << 21:
+                    yield batch()
+                    made, size = [], 0
+            before, page = copies[-1], after
         if made:
             yield batch()
 

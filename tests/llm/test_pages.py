@@ -32,6 +32,19 @@ def test_main_text(spark):
     assert extract_main_text(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    one, two = (f"<body>{MENU}<div>Part of all</div><p>{x}</body>" for x in ("First story", "Second story"))
+    rows = [(1, "http://a.org/x/1", one), (1, "http://a.org/x/1", one), (2, "http://a.org/x/1?from=mail", one), (3, "http://a.org/x/2", two), (4, "http://b.org/", one), (5, "http://b.org/?a", one)]
+    docs = spark.createDataFrame(rows, "page_id int, url string, html string").coalesce(1)
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = sorted((r["page_id"], r["text"]) for r in extract_main_text(docs).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    alone = "Part of the site\n\nPart of all\n\nFirst story"
+    assert found == [(1, "First story"), (1, "First story"), (2, "First story"), (3, "Second story"), (4, alone), (5, alone)]
+
+
 def test_url_verdicts(spark):
     urls = [
         "http://Bad.spam.net/a", "http://x.example.org/es/1", "http://example.org/en/12?q", "http://good.net", "http://w.com/de/", "http://badexample.org/es/", None, "no url",
