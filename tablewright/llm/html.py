@@ -14,6 +14,8 @@ BLOCKS = set(
 )
 #: Elements whose content is never text to read.
 SILENT = set("title script style noscript template iframe object svg math canvas audio video head".split())
+#: Elements that can stand in a head; any other one ends it, as a missing </head> is allowed.
+HEAD = set("base basefont bgsound link meta title noscript noframes style script template head".split())
 #: Elements around an article that are not part of it.
 FURNITURE = set("nav footer aside form menu dialog search button select textarea".split())
 #: Roles and words of classes and ids that mark such elements.
@@ -55,7 +57,13 @@ class PageText(HTMLParser):
             if text:
                 self.blocks.append(Block(text, article, furniture))
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._end_block()
         elif tag == "br":
@@ -92,6 +100,8 @@ class PageText(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self.open and self.open[-1][1]:
             if self.open[-1][0] == "title":
                 self.title += data

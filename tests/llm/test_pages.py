@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from tablewright.llm.html import read_page
 from tablewright.llm.main_text import extract_main_text, shared_lines
 from tablewright.llm.urls import judge_urls
 from tablewright.llm.warc import derive_records
@@ -45,6 +48,12 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found == [(1, "First story"), (1, "First story"), (2, "First story"), (3, "Second story"), (4, alone), (5, alone)]
 
 
+@pytest.mark.parametrize("body", ["<body><p>text", "<p>text", "<span>text</span>", "text", "</head><body>text"])
+def test_a_head_may_be_left_open(body):
+    page = read_page(f"<html><head><meta charset='utf-8'><title>T</title><style>p {{}}</style>\n{body}")
+    assert (page.title, [x.text for x in page.blocks]) == ("T", ["text"])
+
+
 def test_url_verdicts(spark):
     urls = [
         "http://Bad.spam.net/a", "http://x.example.org/es/1", "http://example.org/en/12?q", "http://good.net", "http://w.com/de/", "http://badexample.org/es/", None, "no url",
