@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,6 +43,68 @@ def split_response(stored: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, headers, body
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The chunks of a body put together; a body that doesn't start with a chunk stays."""
+    parts, at = [], 0
+    while found := _CHUNK.match(body, at):
+        size = int(found[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[found.end() : found.end() + size])
+        at = found.end() + size
+    return b"".join(parts) or body
+
+
+def _inflated(body: bytes, bits: int) -> Iterator[bytes]:
+    tool = zlib.decompressobj(bits)
+    for at in range(0, len(body), 1 << 16):
+        piece = body[at : at + (1 << 16)]
+        while piece:
+            yield tool.decompress(piece)
+            piece = tool.unused_data
+            if tool.eof:
+                tool = zlib.decompressobj(bits)
+
+
+def _unpacked(body: bytes, codec: str) -> Iterator[bytes]:
+    stream = pa.CompressedInputStream(pa.BufferReader(body), codec)
+    while piece := stream.read(1 << 16):
+        yield piece
+
+
+_CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
+#: Ways to read each coding; the next is tried where one finds nothing.
+_CODINGS = {
+    "gzip": [lambda x: _inflated(x, 47)],
+    "deflate": [lambda x: _inflated(x, 47), lambda x: _inflated(x, -15)],
+    "br": [lambda x: _unpacked(x, "brotli")],
+    "zstd": [lambda x: _unpacked(x, "zstd")],
+}
+
+
+def decoded(headers: list[tuple[str, str]], name: str, body: bytes) -> bytes:
+    """The body without the codings that the header ``name`` lists, last one first.
+
+    Of a damaged body the readable start is returned. Archives may store a body decoded and
+    keep its headers, so one that isn't in the named coding stays, as with unknown codings.
+    """
+    codings = [x.strip().lower().removeprefix("x-") for key, value in headers if key.lower() == name for x in value.split(",")]
+    for coding in reversed(codings):
+        if coding == "chunked":
+            body = _unchunked(body)
+        for read in _CODINGS.get(coding, []):
+            parts: list[bytes] = []
+            try:
+                for part in read(body):
+                    parts.append(part)
+            except (zlib.error, OSError, ValueError):
+                if not any(parts):
+                    continue
+            body = b"".join(parts)
+            break
+    return body
+
+
 def _text(headers: list[tuple[str, str]], body: bytes) -> str:
     """The body as text, by the character set that its headers name (UTF-8 if none or unknown)."""
     kind = next((value for name, value in headers if name.lower() == "content-type"), "")
@@ -70,7 +134,8 @@ def derived_records(record_id: str | None, uri: str | None, date: str | None, pa
     """The metadata and the conversion record of one response."""
     source, uri, date = record_id or "", uri or "", date or ""
     status, headers, body = split_response(stored or b"")
-    page = read_page(_text(headers, body))
+    body = decoded(headers, "transfer-encoding", body)
+    page = read_page(_text(headers, decoded(headers, "content-encoding", body)))
     source_digest = payload_digest or digest(body)
     facts = [
         ("source-status", status), *((f"source-header-{name}", value) for name, value in headers),
@@ -91,7 +156,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` has ``record_id``, ``target_uri``, ``warc_date``, ``payload_digest`` and
     ``content`` (the stored HTTP response); other columns are ignored. A payload digest that
-    is missing is computed. Null fields count as empty and are left out of the headers, and
+    is missing is computed from the body without its transfer coding. Null fields count as empty and are left out of the headers, and
     a response without content gives records without text. ``record`` is the whole record
     as a web archive stores it.
     """

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import gzip
+import zlib
+
+import pyarrow as pa
 import pytest
 
 from tablewright.llm.html import read_page
 from tablewright.llm.main_text import extract_main_text, shared_lines
 from tablewright.llm.urls import judge_urls
-from tablewright.llm.warc import derive_records
+from tablewright.llm.warc import derive_records, derived_records
 
 MENU = "<ul class='menu'><li>Home<li>About</ul><div>Part of the site</div>"
 
@@ -54,6 +58,30 @@ def test_a_head_may_be_left_open(body):
     assert (page.title, [x.text for x in page.blocks]) == ("T", ["text"])
 
 
+def _packed(codec: str, data: bytes) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, codec) as stream:
+        stream.write(data)
+    return sink.getvalue().to_pybytes()
+
+
+def test_responses_stored_as_sent():
+    html = b"<title>T</title><p>some text<a href='/x'>x</a>"
+    raw = zlib.compressobj(wbits=-15)
+    sent = {
+        "gzip": gzip.compress(html), "x-gzip": gzip.compress(html[:9]) + gzip.compress(html[9:]), "deflate": zlib.compress(html),
+        "Deflate": raw.compress(html) + raw.flush(), "br": _packed("brotli", html), "zstd": _packed("zstd", html),
+        "gzip, br": _packed("brotli", gzip.compress(html)), "identity": html, "GZIP": html,
+    }
+    for coding, body in sent.items():
+        chunks = b"".join(b"%x;a=b\r\n%s\r\n" % (len(x), x) for x in (body[:7], body[7:])) + b"0\r\n\r\n"
+        for more, content in ((b"", body), (b"Transfer-Encoding: chunked\r\n", chunks)):
+            stored = b"HTTP/1.1 200 OK\r\nContent-Encoding: " + coding.encode() + b"\r\n" + more + b"\r\n" + content
+            meta, text = derived_records("<urn:uuid:1>", "http://a.org/", None, None, stored)
+            assert text[8] == b"some textx", coding
+            assert b"title: T\r\noutlink: /x\r\n" in meta[8]
+
+
 def test_url_verdicts(spark):
     urls = [
         "http://Bad.spam.net/a", "http://x.example.org/es/1", "http://example.org/en/12?q", "http://good.net", "http://w.com/de/", "http://badexample.org/es/", None, "no url",
