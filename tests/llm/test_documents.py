@@ -221,6 +221,32 @@ def test_license_notices(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+MIT = """MIT License
+
+Copyright (c) 2024 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+GPL = """# This program is free software: you can redistribute it and/or
+# modify it under the terms of the GNU General Public License as
+# published by the Free Software Foundation, either version 3 of
+# the License, or (at your option) any later version."""
+
+
+def test_wrapped_license_notices(spark):
+    rows = [(i, "\n".join(_text(9 * i + k, 4) for k in range(9))) for i in range(40)]
+    rows += [(50, MIT), (50, MIT), (51, f"{_text(70)}\n{GPL}\n{_text(71)}"), (52, f"{_text(72, 5)}\nThis project is licensed under\nthe terms of the MIT license.\n{_text(73, 5)}")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in found) == [(50, "MIT"), (50, "MIT"), (51, "GPL"), (52, "MIT")]
+
+
 def test_digest_of_an_edited_copy(spark, tmp_dir):
     spark.createDataFrame([(1, "abcd"), (2, "xyzuv"), (3, None)], "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
     found = {r["doc_id"]: r["edited_sha256"] for r in fingerprints.document_fingerprints(spark, tmp_dir).collect()}
