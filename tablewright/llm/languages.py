@@ -22,7 +22,7 @@ from tablewright.sources.tables import read_table
 UNKNOWN = "und"
 #: The model learns from at most this many texts of each language ...
 TEXTS_PER_LANGUAGE = 200
-#: ... each of at most this many characters.
+#: ... and from at most this many characters of each.
 TEXT_CHARS = 6000
 
 TABLE_BITS = 17
@@ -170,12 +170,15 @@ def train(texts: list[str], languages: list[str], rounds: int = 60) -> dict:
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> dict:
     """Train on a bounded sample of labelled texts: for each language up to
-    ``TEXTS_PER_LANGUAGE`` texts of up to ``TEXT_CHARS`` characters, the first by a hash of
-    their ids and texts. Rows without label or letters teach nothing."""
-    labelled = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"), F.col(f"`{doc_id}`").alias("id")).filter(
-        F.col("lang").isNotNull() & (F.length("text") <= TEXT_CHARS) & F.col("text").rlike(r"\p{L}")
+    ``TEXTS_PER_LANGUAGE`` texts, the first by a hash of their ids and texts. Of a text with
+    more than ``TEXT_CHARS`` characters so many are read, from its first letter on. Rows
+    without label or letters teach nothing."""
+    whole = F.col(f"`{text}`")
+    piece = F.when(F.length(whole) <= TEXT_CHARS, whole).otherwise(F.regexp_extract(whole, rf"(?s)\p{{L}}.{{0,{TEXT_CHARS - 1}}}", 0))
+    labelled = docs.filter(F.col(f"`{lang}`").isNotNull() & whole.rlike(r"\p{L}")).select(
+        piece.alias("text"), F.col(f"`{lang}`").alias("lang"), F.xxhash64(F.col(f"`{doc_id}`"), whole).alias("hash")
     )
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id", "text"), "text")
+    first = Window.partitionBy("lang").orderBy("hash", "text")
     rows = labelled.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= TEXTS_PER_LANGUAGE).orderBy("lang", "place").collect()
     if not rows:
         return {"languages": [], "weights": np.zeros((1 << TABLE_BITS, 0), np.float32), "steps": np.zeros((0, 0))}

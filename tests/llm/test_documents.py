@@ -141,6 +141,13 @@ def test_language_of_words_and_texts(spark):
     assert {x["lang_pred"] for x in languages.label_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_long_texts(spark):
+    rows = [(i, "12 " * 3000 + word * 1500, lang) for i, (word, lang) in enumerate([("banana ", "aa"), ("schwung ", "bb")] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = languages.label_languages(docs, languages.learn_languages(docs)).collect()
+    assert [x["lang_pred"] for x in found] == [x["lang"] for x in found]
+
+
 def test_word_probabilities_equal_the_plain_recursion():
     r = np.random.default_rng(0)
     counts, kinds = np.array([1, 0, 70, 129]), 3
