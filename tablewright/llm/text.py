@@ -122,15 +122,16 @@ def _powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word: a polynomial in its bytes, taken from running sums."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _ODD) -> np.ndarray:
+    """A 64-bit hash of each word: a polynomial in its bytes, taken from running sums. Words
+    may overlap if both their starts and their ends rise; ``base`` is any odd number."""
     out = np.empty(len(starts), np.uint64)
-    inverse = pow(_ODD, -1, 1 << 64)
+    inverse = pow(base, -1, 1 << 64)
     for a in range(0, len(starts), _WORDS_AT_ONCE):
         s, e = starts[a : a + _WORDS_AT_ONCE], ends[a : a + _WORDS_AT_ONCE]
         part = data[s[0] : e[-1]].astype(np.uint64) + np.uint64(1)
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(part * _powers(_ODD, len(part)), out=sums[1:])
+        np.cumsum(part * _powers(base, len(part)), out=sums[1:])
         h = (sums[e - s[0]] - sums[s - s[0]]) * _powers(inverse, len(part))[s - s[0]]
         out[a : a + len(s)] = h ^ (h >> np.uint64(29))
     return out
