@@ -2,18 +2,21 @@
 
 Phrases are counted by fingerprint: prefix sums of a polynomial over the words' bytes give
 the fingerprint of any run of words at once. Tasks hand on fingerprints with their counts and
-one place in the texts each, never phrases; only what turns out frequent is cut from the
-texts. A second fingerprint tells where different phrases share the first one, and these
-few are counted again by their text.
-
-Lengths are counted in turn, because a phrase is frequent only if its parts without the
-first and without the last word are. A bit table of fixed size remembers these parts. If it
-fills up, more rare phrases are counted than needed, and the result is the same.
+a text that holds the phrase, never phrases; only what turns out frequent is read from the
+texts. Bits of a second fingerprint tell where different phrases share the first one, and
+these few are counted again by their text.
+
+Words and pairs are counted at once, longer phrases by length, because a phrase is frequent
+only if its parts without the first and without the last word are. (Pairs gain little from
+that: in a large corpus nearly all words are frequent.) A bit table of fixed size remembers
+these parts. If it fills up, more rare phrases are counted than needed, and the result is the
+same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.text import LOWER, runs, slices, spans_of, text_bytes, word_hashes
@@ -36,14 +39,21 @@ NO_LANG = "und"
 #: Bytes that end a piece of text, and those that part its words.
 PIECE_ENDS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 BLANKS = np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
-#: Bits of a fingerprint that are used.
-PRINT_BITS = 64
+#: Bits of a hash that are used for a fingerprint.
+PRINT_BITS = 61
+#: Lowest bits of a fingerprint, with the number of its words.
+LENGTH_BITS = 3
 #: Bits of the table of frequent fingerprints (32 MB), and those spent on each fingerprint.
 TABLE_BITS = 28
 BITS_EACH = 16
 #: Bytes of text whose phrases a task counts at once.
-AT_ONCE = 8 << 20
+AT_ONCE = 4 << 20
 
+#: Row numbers that may be sent to every task (16 MB).
+ROWS_SENT = 1 << 20
+#: Bits of a row number; the bits above it hold the second fingerprint.
+ROW_BITS = 48
+_ROW = (1 << ROW_BITS) - 1
 _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
@@ -55,8 +65,6 @@ class _Words(NamedTuple):
     stop: np.ndarray
     piece: np.ndarray  # words of the same piece have the same number
     text: np.ndarray  # which text a word is in
-    at: np.ndarray  # its first byte there
-    end: np.ndarray
 
 
 def _words(column: pa.Array) -> _Words:
@@ -70,29 +78,31 @@ def _words(column: pa.Array) -> _Words:
     line[runs(stop - sizes, sizes)] = LOWER[data[inside]]
     text = np.searchsorted(offsets, first, "right") - 1
     piece = np.cumsum(ends)[first] + text
-    return _Words(line, stop - sizes, stop, piece, text, first - offsets[text], last - offsets[text])
+    return _Words(line, stop - sizes, stop, piece, text)
 
 
 def _phrases(words: _Words, n: int) -> np.ndarray:
-    """First words of all phrases of ``n`` words that lie in one piece."""
-    first = np.arange(max(len(words.start) - n + 1, 0))
-    return first[words.piece[first] == words.piece[first + n - 1]]
+    """First words of all phrases of ``n`` words that lie in one piece. The empty phrase
+    stands before every word."""
+    first = np.arange(max(len(words.start) - max(n, 1) + 1, 0))
+    return first[words.piece[first] == words.piece[first + max(n, 1) - 1]]
 
 
 def _hashes(words: _Words, first: np.ndarray, n: int, langs: np.ndarray, base: int) -> np.ndarray:
     """A hash of each phrase of ``n`` words from ``first``, different in each language."""
-    h = word_hashes(words.line, words.start[first], words.stop[first + n - 1], base) ^ langs[words.text[first]]
-    h *= np.uint64(base)
+    h = word_hashes(words.line, words.start[first], words.stop[first + n - 1], base) if n else np.zeros(len(first), np.uint64)
+    h = (h ^ langs[words.text[first]]) * np.uint64(base)
     return h ^ (h >> np.uint64(32))
 
 
 def _prints(words: _Words, first: np.ndarray, n: int, langs: np.ndarray) -> np.ndarray:
-    return _hashes(words, first, n, langs, _FIRST) >> np.uint64(64 - PRINT_BITS)
+    h = _hashes(words, first, n, langs, _FIRST) >> np.uint64(64 - PRINT_BITS)
+    return (h << np.uint64(LENGTH_BITS)) | np.uint64(n)
 
 
 def _listed(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
     """Whether the bit of each fingerprint is set."""
-    place = prints % np.uint64(64 * len(table))
+    place = (prints >> np.uint64(LENGTH_BITS)) % np.uint64(64 * len(table))
     return (table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) > 0
 
 
@@ -117,9 +127,9 @@ def _bit_table(spark: SparkSession, prints: DataFrame) -> Broadcast:
     """Bits of all values of ``print``, joined here from the tasks' results: at most
     ``2 ** TABLE_BITS`` of them, however many values there are."""
     size = 1 << min(TABLE_BITS, max(20, (BITS_EACH * prints.count()).bit_length()))
-    word = F.shiftright(F.col("print").bitwiseAND(F.lit(size - 1)), 6).alias("word")
-    bits = F.bit_or(F.expr("shiftleft(1L, CAST(print & 63 AS INT))")).alias("bits")
-    found = prints.groupBy(word).agg(bits).toArrow()
+    place = F.shiftrightunsigned("print", LENGTH_BITS).bitwiseAND(F.lit(size - 1)).alias("place")
+    bits = F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("bits")
+    found = prints.select(place).groupBy(F.shiftright("place", 6).alias("word")).agg(bits).toArrow()
     table = np.zeros(size // 64, np.uint64)
     table[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return spark.sparkContext.broadcast(table)
@@ -131,113 +141,122 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield part, _words(part.column("text")), _lang_hashes(part.column("lang"))
 
 
-def _count(texts: DataFrame, n: int, least: int, listed: Broadcast | None) -> DataFrame:
-    """``(lang, words, print, n, low, high, row, span)``: fingerprints of the phrases of ``n``
-    words found at least ``least`` times, and where one of these phrases stands.
-
-    ``low`` and ``high`` differ if different phrases share the fingerprint. With single words
-    comes one more row for each language, with ``words`` 0 and the number of all its words.
-    """
-    names = ["lang", "words", "print", "n", "other", "row", "span"]
-
-    def rows(part: pa.RecordBatch, text: np.ndarray, words: int, *columns: np.ndarray) -> pa.RecordBatch:
-        lang = part.column("lang").take(pa.array(text))
-        return pa.RecordBatch.from_arrays([lang, pa.array(np.full(len(text), words, np.int32)), *map(pa.array, columns)], names=names)
+def _count(texts: DataFrame, lengths: Sequence[int], least: int, listed: Broadcast | None) -> DataFrame:
+    """``(print, n, low, high)``: fingerprints of the phrases of ``lengths`` words found at least
+    ``least`` times. ``low`` and ``high`` name rows with such a phrase below the bits of a
+    second fingerprint, which differ if different phrases share the first one."""
+
+    def counted(part: pa.RecordBatch, words: _Words, langs: np.ndarray, n: int) -> pa.RecordBatch:
+        first = _candidates(words, n, langs, listed.value if listed else None)
+        other = _hashes(words, first, n, langs, _SECOND) >> np.uint64(ROW_BITS)
+        code, prints = pd.factorize(_prints(words, first, n, langs))
+        sample = np.empty(len(prints), np.int64)
+        sample[code[::-1]] = np.arange(len(code))[::-1]
+        same = other == other[sample][code]
+        alone = np.flatnonzero(~same)  # phrases that share a fingerprint with the sample
+        times = np.concatenate([np.bincount(code[same], minlength=len(prints)), np.ones(len(alone), np.int64)])
+        pick = np.concatenate([sample, alone])
+        row = part.column("row").to_numpy()[words.text[first[pick]]]
+        mark = (other[pick] << np.uint64(ROW_BITS)).view(np.int64) | row
+        columns = [prints[code[pick]].view(np.int64), times, mark]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["print", "n", "mark"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words, langs in _slices(batches):
-            first = _candidates(words, n, langs, listed.value if listed else None)
-            other = (_hashes(words, first, n, langs, _SECOND) >> np.uint64(32)).astype(np.int64)
-            code, prints = pd.factorize(_prints(words, first, n, langs))
-            sample = np.empty(len(prints), np.int64)
-            sample[code[::-1]] = np.arange(len(code))[::-1]
-            same = other == other[sample][code]
-            alone = np.flatnonzero(~same)  # phrases that share a fingerprint with the sample
-            times = np.concatenate([np.bincount(code[same], minlength=len(prints)), np.ones(len(alone), np.int64)])
-            pick = np.concatenate([sample, alone])
-            at = first[pick]
-            text = words.text[at]
-            span = (words.at[at] << 32) | (words.end[at + n - 1] - words.at[at])
-            row = part.column("row").to_numpy()[text]
-            yield rows(part, text, n, prints[code[pick]].view(np.int64), times, other[pick], row, span)
-            if n == 1:
-                of = np.bincount(words.text, minlength=len(part))
-                zero = np.zeros(len(part), np.int64)
-                yield rows(part, np.arange(len(part)), 0, zero, of, zero, zero, zero)
-
-    found = texts.mapInArrow(run, "lang string, words int, print long, n long, other long, row long, span long")
-    return (
-        found.groupBy("lang", "words", "print")
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("other").alias("low"),
-            F.max("other").alias("high"),
-            # Both follow the same order of the same rows, so they name one place.
-            F.max_by("row", "other").alias("row"),
-            F.max_by("span", "other").alias("span"),
-        )
-        .filter((F.col("n") >= least) | (F.col("words") == 0))
-    )
+            for n in lengths:
+                yield counted(part, words, langs, n)
 
+    found = texts.mapInArrow(run, "print long, n long, mark long").groupBy("print")
+    return found.agg(F.sum("n").alias("n"), F.min("mark").alias("low"), F.max("mark").alias("high")).filter(F.col("n") >= least)
 
-def _plain(phrase: Column) -> Column:
-    """A phrase as cut from a text, with single spaces and A to Z lower-cased."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(F.regexp_replace(phrase, r"[ \t]+", " "), upper, upper.lower())
 
+def _cut(words: _Words, first: np.ndarray, n: int) -> pa.Array:
+    """The phrases of ``n`` words from ``first`` as text."""
+    found = (words.line[words.start[i] : words.stop[i + n - 1]].tobytes().decode() if n else "" for i in first.tolist())
+    return pa.array(list(found), pa.string())
 
-def _recount(texts: DataFrame, shared: DataFrame, n: int, least: int) -> DataFrame:
-    """``(lang, words, phrase, n)``: the phrases of ``n`` words with one of the fingerprints
-    ``shared``, counted by their text."""
+
+def _read_phrases(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(lang, words, phrase, n)`` of counted fingerprints ``(row, print, n)``, read from
+    the texts that they name. Each names the first text that holds it, so a small part of the
+    texts names them all and is picked out before the join."""
+    wanted = materialize(counts.groupBy("row").agg(F.collect_list(F.struct("print", "n")).alias("wanted")))
+    if wanted.count() <= ROWS_SENT:
+        texts = texts.join(F.broadcast(wanted.select("row")), "row", "left_semi")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, langs in _slices(batches):
+            asked = part.column("wanted")
+            text = np.repeat(np.arange(len(part)), asked.value_lengths().to_numpy())
+            prints, times = (c.to_numpy() for c in asked.flatten().flatten())
+            sizes = prints & ((1 << LENGTH_BITS) - 1)
+            for n in np.unique(sizes).tolist():
+                of = np.flatnonzero(sizes == n)
+                pairs = pd.MultiIndex.from_arrays([text[of], prints[of]])
+                first = _phrases(words, n)
+                found = _prints(words, first, n, langs).view(np.int64)
+                near = np.isin(found, prints[of])
+                first, found = first[near], found[near]
+                place = pairs.get_indexer(pd.MultiIndex.from_arrays([words.text[first], found]))
+                at = np.empty(len(of), np.int64)
+                at[place[place >= 0]] = first[place >= 0]
+                lang = part.column("lang").take(pa.array(text[of]))
+                columns = [lang, pa.array(np.full(len(of), n, np.int32)), _cut(words, at, n), pa.array(times[of])]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "n"])
+
+    return texts.join(wanted, "row").mapInArrow(run, "lang string, words int, phrase string, n long")
+
+
+def _recount(texts: DataFrame, shared: DataFrame, lengths: Sequence[int], least: int) -> DataFrame:
+    """``(lang, words, phrase, n)``: the phrases of ``lengths`` words with one of the
+    fingerprints ``shared``, counted by their text."""
     listed = _bit_table(texts.sparkSession, shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words, langs in _slices(batches):
-            first = _phrases(words, n)
-            prints = _prints(words, first, n, langs)
-            wanted = _listed(listed.value, prints)
-            first, prints = first[wanted], prints[wanted]
-            phrases = [words.line[a:b].tobytes().decode() for a, b in zip(words.start[first], words.stop[first + n - 1], strict=True)]
-            lang = part.column("lang").take(pa.array(words.text[first]))
-            yield pa.RecordBatch.from_arrays([lang, pa.array(prints.view(np.int64)), pa.array(phrases, pa.string())], names=["lang", "print", "phrase"])
+            for n in lengths:
+                first = _phrases(words, n)
+                prints = _prints(words, first, n, langs)
+                wanted = _listed(listed.value, prints)
+                first, prints = first[wanted], prints[wanted]
+                lang = part.column("lang").take(pa.array(words.text[first]))
+                columns = [lang, pa.array(np.full(len(first), n, np.int32)), pa.array(prints.view(np.int64)), _cut(words, first, n)]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "words", "print", "phrase"])
 
-    found = texts.mapInArrow(run, "lang string, print long, phrase string").join(shared, ["lang", "print"], "left_semi")
-    counts = found.groupBy("lang", F.lit(n).alias("words"), "phrase").agg(F.count(F.lit(1)).alias("n"))
-    return counts.filter(F.col("n") >= least)
+    found = texts.mapInArrow(run, "lang string, words int, print long, phrase string").join(shared, "print", "left_semi")
+    return found.groupBy("lang", "words", "phrase").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, lang: str = "lang", text: str = "text") -> DataFrame:
-    """``(lang, words, phrase, n)``: every phrase of up to ``longest`` words that a language's
+    """``(lang, words, phrase, n)``: every phrase of up to ``longest`` (at most 7) words that a language's
     texts hold at least ``least`` times, overlaps included.
 
     Words end at blanks and tabs; no phrase reaches across a line end or one of ``.,;:!?``.
-    Only A to Z are lower-cased. The empty phrase stands for all words of its language. Null
-    texts count as empty, a null language as ``und``, and repeated rows count each time.
+    Only A to Z are lower-cased. The empty phrase counts all words of its language. Null texts
+    count as empty, a null language as ``und``, and repeated rows count each time.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "phrase-texts")
+    # Rows are numbered within their partition; 27 bits are enough for those of one.
+    number = F.monotonically_increasing_id()
     docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        F.shiftleft(F.shiftright(number, 33), 27).bitwiseOR(number.bitwiseAND(F.lit((1 << 33) - 1))).alias("row"),
         F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit(NO_LANG)).alias("lang"),
         F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"),
     ).write.parquet(folder)
     texts = spark.read.parquet(folder)
-    listed, counts, others = None, None, []
-    for n in range(1, longest + 1):
-        found = materialize(_count(texts, n, least, listed))
-        listed = _bit_table(spark, found.filter("words > 0"))
-        shared = found.filter("low <> high").select("lang", "print")
+    listed, counts, others = None, [], []
+    for lengths in [range(min(longest, 2) + 1), *[(n,) for n in range(3, longest + 1)]]:
+        found = materialize(_count(texts, lengths, least, listed))
+        listed = _bit_table(spark, found)
+        clash = F.shiftright("low", ROW_BITS) != F.shiftright("high", ROW_BITS)
+        shared = found.filter(clash).select("print")
         if not shared.isEmpty():
-            others.append(materialize(_recount(texts, shared, n, least)))
-        alone = found.filter("low = high")
-        counts = alone if counts is None else counts.unionByName(alone)
-    size = F.col("span").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
-    cut = F.substring(F.col("text").cast("binary"), (F.shiftright("span", 32) + 1).cast("int"), size).cast("string")
-    phrases = texts.drop("lang").join(counts.filter("words > 0"), "row").select("lang", "words", _plain(cut).alias("phrase"), "n")
-    totals = counts.filter("words = 0").select("lang", "words", F.lit("").alias("phrase"), "n")
-    for more in [totals, *others]:
-        phrases = phrases.unionByName(more)
-    return materialize(phrases)
+            others.append(materialize(_recount(texts, shared, lengths, least)))
+        row = F.col("low").bitwiseAND(F.lit(_ROW)).alias("row")
+        counts.append(found.filter(~clash).select(row, "print", "n"))
+    phrases = _read_phrases(texts, reduce(DataFrame.unionByName, counts))
+    return materialize(reduce(DataFrame.unionByName, others, phrases))
 
 
 def score_phrases(phrases: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Times that a document may be repeated.
 EPOCHS = 3
 #: Rows of a range, about.
-RANGE_ROWS = 50_000
+RANGE_ROWS = 10_000
 
 
 def share_out(sources: DataFrame, epochs: int = EPOCHS) -> DataFrame:

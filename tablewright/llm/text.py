@@ -108,6 +108,7 @@ def spans_of(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 _ODD = 0x9E3779B97F4A7C15
 _WORDS_AT_ONCE = 1 << 16
+_BYTES_AT_ONCE = 1 << 20
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -126,12 +127,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: in
     """A 64-bit hash of each word: a polynomial in its bytes, taken from running sums. Words
     may overlap if both their starts and their ends rise; ``base`` is any odd number."""
     out = np.empty(len(starts), np.uint64)
-    inverse = pow(base, -1, 1 << 64)
-    for a in range(0, len(starts), _WORDS_AT_ONCE):
-        s, e = starts[a : a + _WORDS_AT_ONCE], ends[a : a + _WORDS_AT_ONCE]
+    inverse, a = pow(base, -1, 1 << 64), 0
+    while a < len(starts):
+        b = min(a + _WORDS_AT_ONCE, max(a + 1, int(np.searchsorted(starts, starts[a] + _BYTES_AT_ONCE))))
+        s, e = starts[a:b], ends[a:b]
         part = data[s[0] : e[-1]].astype(np.uint64) + np.uint64(1)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * _powers(base, len(part)), out=sums[1:])
         h = (sums[e - s[0]] - sums[s - s[0]]) * _powers(inverse, len(part))[s - s[0]]
-        out[a : a + len(s)] = h ^ (h >> np.uint64(29))
+        out[a:b] = h ^ (h >> np.uint64(29))
+        a = b
     return out

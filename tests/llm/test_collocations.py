@@ -41,7 +41,7 @@ def _inside(short: str, long: str) -> bool:
     return short != long and f" {short} " in f" {long} "
 
 
-@pytest.mark.parametrize(("bits", "at_once"), [(64, c.AT_ONCE), (9, 3000)])
+@pytest.mark.parametrize(("bits", "at_once"), [(c.PRINT_BITS, c.AT_ONCE), (9, 3000)])
 def test_phrases_and_scores_equal_plain_counting(spark, rows, monkeypatch, bits, at_once):
     """With 9 bits most fingerprints are shared by several phrases."""
     monkeypatch.setattr(c, "PRINT_BITS", bits)
@@ -49,7 +49,7 @@ def test_phrases_and_scores_equal_plain_counting(spark, rows, monkeypatch, bits,
     docs = spark.createDataFrame([(*x, "", "", "") for x in rows], SCHEMA).repartition(3)
     phrases = c.frequent_phrases(docs, longest=4, least=7)
     counts = _counts(rows, 4)
-    want = {k: n for k, n in counts.items() if n >= 7 or k[1] == ""}
+    want = {k: n for k, n in counts.items() if n >= 7}
     got = phrases.collect()
     assert {(r["lang"], r["phrase"]): r["n"] for r in got} == want
     assert len(got) == len(want)
