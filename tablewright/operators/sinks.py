@@ -119,14 +119,17 @@ def write_partitions_to_database(
     columns: Sequence[str],
     reject_dir: str,
     batch_size: int = 1000,
+    refused_by: type[Exception] | tuple[type[Exception], ...] = Exception,
 ) -> DataFrame:
     """Run ``statement`` once per row through a DB-API connection, one connection and one
     batch per partition.
 
     A failing batch is retried row by row so that one bad row does not lose the others.
     Rows that the database refuses are written to the new folder ``reject_dir`` with its
-    message in the column ``refusal``, and returned. Statements must be idempotent (for
-    example keyed updates), because Spark may run a task again.
+    message in the column ``refusal``, and returned. ``refused_by`` names the errors that mean
+    a refused row; any other (a lost connection, a lock) fails the task, which Spark repeats.
+    Statements must therefore be idempotent, such as keyed updates or inserts that pass over
+    a stored key.
     """
     rows = df.select(*columns)
     schema = StructType([*rows.schema.fields, StructField("refusal", StringType())])
@@ -142,13 +145,13 @@ def write_partitions_to_database(
                 try:
                     cur.executemany(statement, values)
                     conn.commit()
-                except Exception:
+                except refused_by:
                     conn.rollback()
                     for row in values:
                         try:
                             cur.execute(statement, row)
                             conn.commit()
-                        except Exception as err:
+                        except refused_by as err:
                             conn.rollback()
                             refused.append((*row, str(err)))
                 if refused:
