@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import lines as L
+from tablewright.operators import liking
 from tablewright.operators import ratings as ops
-from tablewright.session import fresh_dir
+from tablewright.session import fresh_dir, materialize
 from tablewright.sources.tables import read_lines_table, read_table
 
 
@@ -165,6 +166,16 @@ def approx_median_rating_per_movie(spark: SparkSession, base_dir: str) -> DataFr
     return ops.approx_median_rating(_clean(spark, base_dir))
 
 
+def movies_liked_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each movie the five whose fans overlap most with its own."""
+    return liking.liked_together(materialize(liking.liked_movies(_clean(spark, base_dir))))
+
+
+def movie_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten unseen movies for each user, found through the movies they like."""
+    return liking.recommend_movies(materialize(_clean(spark, base_dir)))
+
+
 # Reference SQL of the rating jobs over the line tables registered under their own
 # names, used by the tests to check the DataFrame plans with an independent engine.
 # Every query starts from the same strict reading of rating lines.
@@ -373,3 +384,35 @@ SELECT user_id, make_timestamp(min(ts) * 1000000) AS session_start, make_timesta
        count(*) AS ratings, count(DISTINCT movie_id) AS movies
 FROM numbered GROUP BY user_id, session
 """
+
+_LIKED_TOGETHER_CTE = "WITH " + CLEAN_RATINGS_CTE + """,
+liked AS (
+  SELECT user_id, movie_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC) AS k FROM clean)
+  WHERE k = 1 AND rating >= 4
+),
+fans AS (SELECT movie_id, count(*) AS n FROM liked GROUP BY 1),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS other_movie_id, count(*) AS both_like
+  FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) >= 5
+),
+partners AS (
+  SELECT p.movie_id, p.other_movie_id, both_like, both_like / sqrt(f.n * g.n) AS score,
+         CAST(row_number() OVER (PARTITION BY p.movie_id ORDER BY both_like * both_like / g.n DESC, p.other_movie_id) AS INTEGER) AS rank
+  FROM pairs p JOIN fans f ON f.movie_id = p.movie_id JOIN fans g ON g.movie_id = p.other_movie_id
+)"""
+
+MOVIES_LIKED_TOGETHER_SQL = _LIKED_TOGETHER_CTE + """
+SELECT movie_id, rank, other_movie_id, both_like, score FROM partners WHERE rank <= 5
+"""
+
+MOVIE_RECOMMENDATIONS_SQL = _LIKED_TOGETHER_CTE + """,
+votes AS (
+  SELECT l.user_id, p.other_movie_id AS movie_id, count(*) AS votes, min(p.rank) AS best, arg_min(l.movie_id, (p.rank, l.movie_id)) AS because_of
+  FROM liked l JOIN partners p ON p.movie_id = l.movie_id AND p.rank <= 5
+  WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.user_id = l.user_id AND c.movie_id = p.other_movie_id)
+  GROUP BY ALL
+),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY votes DESC, best, movie_id) AS INTEGER) AS rank FROM votes)
+SELECT user_id, rank, movie_id, votes, because_of FROM ranked WHERE rank <= 10
+"""
