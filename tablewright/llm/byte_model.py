@@ -10,7 +10,8 @@ what follows a context that is new.
 
 No task holds the whole tree. It is cut into ranges of contexts that share their nearest
 bytes; a range scores the distinct byte sequences of the texts, and the scores go back to
-the texts they came from.
+the texts they came from. They travel alone: the texts give the same sequences again, in the
+same order.
 """
 
 from __future__ import annotations
@@ -23,12 +24,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tablewright.llm.text import LOWER, lists, runs, slices, text_bytes
-from tablewright.session import fresh_dir, materialize
+from tablewright.session import fresh_dir
 from tablewright.sources.tables import read_table
 
 #: Bytes of context at most.
@@ -36,14 +37,15 @@ DEPTH = 5
 #: Nearest bytes that the contexts of a range share. Shorter contexts are in no range; there
 #: are at most 257 of them.
 SHARED = 2
-#: Ranges of the tree.
+#: Ranges of the tree at least, and bytes of training text for each one beyond.
 RANGES = 251
+RANGE_BYTES = 8 << 20
 #: Times that a decision must be seen in a context to have a node there.
 SEEN = 2
 #: Bytes of text whose distinct sequences are looked up together.
-PART_BYTES = 32 << 20
-#: Most frequent words that every task holds; the counts of the others are joined.
-COMMON_WORDS = 50_000
+PART_BYTES = 16 << 20
+#: Most frequent words that every task holds, at most; the counts of the others are joined.
+COMMON_WORDS = 200_000
 #: Distinct byte sequences that a task holds before it hands their counts on.
 COUNTED_AT_ONCE = 1 << 22
 #: A byte that no text holds: it ends a text and fills the contexts before its start.
@@ -55,13 +57,12 @@ def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     highest, and the byte itself."""
     sizes = np.diff(offsets)
     starts = offsets[:-1] + DEPTH * np.arange(1, len(offsets))
-    line = np.full(len(data) + DEPTH * len(offsets), END, np.uint8)
+    line = np.full(len(data) + DEPTH * len(offsets) + 8, END, np.uint8)
     line[runs(starts, sizes)] = LOWER[data]
     places = runs(starts, sizes + 1)
-    keys = np.zeros(len(line) - DEPTH, np.int64)
-    for back in range(1, DEPTH + 1):
-        keys |= line[DEPTH - back : len(line) - back].astype(np.int64) << (8 * (DEPTH - back))
-    return keys[places - DEPTH], line[places]
+    # Eight bytes from every place on as one number, of which the lowest are the context.
+    words = np.ndarray(len(line) - 8, "<i8", line, strides=(1,))
+    return words[places - DEPTH] & ((1 << 8 * DEPTH) - 1), line[places]
 
 
 def _merged(found: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,14 +71,53 @@ def _merged(found: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, n
     return values, np.bincount(codes, np.concatenate(n), len(values)).astype(np.int64)
 
 
-def _listed(sequences: pa.Array, words: pa.Array, n: Iterable[int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([sequences, words, pa.array(n, pa.int64())], names=["bytes", "word", "n"])
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit integers, first the lowest bytes of all, then the next ones: sorted sequences,
+    whose high bytes hardly change, compress to a third that way."""
+    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _counted(columns: Iterator[pa.Array], limit: int = COUNTED_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """Byte sequences and words of slices of texts with their counts. A value is listed
-    again only after more than ``limit // 2`` distinct sequences or ``limit // 8`` words."""
+def _unpacked(column: pa.Array) -> list[np.ndarray]:
+    """The integers of each row."""
+    planes = (np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1) for x in column)
+    return [np.ascontiguousarray(x.T).view(np.int64).ravel() for x in planes]
+
+
+def _range_of(sequences: np.ndarray, ranges: int) -> np.ndarray:
+    return (sequences >> (8 * (DEPTH + 1 - SHARED))) % ranges
+
+
+def _in_ranges(found: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(order, place, first)``: distinct sequences sorted by range and value, the ranges that
+    they touch and where each of these begins."""
+    place = _range_of(found, ranges)
+    order = np.lexsort((found, place))
+    first = np.flatnonzero(np.diff(place[order], prepend=-1))
+    return order, place[order][first], first
+
+
+_COUNTS = "range long, keys binary, times binary, word binary, n long"
+
+
+def _batch(schema: str, **columns: Iterable) -> pa.RecordBatch:
+    """Rows of the given columns; the others of ``schema`` are null."""
+    size = len(next(iter(columns.values())))
+    kinds = {"long": pa.int64(), "binary": pa.binary()}
+    fields = dict(f.split(" ") for f in schema.split(", "))
+    return pa.RecordBatch.from_arrays([pa.array(columns.get(c, [None] * size), kinds[t]) for c, t in fields.items()], names=list(fields))
+
+
+def _counted(columns: Iterator[pa.Array], ranges: int, limit: int = COUNTED_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Byte sequences (in lists by range) and words of slices of texts with their counts. A
+    value is listed again only after more than ``limit // 2`` distinct sequences or
+    ``limit // 8`` words."""
     sequences, n, held, words = [], [], 0, Counter()
+
+    def listed(found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        order, place, first = _in_ranges(found, ranges)
+        keys, times = (map(_packed, np.split(x[order], first[1:])) for x in (found, counts))
+        return _batch(_COUNTS, range=place, keys=list(keys), times=list(times))
+
     for column in columns:
         data, offsets = text_bytes(column)
         keys, byte = _keys(data, offsets)
@@ -89,29 +129,37 @@ def _counted(columns: Iterator[pa.Array], limit: int = COUNTED_AT_ONCE) -> Itera
             found, counts = _merged(sequences, n)
             sequences, n, held = [found], [counts], len(found)
             if held > limit // 2:
-                yield _listed(pa.array(found, pa.int64()), pa.nulls(held, pa.binary()), counts)
+                yield listed(found, counts)
                 sequences, n, held = [], [], 0
         low = LOWER[data].tobytes()
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
             words.update(low[a:b].split())
         if len(words) > limit // 8:
-            yield _listed(pa.nulls(len(words), pa.int64()), pa.array(words.keys(), pa.binary()), words.values())
+            yield _batch(_COUNTS, word=list(words.keys()), n=list(words.values()))
             words.clear()
     if sequences:
-        found, counts = _merged(sequences, n)
-        yield _listed(pa.array(found, pa.int64()), pa.nulls(len(found), pa.binary()), counts)
-    yield _listed(pa.nulls(len(words), pa.int64()), pa.array(words.keys(), pa.binary()), words.values())
+        yield listed(*_merged(sequences, n))
+    yield _batch(_COUNTS, word=list(words.keys()), n=list(words.values()))
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder and read again: compressed, unlike a checkpoint."""
+    folder = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(bytes, word, n)``: how often each sequence of ``DEPTH + 1`` bytes (as an integer)
-    and each word occurs in all texts, after lower-casing A to Z. One of the two is null."""
+def corpus_counts(docs: DataFrame, ranges: int = RANGES, text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """How often each sequence of ``DEPTH + 1`` bytes and each word occurs in all texts, after
+    lower-casing A to Z: ``(range, keys, times)`` with lists of sequences as integers, which
+    may come in several lists, and ``(word, n)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _counted(part.column(0) for batch in batches for part in slices(batch, "text"))
+        return _counted((part.column(0) for batch in batches for part in slices(batch, "text")), ranges)
 
-    found = docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(run, "bytes long, word binary, n long")
-    return found.groupBy("bytes", "word").agg(F.sum("n").alias("n"))
+    found = _stored(docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(run, _COUNTS), "text-counts")
+    words = found.filter("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n"))
+    return found.filter("keys IS NOT NULL").select("range", "keys", "times"), _stored(words, "word-counts")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -234,10 +282,6 @@ def log_scores(tree: list[list[Level]], sequences: np.ndarray) -> np.ndarray:
     return total
 
 
-def _range_of(sequences: np.ndarray) -> np.ndarray:
-    return (sequences >> (8 * (DEPTH + 1 - SHARED))) % RANGES
-
-
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Runs of rows with the same range."""
     for batch in batches:
@@ -248,8 +292,17 @@ def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
                 yield int(place[a]), batch.slice(a, b - a)
 
 
+def _with(sequences: list[np.ndarray], n: list[np.ndarray], rows: pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Counted sequences and those of more rows. Equal ones are put together now and then, so
+    what is held follows the distinct sequences."""
+    sequences, n = sequences + _unpacked(rows.column("keys")), n + _unpacked(rows.column("times"))
+    if len(sequences) < 64:
+        return sequences, n
+    return tuple([x] for x in _merged(sequences, n))
+
+
 def fit_short_contexts(counts: DataFrame) -> list[list[Level]]:
-    """The levels of the contexts shorter than ``SHARED``, from ``(range, bytes, n)`` rows:
+    """The levels of the contexts shorter than ``SHARED``, from ``(range, keys, times)`` rows:
     each range reports what its nodes hold by the next shorter context."""
 
     def report(sequences: list[np.ndarray], n: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -269,8 +322,7 @@ def fit_short_contexts(counts: DataFrame) -> list[list[Level]]:
                 yield from report(sequences, n)
                 sequences, n = [], []
             now = place
-            sequences.append(rows.column("bytes").to_numpy())
-            n.append(rows.column("n").to_numpy())
+            sequences, n = _with(sequences, n, rows)
         if sequences:
             yield from report(sequences, n)
 
@@ -294,13 +346,12 @@ def fit_short_contexts(counts: DataFrame) -> list[list[Level]]:
 
 
 def _sequence_scores(counts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(part, keys, scores)``: ``wanted`` with the score of each of its sequences.
+    """``(part, range, scores)``: the scores of each list of sequences in ``wanted``.
 
-    ``counts`` has ``(range, bytes, n)`` and ``wanted`` ``(range, part, keys)``, where
-    ``keys`` are sorted sequences as 64-bit integers.
+    ``counts`` has ``(range, keys, times)`` and ``wanted`` ``(part, range, keys)``.
     """
     short = counts.sparkSession.sparkContext.broadcast(fit_short_contexts(counts))
-    both = counts.unionByName(wanted, allowMissingColumns=True).select("range", "part", "bytes", "n", "keys")
+    both = counts.unionByName(wanted, allowMissingColumns=True).select("range", "part", "keys", "times")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, tree, sequences, n = None, None, [], []
@@ -311,72 +362,77 @@ def _sequence_scores(counts: DataFrame, wanted: DataFrame) -> DataFrame:
                 known, scores = np.empty(0, np.int64), np.empty(0)
             counted = rows.column("part").null_count  # counts come before what is wanted
             if counted:
-                sequences.append(rows.column("bytes").slice(0, counted).to_numpy())
-                n.append(rows.column("n").slice(0, counted).to_numpy())
+                sequences, n = _with(sequences, n, rows.slice(0, counted))
             rows = rows.slice(counted)
             if not rows.num_rows:
                 continue
             if tree is None:
                 grown = grow(np.concatenate(sequences), np.concatenate(n))
                 tree = [a + b for a, b in zip(short.value, grown, strict=True)]
-            asked = [np.frombuffer(x.as_buffer(), np.int64) for x in rows.column("keys")]
+            asked = _unpacked(rows.column("keys"))
             new = np.setdiff1d(np.concatenate(asked), known)
             if len(new):
                 known, scores = np.concatenate([known, new]), np.concatenate([scores, log_scores(tree, new)])
                 order = np.argsort(known, kind="stable")
                 known, scores = known[order], scores[order]
             found = [scores[np.searchsorted(known, x)].astype(np.float32).tobytes() for x in asked]
-            yield pa.RecordBatch.from_arrays([rows.column("part"), rows.column("keys"), pa.array(found, pa.binary())], names=["part", "keys", "scores"])
+            yield pa.RecordBatch.from_arrays([rows.column("part"), rows.column("range"), pa.array(found, pa.binary())], names=["part", "range", "scores"])
 
-    return both.repartition("range").sortWithinPartitions("range", F.col("part").asc_nulls_first()).mapInArrow(run, "part long, keys binary, scores binary")
+    ordered = both.repartition("range").sortWithinPartitions("range", F.col("part").asc_nulls_first())
+    return ordered.mapInArrow(run, "part long, range long, scores binary")
 
 
-def _in_parts(source: DataFrame) -> DataFrame:
-    """The rows of ``source`` (``doc_id, text``) with the ``part`` each belongs to, and for
-    each part and range a row with the distinct byte sequences of the part's texts."""
-    kind = source.schema["doc_id"].dataType.simpleString()
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a task in parts of about ``PART_BYTES`` of text, with the number of each."""
+    size = 0
+    for batch in batches:
+        _, offsets = text_bytes(batch.column("text"))
+        part = (batch.column("task").to_numpy().astype(np.int64) << 24) + (size + offsets[:-1]) // PART_BYTES
+        size += int(offsets[-1])
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            if b > a:
+                yield int(part[a]), batch.slice(a, b - a)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, size, held, ids = TaskContext.get().partitionId() << 24, 0, [], pa.null()
-
-        def listed() -> pa.RecordBatch:
-            found = np.unique(np.concatenate(held))
-            place = _range_of(found)
-            order = np.argsort(place, kind="stable")
-            found, place = found[order], place[order]
-            first = np.flatnonzero(np.diff(place, prepend=-1))
-            keys = [x.tobytes() for x in np.split(found, first[1:])]
-            n = len(first)
-            return pa.RecordBatch.from_arrays(
-                [pa.nulls(n, ids), pa.nulls(n, pa.string()), pa.array(np.full(n, part)), pa.array(place[first]), pa.array(keys, pa.binary())], names=names
-            )
 
-        for batch in batches:
-            ids = batch.column("doc_id").type
-            for rows in slices(batch, "text"):
-                data, offsets = text_bytes(rows.column("text"))
-                keys, byte = _keys(data, offsets)
-                held.append(pd.unique((keys << 8) | byte))
-                n = rows.num_rows
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.full(n, part)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], names=names)
-                size += len(data)
-                if size > PART_BYTES:
-                    yield listed()
-                    part, size, held = part + 1, 0, []
+def _distinct(rows: pa.RecordBatch) -> list[np.ndarray]:
+    """The distinct byte sequences of each slice of the texts."""
+    found = (_keys(*text_bytes(part.column("text"))) for part in slices(rows, "text"))
+    return [pd.unique((keys << 8) | byte) for keys, byte in found]
+
+
+def _wanted(source: DataFrame, ranges: int) -> DataFrame:
+    """``(part, range, keys)``: the distinct byte sequences of each part of the texts."""
+    schema = "part long, range long, keys binary"
+
+    def listed(part: int, held: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.unique(np.concatenate(held))
+        order, place, first = _in_ranges(found, ranges)
+        return _batch(schema, part=[part] * len(first), range=place, keys=list(map(_packed, np.split(found[order], first[1:]))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, []
+        for part, rows in _parts(batches):
+            if part != now and held:
+                yield listed(now, held)
+                held = []
+            now = part
+            held += _distinct(rows)
         if held:
-            yield listed()
+            yield listed(now, held)
+
+    return source.mapInArrow(run, schema)
+
 
-    names = ["doc_id", "text", "part", "range", "keys"]
-    return source.mapInArrow(run, f"doc_id {kind}, text string, part long, range long, keys binary")
+def _numbered(source: DataFrame) -> DataFrame:
+    """``source`` with the ``part`` of each row."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in _parts(batches):
+            columns = [rows.column("doc_id"), rows.column("text"), pa.array(np.full(len(rows), part))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "part"])
 
-def byte_scores(known: np.ndarray, scores: np.ndarray, column: pa.Array) -> np.ndarray:
-    """Log10 probability of each text, its end included, from the scores of its sequences."""
-    data, offsets = text_bytes(column)
-    keys, byte = _keys(data, offsets)
-    codes, found = pd.factorize((keys << 8) | byte)
-    by_byte = scores[np.searchsorted(known, found)].astype(np.float64)[codes]
-    return np.add.reduceat(by_byte, offsets[:-1] + np.arange(len(offsets) - 1))
+    return source.mapInArrow(run, StructType([source.schema["doc_id"], source.schema["text"], StructField("part", LongType())]))
 
 
 def _held_out(doc_id: str) -> Column:
@@ -384,6 +440,19 @@ def _held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 10 == 0, F.lit(True))
 
 
+def _common(words: DataFrame) -> dict[bytes, int]:
+    """Counts of all words at least as frequent as some power of two, the lowest that leaves no
+    more than ``COMMON_WORDS``."""
+    least, held = 1 << 62, 0
+    for r in words.groupBy(F.length(F.bin("n")).alias("digits")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("digits")).collect():
+        held += r["words"]
+        if held > COMMON_WORDS:
+            break
+        least = 1 << (r["digits"] - 1)
+    found = words.filter(F.col("n") >= least).toArrow()
+    return dict(zip(found["word"].to_pylist(), found["n"].to_pylist(), strict=True))
+
+
 def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text of ``docs`` by models learned from the texts of ``training``.
 
@@ -391,36 +460,36 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     text's end are tokens, ``n_known`` of them occur in training; ``base_score`` is the
     log10 probability under smoothed word frequencies, and ``score`` under the byte model.
     Null texts count as empty: their only token is the end. Without training texts every
-    byte has the same probability.
+    byte has the same probability. Repeated rows are scored, and learned from, each time.
+    ``docs`` is read twice and must give the same rows in the same order, as stored tables do.
     """
     spark = docs.sparkSession
-    counts = materialize(corpus_counts(training, text))
-    words = counts.filter("word is not null").select("word", "n")
-    texts = training.count()
+    learned = training.agg(F.count(F.lit(1)).alias("texts"), F.sum(F.octet_length(F.col(f"`{text}`").cast("string"))).alias("size")).first()
+    texts = learned["texts"]
+    ranges = min(max(RANGES, (learned["size"] or 0) // RANGE_BYTES), 1 << 16) | 1
+    sequences, words = corpus_counts(training, ranges, text)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds")).first()
     tokens, kinds = total["n"] + texts, total["kinds"] + (texts > 0)
     scale = tokens + 0.1 * (kinds + 1)
-    common = {r["word"]: r["n"] for r in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
     model = spark.sparkContext.broadcast({
-        "words": {bytes(w): math.log10((n + 0.1) / scale) for w, n in common.items()},
+        "words": {w: math.log10((n + 0.1) / scale) for w, n in _common(words).items()},
         "end": math.log10((texts + 0.1) / scale),
     })
-    source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
-    folder = fresh_dir(spark, "scored-texts")
-    _in_parts(source).write.parquet(folder)
-    parts = spark.read.parquet(folder)
-    prefix = F.shiftright("bytes", 8 * (DEPTH + 1 - SHARED))
-    sequences = counts.filter("bytes is not null").select((prefix % RANGES).alias("range"), "bytes", "n")
-    found = _sequence_scores(sequences, parts.filter("keys is not null").select("range", "part", "keys"))
-    held = found.unionByName(parts.filter("keys is null").select("part", "doc_id", "text"), allowMissingColumns=True)
+    source = docs.select(
+        F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"), F.spark_partition_id().alias("task")
+    )
+    found = _sequence_scores(sequences, _wanted(source, ranges))
+    held = found.unionByName(_numbered(source), allowMissingColumns=True)
     kind = source.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = model.value["words"], model.value["end"]
-        now, keys, scores = None, [], []
+        now, scores, texts = None, [], []
 
-        def work(column: pa.Array) -> list[pa.Array]:
-            data, offsets = text_bytes(column)
+        def counted(rows: pa.RecordBatch) -> tuple[list[pa.Array], np.ndarray, np.ndarray, np.ndarray]:
+            """What is known of texts before their part is complete: columns without the score,
+            and their distinct sequences with the places where they stand."""
+            data, offsets = text_bytes(rows.column("text"))
             low = LOWER[data].tobytes()
             n, base, rare, many = [], [], [], []
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
@@ -431,10 +500,25 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
                 base.append(math.fsum(x for x in logs if x is not None) + end)
                 rare += others
                 many.append(len(others))
-            return [
-                pa.array(n, pa.int64()), pa.array(base, pa.float64()), pa.array(byte_scores(keys[0], scores[0], column)),
-                lists(pa.array(rare, pa.binary()), np.array(many)),
-            ]
+            keys, byte = _keys(data, offsets)
+            codes, found = pd.factorize((keys << 8) | byte)
+            columns = [rows.column("doc_id"), pa.array(n, pa.int64()), pa.array(base), lists(pa.array(rare, pa.binary()), np.array(many))]
+            return columns, found, codes.astype(np.int32), offsets[:-1] + np.arange(len(rows))
+
+        def scored() -> Iterator[pa.RecordBatch]:
+            """The texts of a complete part. Their sequences in order of range and value are those
+            that the scores belong to."""
+            place, found = pd.factorize(np.concatenate([x for _, x, _, _ in texts]))
+            by_range = np.concatenate(scores)
+            if len(by_range) != len(found):
+                raise ValueError("the texts changed between two reads; store them before scoring")
+            values = np.empty(len(found))
+            values[_in_ranges(found, ranges)[0]] = by_range
+            values, at = values[place], 0
+            for columns, distinct, codes, starts in texts:
+                score = np.add.reduceat(values[at : at + len(distinct)][codes], starts)
+                at += len(distinct)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(score)], names=names)
 
         for batch in batches:
             part = batch.column("part").to_numpy()
@@ -443,22 +527,21 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
                 if a == b:
                     continue
                 if part[a] != now:
-                    now, keys, scores = part[a], [], []
+                    if texts:
+                        yield from scored()
+                    now, scores, texts = part[a], [], []
                 rows = batch.slice(a, b - a)
-                scored = len(rows) - rows.column("keys").null_count  # scores come before the texts
-                keys += [np.frombuffer(x.as_buffer(), np.int64) for x in rows.column("keys").slice(0, scored)]
-                scores += [np.frombuffer(x.as_buffer(), np.float32) for x in rows.column("scores").slice(0, scored)]
-                rows = rows.slice(scored)
-                if rows.num_rows and len(keys) > 1:
-                    order = np.argsort(np.concatenate(keys), kind="stable")
-                    keys, scores = [np.concatenate(keys)[order]], [np.concatenate(scores)[order]]
-                for texts in slices(rows, "text"):
-                    yield pa.RecordBatch.from_arrays([texts.column("doc_id"), *work(texts.column("text"))], names=names)
-
-    names = ["doc_id", "n_tokens", "common_score", "score", "rare"]
-    together = held.repartition("part").sortWithinPartitions("part", F.col("keys").isNull())
-    scored = together.mapInArrow(run, f"doc_id {kind}, n_tokens long, common_score double, score double, rare array<binary>")
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+                ready = len(rows) - rows.column("range").null_count  # scores come before the texts
+                scores += [np.frombuffer(x.as_buffer(), np.float32) for x in rows.column("scores").slice(0, ready)]
+                if ready < len(rows):
+                    texts += [counted(x) for x in slices(rows.slice(ready), "text")]
+        if texts:
+            yield from scored()
+
+    names = ["doc_id", "n_tokens", "common_score", "rare", "score"]
+    together = held.repartition("part").sortWithinPartitions("part", F.col("range").asc_nulls_last())
+    done = together.mapInArrow(run, f"doc_id {kind}, n_tokens long, common_score double, rare array<binary>, score double")
+    scored = _stored(done.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     lookup = words.select(F.col("word").alias("token"), "n")
     value = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(scale))
     others = (

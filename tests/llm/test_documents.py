@@ -187,9 +187,14 @@ def test_counts_do_not_depend_on_how_many_are_held():
     columns = [pa.array([_text(i), None, ""]) for i in range(6)]
 
     def totals(limit):
-        found, batches = Counter(), list(byte_model._counted(iter(columns), limit))
-        for row in pa.Table.from_batches(batches).to_pylist():
-            found[row["bytes"], row["word"]] += row["n"]
+        found, batches = Counter(), list(byte_model._counted(iter(columns), 7, limit))
+        for batch in batches:
+            for row in batch.filter(batch.column("word").is_valid()).to_pylist():
+                found[row["word"]] += row["n"]
+            lists = batch.filter(batch.column("keys").is_valid())
+            for keys, times in zip(*(byte_model._unpacked(lists.column(c)) for c in ("keys", "times")), strict=True):
+                for key, n in zip(keys.tolist(), times.tolist(), strict=True):
+                    found[key] += n
         return found, len(batches)
 
     (few, parts), (all_at_once, two) = totals(64), totals(1 << 20)
