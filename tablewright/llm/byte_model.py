@@ -17,7 +17,6 @@ same order.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -107,11 +106,28 @@ def _batch(schema: str, **columns: Iterable) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns.get(c, [None] * size), kinds[t]) for c, t in fields.items()], names=list(fields))
 
 
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, lower-cased, and how many each text has."""
+    low, found, n = LOWER[data].tobytes(), [], []
+    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        words = low[a:b].split()
+        found += words
+        n.append(len(words))
+    return pa.array(found, pa.binary()).dictionary_encode(), np.array(n, np.int64)
+
+
+def _merged_words(words: list[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndarray]:
+    """Distinct words of several counted lists with the sums of their counts."""
+    all_ = pa.concat_arrays([w for w, _ in words]).dictionary_encode()
+    counts = np.bincount(all_.indices.to_numpy(), np.concatenate([n for _, n in words]), len(all_.dictionary))
+    return all_.dictionary, counts.astype(np.int64)
+
+
 def _counted(columns: Iterator[pa.Array], ranges: int, limit: int = COUNTED_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Byte sequences (in lists by range) and words of slices of texts with their counts. A
     value is listed again only after more than ``limit // 2`` distinct sequences or
     ``limit // 8`` words."""
-    sequences, n, held, words = [], [], 0, Counter()
+    sequences, n, held, words = [], [], 0, []
 
     def listed(found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         order, place, first = _in_ranges(found, ranges)
@@ -121,9 +137,9 @@ def _counted(columns: Iterator[pa.Array], ranges: int, limit: int = COUNTED_AT_O
     for column in columns:
         data, offsets = text_bytes(column)
         keys, byte = _keys(data, offsets)
-        codes, found = pd.factorize((keys << 8) | byte)
+        found, counts = np.unique((keys << 8) | byte, return_counts=True)
         sequences.append(found)
-        n.append(np.bincount(codes, minlength=len(found)))
+        n.append(counts)
         held += len(found)
         if held > limit:
             found, counts = _merged(sequences, n)
@@ -131,15 +147,18 @@ def _counted(columns: Iterator[pa.Array], ranges: int, limit: int = COUNTED_AT_O
             if held > limit // 2:
                 yield listed(found, counts)
                 sequences, n, held = [], [], 0
-        low = LOWER[data].tobytes()
-        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-            words.update(low[a:b].split())
-        if len(words) > limit // 8:
-            yield _batch(_COUNTS, word=list(words.keys()), n=list(words.values()))
-            words.clear()
+        found, _ = _words(data, offsets)
+        words.append((found.dictionary, np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary))))
+        if sum(len(w) for w, _ in words) > limit // 4:
+            words = [_merged_words(words)]
+            if len(words[0][0]) > limit // 8:
+                yield _batch(_COUNTS, word=words[0][0], n=words[0][1])
+                words = []
     if sequences:
         yield listed(*_merged(sequences, n))
-    yield _batch(_COUNTS, word=list(words.keys()), n=list(words.values()))
+    if words:
+        found, counts = _merged_words(words)
+        yield _batch(_COUNTS, word=found, n=counts)
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -398,7 +417,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBa
 def _distinct(rows: pa.RecordBatch) -> list[np.ndarray]:
     """The distinct byte sequences of each slice of the texts."""
     found = (_keys(*text_bytes(part.column("text"))) for part in slices(rows, "text"))
-    return [pd.unique((keys << 8) | byte) for keys, byte in found]
+    return [np.unique((keys << 8) | byte) for keys, byte in found]
 
 
 def _wanted(source: DataFrame, ranges: int) -> DataFrame:
@@ -490,19 +509,15 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
             """What is known of texts before their part is complete: columns without the score,
             and their distinct sequences with the places where they stand."""
             data, offsets = text_bytes(rows.column("text"))
-            low = LOWER[data].tobytes()
-            n, base, rare, many = [], [], [], []
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                found = low[a:b].split()
-                logs = [known.get(w) for w in found]
-                others = [w for w, x in zip(found, logs, strict=True) if x is None]
-                n.append(len(found) + 1)
-                base.append(math.fsum(x for x in logs if x is not None) + end)
-                rare += others
-                many.append(len(others))
+            found, n = _words(data, offsets)
+            logs = np.array([known.get(w, np.nan) for w in found.dictionary.to_pylist()], np.float64)[found.indices.to_numpy()]
+            other, text = np.isnan(logs), np.repeat(np.arange(len(n)), n)
+            base = np.bincount(text, np.where(other, 0.0, logs), len(n)) + end
+            rare = found.filter(pa.array(other)).dictionary_decode()
+            many = np.bincount(text[other], minlength=len(n))
             keys, byte = _keys(data, offsets)
             codes, found = pd.factorize((keys << 8) | byte)
-            columns = [rows.column("doc_id"), pa.array(n, pa.int64()), pa.array(base), lists(pa.array(rare, pa.binary()), np.array(many))]
+            columns = [rows.column("doc_id"), pa.array(n + 1), pa.array(base), lists(rare, many)]
             return columns, found, codes.astype(np.int32), offsets[:-1] + np.arange(len(rows))
 
         def scored() -> Iterator[pa.RecordBatch]:
