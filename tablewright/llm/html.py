@@ -25,6 +25,16 @@ NAMES = set(
     "breadcrumb breadcrumbs footer sidebar cookie cookies consent notice notices newsletter subscribe signup login popup "
     "modal overlay related recommended share sharing social comment comments replies disqus masthead topbar toolbar".split()
 )
+#: Those of them around what readers wrote or other articles: no article in there is the page's.
+FOREIGN = set("comment comments replies disqus related recommended".split())
+#: First words of names that tell what a page has or lacks, not what the element is.
+STATES = ("has-", "no-", "with-", "without-", "hide-", "show-")
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that end an open one of the same kind, and the elements around them that it stays in.
+SIBLINGS = {
+    "li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "option": ({"option"}, {"select"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 _WORDS = re.compile(r"[a-z0-9]+")
@@ -42,7 +52,7 @@ class PageText(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, bool]] = []  # name, silent, in article, in furniture
+        self.open: list[tuple[str, bool, bool, int]] = []  # name, silent, in article, in furniture (2: foreign)
         self.line: list[str] = []
         self.blocks: list[Block] = []
         self.title = ""
@@ -53,19 +63,30 @@ class PageText(HTMLParser):
         if self.line:
             text = " ".join("".join(self.line).split())
             self.line = []
-            _, _, article, furniture = self.open[-1] if self.open else ("", False, False, False)
+            _, _, article, furniture = self.open[-1] if self.open else ("", False, False, 0)
             if text:
-                self.blocks.append(Block(text, article, furniture))
+                self.blocks.append(Block(text, article, furniture > 0))
 
     def _end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
             self.open.pop()
 
+    def _end_open(self, tag: str) -> None:
+        """End a paragraph, list item or cell whose end tag is left out before ``tag``."""
+        ended, around = SIBLINGS.get(tag, ({"p"}, BLOCKS - {"p"}))
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in ended:
+                del self.open[i:]
+                return
+            if self.open[i][0] in around:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD:
             self._end_head()
         if tag in BLOCKS:
             self._end_block()
+            self._end_open(tag)
         elif tag == "br":
             self.line.append(" ")
         if tag in VOID:
@@ -77,12 +98,17 @@ class PageText(HTMLParser):
             self.language = given.get("lang", "")
         if tag not in BLOCKS and tag not in SILENT and tag not in FURNITURE and not given.keys() & {"class", "id", "role"}:
             return
-        _, silent, article, furniture = self.open[-1] if self.open else ("", False, False, False)
-        named = bool(NAMES & {*_WORDS.findall(f"{given.get('class', '')} {given.get('id', '')}".lower())})
-        marked = tag in FURNITURE or given.get("role", "").lower() in ROLES or named or (tag == "header" and not article)
-        if tag in ARTICLE and not named and not article:
-            furniture = False  # a wrapper's name says nothing about the article in it
-        self.open.append((tag, silent or tag in SILENT, article or tag in ARTICLE, furniture or (marked and tag not in {"body", "html"})))
+        _, silent, article, furniture = self.open[-1] if self.open else ("", False, False, 0)
+        named = set()
+        if tag not in ARTICLE | HEADINGS | {"body", "html"}:
+            names = f"{given.get('class', '')} {given.get('id', '')}".lower().split()
+            named = NAMES & {w for name in names if not name.startswith(STATES) for w in _WORDS.findall(name)}
+        marked = tag in FURNITURE or given.get("role", "").lower() in ROLES or bool(named) or (tag == "header" and not article)
+        if tag in ARTICLE and not article and furniture < 2:
+            furniture = 0  # a wrapper's name says nothing about the article in it
+        elif marked and tag not in {"body", "html"}:
+            furniture = max(furniture, 2 if named & FOREIGN else 1)
+        self.open.append((tag, silent or tag in SILENT, article or tag in ARTICLE, furniture))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

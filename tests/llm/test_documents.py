@@ -263,3 +263,17 @@ def test_digest_of_an_edited_copy(spark, tmp_dir):
     spark.createDataFrame([(1, "abcd"), (2, "xyzuv"), (3, None)], "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
     found = {r["doc_id"]: r["edited_sha256"] for r in fingerprints.document_fingerprints(spark, tmp_dir).collect()}
     assert found == {i: hashlib.sha256(t).hexdigest() for i, t in ((1, b"ab"), (2, b"xyzab"), (3, b""))}
+
+
+def test_license_after_a_long_line_and_close_families(spark):
+    """Documents made up for the test."""
+    notices = {
+        50: (f"{_text(80, 60)} Licensed under the Apache\nLicense, Version 2.0.", "Apache"),
+        51: ("Licensed under CC BY-SA 4.0.", "CC BY-SA"),
+        52: ("Licensed under CC BY 4.0.", "CC BY"),
+        53: ("You should have received a copy of the GNU Lesser General Public License along with this library.", "LGPL"),
+        54: ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.", "ISC"),
+    }
+    rows = [(i, _text(i, 30)) for i in range(40)] + [(i, t) for i, (t, _) in notices.items()]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in found) == [(i, f) for i, (_, f) in notices.items()]

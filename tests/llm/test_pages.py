@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tablewright.llm.html import read_page
-from tablewright.llm.main_text import extract_main_text, shared_lines
+from tablewright.llm.main_text import extract_main_text, main_blocks, shared_lines
 from tablewright.llm.urls import judge_urls
 from tablewright.llm.warc import derive_records, derived_records
 
@@ -113,3 +113,19 @@ def test_derived_records(spark):
     head, _, rest = bytes(text["record"]).partition(b"\r\n\r\n")
     assert f"Content-Length: {len(text['content'])}".encode() in head
     assert rest == bytes(text["content"]) + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<article class="post has-comments"><p>Kept text</p></article>', "Kept text"),
+        ('<article><h2 id="related-work">Related work</h2><p>Kept</p></article>', "Related work\n\nKept"),
+        ('<article><p class="ad">buy<p>real text<ul><li class="share">tweet<li>item</ul></article>', "real text\n\nitem"),
+        ('<div class="content no-sidebar"><p>Kept text</p></div>', "Kept text"),
+        ('<article><p>Kept</p></article><div id="comments"><article><p>First!</p></article></div>', "Kept"),
+        ('<div class="social layout"><main><table><tr><td class="ads">x<td>cell<tr><td>last</table></main></div>', "cell\n\nlast"),
+    ],
+)
+def test_names_and_missing_end_tags(html, text):
+    """Pages made up for the test."""
+    assert "\n\n".join(main_blocks(read_page(html).blocks, [])) == text
