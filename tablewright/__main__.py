@@ -16,10 +16,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from tablewright.plans import baskets, catalog, credits, history, learning, loading, movies, orders, publish, steps
+from tablewright.plans import baskets, catalog, credits, history, learning, loading, monthly, movies, orders, publish, steps
 from tablewright.session import build_session
 
-_MODULES = (orders, history, publish, loading, credits, movies, catalog, baskets, learning, steps)
+_MODULES = (orders, history, publish, loading, credits, movies, monthly, catalog, baskets, learning, steps)
 
 
 def jobs() -> dict[str, Callable]:

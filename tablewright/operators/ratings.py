@@ -47,14 +47,17 @@ def title_means(means: DataFrame, link_rows: DataFrame) -> DataFrame:
     return best.select("title_id", "b.movie_id", "b.ratings", "b.mean")
 
 
-def enrich_title_ratings(rating_lines: DataFrame, link_lines: DataFrame, title_ratings: DataFrame) -> dict:
-    """The ratings enrichment as DataFrames.
+def enrich_title_ratings(
+    rating_lines: DataFrame, link_lines: DataFrame, title_ratings: DataFrame, parsed: DataFrame | None = None
+) -> dict:
+    """The ratings enrichment as DataFrames. ``parsed`` stands for the rating lines if they
+    were read already.
 
     Returns ``updated`` (every ``title_ratings`` row, ``movielens_rating`` replaced where a
     mean reaches the title), ``means`` (per reached title), ``rating_rejects`` and
     ``link_rejects`` (lines that did not parse, with reasons).
     """
-    parsed = L.enrichment_ratings(rating_lines)
+    parsed = parsed or L.enrichment_ratings(rating_lines)
     accepted = L.accepted(parsed).select("movie_id", "rating")
     link_parsed = L.link_checks(link_lines)
     link_rows = L.accepted(link_parsed)
@@ -349,3 +352,39 @@ def approx_median_rating(clean: DataFrame, min_lines: int = 20, accuracy: int =
         .filter(F.col("n") >= min_lines)
         .select("movie_id", F.col("q")[0].alias("median"), F.col("q")[1].alias("p90"))
     )
+
+
+def _earlier_ratings(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with the number and the mean of the key's strictly earlier ratings.
+
+    The ratings of whole earlier days come from daily sums, so that only those of one day
+    meet in a task, however many ratings a movie or a user has.
+    """
+    whole_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    same_day = Window.partitionBy(key, "day").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    daily = rows.groupBy(key, "day").agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"))
+    carried = daily.select(
+        key, "day", F.sum("total").over(whole_days).alias("days_total"), F.sum("n").over(whole_days).alias("days_n")
+    )
+    counted = rows.withColumns({"day_total": F.sum("rating").over(same_day), "day_n": F.count(F.lit(1)).over(same_day)})
+    joined = counted.join(carried, [key, "day"])
+    number = F.coalesce("days_n", F.lit(0)) + F.col("day_n")
+    total = F.coalesce("days_total", F.lit(0.0)) + F.coalesce("day_total", F.lit(0.0))
+    return joined.select(
+        *rows.columns, number.alias(f"{name}_ratings"), F.when(number > 0, total / number).alias(f"{name}_mean")
+    )
+
+
+def distinct_ratings(clean: DataFrame) -> DataFrame:
+    """Ratings without exact repeats, with the ``day`` (since 1970) they were given on."""
+    return clean.select("user_id", "movie_id", "ts", "rating").distinct().withColumn("day", F.floor(F.col("ts") / 86400))
+
+
+def with_prior_means(rows: DataFrame) -> DataFrame:
+    """Each rating of :func:`distinct_ratings` beside the means of the movie's and of the
+    user's ratings before it. Ratings of the same second don't count for each other."""
+    found = _earlier_ratings(_earlier_ratings(rows, "movie_id", "movie"), "user_id", "user")
+    return found.select(
+        "user_id", "movie_id", F.timestamp_seconds("ts").alias("rated_at"), "rating",
+        "movie_ratings", "movie_mean", "user_ratings", "user_mean",
+    )

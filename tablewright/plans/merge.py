@@ -1,20 +1,18 @@
 """Merging batches of rating lines into a keyed ratings table, repeatable after a crash.
 
 The table keeps one row per (user, movie): the rating with the latest timestamp (equal
-timestamps: the higher rating). It is stored bucketed by its key, so merging a batch
-shuffles only the batch: the batch is reduced to one row per key, hash-partitioned like
-the buckets and joined bucket by bucket with the stored table.
-
-Each merged batch produces a complete new version of the table and then a marker
-recording that the batch is applied. A batch with a marker is skipped, so re-applying
-it changes nothing. Every attempt writes a fresh folder and the marker, written last and
-counted only once complete, names the folder it applied, so a crash leaves at most an
-unreferenced folder behind. Readers use the version of the highest applied batch.
+timestamps: the higher rating). It is stored in parts, each with the ratings of a range of
+user ids. A user has at most one row per movie, so no part outgrows its users. Merging a
+batch reads and writes only the parts that hold users of the batch.
+
+A manifest names the folder of every part after a batch. It is written last and counts once
+it is complete, so readers see all of a batch or nothing of it. A batch with a manifest is
+skipped, so re-applying it changes nothing, and a merge that is broken off leaves at most
+folders that no manifest names. Replaced parts stay on disk for readers that still use them.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 
@@ -22,123 +20,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.lines import clean_ratings
-from tablewright.operators.sinks import drop_external_table, exists, list_dirs
+from tablewright.operators.sinks import exists, list_dirs
+from tablewright.session import materialize
 
 TABLE_COLUMNS = "user_id bigint, movie_id bigint, rating double, ts bigint"
 KEY = ["user_id", "movie_id"]
-BUCKETS = 64
+#: Consecutive user ids in one part of a new table.
+USERS_PER_PART = 20_000
 
 
-def _new_version_dir(root: str, batch_id: int) -> str:
-    """A fresh folder for one attempt at a batch, so a retry never meets a crashed
-    attempt's files; the marker records which folder holds the applied version."""
-    return os.path.join(root, "versions", f"v={batch_id}-{uuid.uuid4().hex[:12]}")
+def _manifests(spark: SparkSession, root: str) -> dict[int, str]:
+    """The complete manifest of each applied batch (a crash can leave a partial one)."""
+    found = {}
+    for folder, _ in list_dirs(spark, os.path.join(root, "applied")):
+        name = os.path.basename(folder.rstrip("/"))
+        complete = [p for p, _ in list_dirs(spark, folder) if exists(spark, os.path.join(p, "_SUCCESS"))]
+        if name.startswith("batch=") and complete:
+            found[int(name.split("=", 1)[1])] = min(complete)
+    return found
 
 
-def _markers(root: str) -> str:
-    return os.path.join(root, "applied")
-
-
-def _table_name(root: str, batch_id: int) -> str:
-    tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
-    return f"rating_merge_{tag}_v{batch_id}"
+def applied_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids whose merge completed, ascending."""
+    return sorted(_manifests(spark, root))
 
 
-def _complete_markers(spark: SparkSession, root: str, batch_id: int) -> list[str]:
-    """Marker folders of a batch whose write completed (a crash can leave a partial one)."""
-    folder = os.path.join(_markers(root), f"batch={batch_id}")
-    return sorted(p for p, _ in list_dirs(spark, folder) if exists(spark, os.path.join(p, "_SUCCESS")))
+def part_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folder of each part as of the highest applied batch."""
+    manifests = _manifests(spark, root)
+    if not manifests:
+        return {}
+    return {r["part"]: r["path"] for r in spark.read.parquet(manifests[max(manifests)]).collect()}
 
 
-def applied_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids whose merge completed, ascending."""
-    done = []
-    for path, _ in list_dirs(spark, _markers(root)):
-        name = path.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith("batch=") and _complete_markers(spark, root, int(name.split("=", 1)[1])):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
-
-
-def _version_table(spark: SparkSession, root: str, batch_id: int, buckets: int) -> str:
-    """Catalog name of an applied version, registered (bucketed) over the folder its
-    marker names if this session does not know it yet, for example after a restart."""
-    name = _table_name(root, batch_id)
-    if not spark.catalog.tableExists(name):
-        path = spark.read.parquet(_complete_markers(spark, root, batch_id)[0]).first()["path"]
-        spark.sql(
-            f"CREATE TABLE {name} ({TABLE_COLUMNS}) USING parquet "
-            f"CLUSTERED BY (user_id, movie_id) INTO {buckets} BUCKETS LOCATION '{path}'"
-        )
-    return name
-
-
-def current_rows(spark: SparkSession, root: str, buckets: int = BUCKETS) -> DataFrame | None:
-    """The table as of the highest applied batch (``user_id, movie_id, rating, ts``), or
-    None before the first batch."""
-    done = applied_batches(spark, root)
-    if not done:
-        return None
-    return spark.table(_version_table(spark, root, done[-1], buckets))
+def _read_parts(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], TABLE_COLUMNS)
+    return spark.read.schema(TABLE_COLUMNS).parquet(*folders)
 
 
-def newest_per_key(rows: DataFrame) -> DataFrame:
-    """One row per (user, movie): latest timestamp, then higher rating."""
+def newest_per_key(rows: DataFrame, *others: str) -> DataFrame:
+    """One row per (user, movie): latest timestamp, then higher rating. ``others`` are
+    columns that follow from the key and are kept."""
     return (
-        rows.groupBy(*KEY)
+        rows.groupBy(*others, *KEY)
         .agg(F.max(F.struct("ts", "rating")).alias("b"))
-        .select(*KEY, F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts"))
-    )
-
-
-def merge_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Keyed merge: a new row is inserted, and replaces a stored row only when it is newer
-    (later timestamp, or equal timestamp and higher rating)."""
-    c, u = current.alias("c"), updates.alias("u")
-    stored_wins = F.col("u.ts").isNull() | (
-        F.col("c.ts").isNotNull() & (F.struct("c.ts", "c.rating") >= F.struct("u.ts", "u.rating"))
-    )
-    return c.join(u, KEY, "full_outer").select(
-        *KEY,
-        F.when(stored_wins, F.col("c.rating")).otherwise(F.col("u.rating")).alias("rating"),
-        F.when(stored_wins, F.col("c.ts")).otherwise(F.col("u.ts")).alias("ts"),
+        .select(*others, *KEY, F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts"))
     )
 
 
 def merge_batch(
-    spark: SparkSession, root: str, batch_id: int, rating_lines: DataFrame, buckets: int = BUCKETS
+    spark: SparkSession, root: str, batch_id: int, rating_lines: DataFrame, users_per_part: int = USERS_PER_PART
 ) -> bool:
     """Merge the clean lines of one batch; returns False when it was already applied.
 
-    Batches must be applied in increasing ``batch_id`` order.
+    Batches must be applied in increasing ``batch_id`` order, and all with the same
+    ``users_per_part``.
     """
     done = applied_batches(spark, root)
     if batch_id in done:
         return False
     if done and batch_id < done[-1]:
         raise ValueError(f"batch {batch_id} arrives after batch {done[-1]} was applied")
-    # The batch is hash-partitioned like the stored buckets once; the per-key reduction
-    # and the bucket-by-bucket join then need no further shuffle.
-    batch = clean_ratings(rating_lines).select("user_id", "movie_id", "rating", "ts").repartition(buckets, *KEY)
-    updates = newest_per_key(batch)
-    current = current_rows(spark, root, buckets)
-    merged = updates if current is None else merge_ratings(current, updates)
-    name = _table_name(root, batch_id)
-    path = _new_version_dir(root, batch_id)
-    drop_external_table(spark, name)
-    merged.select(*KEY, "rating", "ts").write.bucketBy(buckets, *KEY).option("path", path).saveAsTable(name)
-    marker = os.path.join(_markers(root), f"batch={batch_id}", uuid.uuid4().hex[:12])
-    spark.createDataFrame([(batch_id, path)], "batch_id int, path string").write.parquet(marker)
+    part = F.floor(F.col("user_id") / users_per_part).alias("part")
+    updates = materialize(newest_per_key(clean_ratings(rating_lines)).select(part, *KEY, "rating", "ts"))
+    touched = [r["part"] for r in updates.select("part").distinct().collect()]
+    folders = part_folders(spark, root)
+    stored = _read_parts(spark, [folders[p] for p in touched if p in folders])
+    # Parts are shuffled whole once; reducing their keys and writing them needs no further shuffle.
+    rows = stored.select(part, *KEY, "rating", "ts").unionByName(updates).repartition("part")
+    version = os.path.join(root, "parts", f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
+    newest_per_key(rows, "part").write.partitionBy("part").parquet(version)
+    folders |= {p: os.path.join(version, f"part={p}") for p in touched}
+    manifest = spark.createDataFrame(list(folders.items()), "part bigint, path string").coalesce(1)
+    manifest.write.parquet(os.path.join(root, "applied", f"batch={batch_id}", uuid.uuid4().hex[:12]))
     return True
 
 
-def ratings_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> DataFrame:
+def ratings_table(spark: SparkSession, root: str) -> DataFrame:
     """``user_id, movie_id, rating, rated_at`` as of the last applied batch."""
-    rows = current_rows(spark, root, buckets)
-    if rows is None:
-        return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, rated_at timestamp")
+    rows = _read_parts(spark, list(part_folders(spark, root).values()))
     return rows.select("user_id", "movie_id", "rating", F.timestamp_seconds("ts").alias("rated_at"))
-
-
-def table_exists(spark: SparkSession, root: str) -> bool:
-    return exists(spark, _markers(root))

@@ -34,9 +34,16 @@ def run_ratings_enrichment(
     rows, writing the updated table to ``out_dir/title_ratings`` (never over its input).
 
     Lines that do not parse go to ``out_dir/rejects``; with ``strict=True`` the first such
-    line stops the job before anything is written.
+    line stops the job before anything is written. Otherwise the rating lines are parsed
+    once, into ``out_dir/parsed``, which the means and the rejects are read from.
     """
-    result = ops.enrich_title_ratings(rating_lines, link_lines, title_ratings)
+    parsed = None
+    if not strict:
+        staged = os.path.join(out_dir, "parsed")
+        line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+        L.enrichment_ratings(rating_lines).select(line, "movie_id", "rating", "reason").write.parquet(staged)
+        parsed = spark.read.parquet(staged)
+    result = ops.enrich_title_ratings(rating_lines, link_lines, title_ratings, parsed)
     rejects = result["rating_rejects"].withColumn("source", F.lit("rating_lines")).unionByName(
         result["link_rejects"].withColumn("source", F.lit("link_lines"))
     )
@@ -176,6 +183,11 @@ def movie_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return liking.recommend_movies(materialize(_clean(spark, base_dir)))
 
 
+def ratings_with_prior_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rating beside the movie's and the user's mean before it."""
+    return ops.with_prior_means(materialize(ops.distinct_ratings(_clean(spark, base_dir))))
+
+
 # Reference SQL of the rating jobs over the line tables registered under their own
 # names, used by the tests to check the DataFrame plans with an independent engine.
 # Every query starts from the same strict reading of rating lines.
@@ -416,3 +428,13 @@ votes AS (
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY votes DESC, best, movie_id) AS INTEGER) AS rank FROM votes)
 SELECT user_id, rank, movie_id, votes, because_of FROM ranked WHERE rank <= 10
 """
+
+RATINGS_WITH_PRIOR_MEANS_SQL = "WITH " + CLEAN_RATINGS_CTE + """,
+once AS (SELECT DISTINCT user_id, movie_id, ts, rating FROM clean)
+SELECT user_id, movie_id, make_timestamp(ts * 1000000) AS rated_at, rating,
+       count(*) OVER m AS movie_ratings, avg(rating) OVER m AS movie_mean,
+       count(*) OVER u AS user_ratings, avg(rating) OVER u AS user_mean
+FROM once
+WINDOW m AS (PARTITION BY movie_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       u AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

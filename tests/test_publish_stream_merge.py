@@ -7,8 +7,9 @@ import os
 import uuid
 from decimal import Decimal
 
+import pytest
 
-from tablewright.plans import merge, publish
+from tablewright.plans import merge, monthly, publish
 from tablewright.streaming import jobs
 
 O_SCHEMA = (
@@ -91,6 +92,53 @@ def test_merge_is_repeatable(spark, tmp_dir):
     assert got == [(1, 1, 3.0), (1, 2, 4.5), (2, 1, 1.0)]
 
 
+def test_merge_rewrites_only_parts_with_users_of_the_batch(spark, tmp_dir, monkeypatch):
+    # made-up rating lines for the test
+    root = os.path.join(tmp_dir, "merge")
+    first = spark.createDataFrame([(f"{u},1,3.0,100",) for u in range(40)], "line string")
+    merge.merge_batch(spark, root, 0, first, users_per_part=10)
+    before = merge.part_folders(spark, root)
+    assert sorted(before) == [0, 1, 2, 3]
+    batch = spark.createDataFrame([("12,1,4.0,200",), ("13,1,1.0,50",), ("55,1,2.0,60",), ("bad",)], "line string")
+
+    # The merge stops after its parts are written and before they count.
+    with monkeypatch.context() as broken:
+        broken.setattr(merge, "part_folders", lambda *_: {1: before[1], "x": None})
+        with pytest.raises(Exception):
+            merge.merge_batch(spark, root, 1, batch, users_per_part=10)
+    assert merge.applied_batches(spark, root) == [0]
+    assert merge.part_folders(spark, root) == before
+
+    assert merge.merge_batch(spark, root, 1, batch, users_per_part=10)
+    after = merge.part_folders(spark, root)
+    assert {p for p in after if after[p] != before.get(p)} == {1, 5}
+    got = {r["user_id"]: r["rating"] for r in merge.ratings_table(spark, root).collect()}
+    assert got == {u: 3.0 for u in range(40)} | {12: 4.0, 55: 2.0}
+
+    assert merge.merge_batch(spark, root, 2, batch.limit(0), users_per_part=10)
+    assert merge.part_folders(spark, root) == after
+
+
+def test_months_are_applied_once_from_their_own_ratings(spark, tmp_dir):
+    # made-up rating lines for the test
+    stored, runs = os.path.join(tmp_dir, "ratings"), os.path.join(tmp_dir, "runs")
+    january, february, march = 1735689600, 1738368000, 1740787200
+    assert not monthly.apply_months(spark, runs, stored)
+    assert monthly.mean_changes(spark, runs).count() == 0
+    lines = [f"1,7,4.0,{january}", f"2,7,4.0,{february}", f"3,7,1.0,{february}", f"3,8,2.5,{february}"]
+    monthly.store_by_month(spark.createDataFrame([(x,) for x in lines], "line string"), stored)
+    assert monthly.apply_months(spark, runs, stored)
+    assert not monthly.apply_months(spark, runs, stored)
+    # A late rating of an applied month would change the means if that month was read again.
+    more = [f"9,7,0.5,{january}", f"4,7,3.0,{march}", f"4,8,5.0,{march}"]
+    monthly.store_by_month(spark.createDataFrame([(x,) for x in more], "line string"), stored)
+    assert monthly.apply_months(spark, runs, stored)
+    got = sorted((str(r["month"]), *r[1:]) for r in monthly.mean_changes(spark, runs).collect())
+    assert got == [
+        ("2025-01-01", 7, None, 4.0, 1), ("2025-02-01", 7, 4.0, 3.0, 3), ("2025-02-01", 8, None, 2.5, 1), ("2025-03-01", 8, 2.5, 3.75, 2)
+    ]
+
+
 def test_enrichment_inserts_are_repeatable(spark, tmp_dir):
     from tablewright.plans.catalog import run_financials_enrichment, run_tags_enrichment
 
