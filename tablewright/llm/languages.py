@@ -80,8 +80,9 @@ def _scaled(x: np.ndarray) -> np.ndarray:
     return x / x.sum(-1, keepdims=True)
 
 
-def marginals(scores: np.ndarray, counts: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Probability of each language for each word, given the whole text.
+def _passes(scores: np.ndarray, counts: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the weight of each language from the text up to and with the word, and
+    from the text after it. A text begins as if after a word of any language.
 
     ``scores`` has a row for each word, ``counts`` the words of each text and ``steps`` the
     log weight of each transition. Texts are cut into segments that are worked on side by
@@ -90,7 +91,7 @@ def marginals(scores: np.ndarray, counts: np.ndarray, steps: np.ndarray) -> np.n
     """
     n, kinds = scores.shape
     if not n:
-        return np.empty((0, kinds))
+        return np.empty((0, kinds)), np.empty((0, kinds))
     parts = -(-counts // SEGMENT)
     text = np.repeat(np.arange(len(counts)), parts)
     number = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -124,12 +125,26 @@ def marginals(scores: np.ndarray, counts: np.ndarray, steps: np.ndarray) -> np.n
     for t in range(SEGMENT):
         state = np.where(inside[t][:, None], _scaled((state @ move) * local[t]), state)
         forward[t] = state
-    result = np.empty((n + 1, kinds))
+    ahead, behind = np.empty((n + 1, kinds)), np.empty((n + 1, kinds))
     state = out
     for t in range(SEGMENT - 1, -1, -1):
-        result[word[t]] = forward[t] * state
+        ahead[word[t]], behind[word[t]] = forward[t], state
         state = np.where(inside[t][:, None], _scaled((state * local[t]) @ move.T), state)
-    return _scaled(result[:n])
+    return ahead[:n], behind[:n]
+
+
+def marginals(scores: np.ndarray, counts: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Probability of each language for each word, given the whole text."""
+    ahead, behind = _passes(scores, counts, steps)
+    return _scaled(ahead * behind) if len(ahead) else ahead
+
+
+def pair_marginals(scores: np.ndarray, ahead: np.ndarray, behind: np.ndarray, steps: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Probability of each pair of languages for the words at ``second`` and those before
+    them, from the two passes over the whole texts."""
+    own = np.exp(scores[second] - scores[second].max(1, keepdims=True))
+    found = ahead[second - 1][:, :, None] * np.exp(steps - steps.max()) * (own * behind[second])[:, None, :]
+    return found / found.sum((1, 2), keepdims=True)
 
 
 def train(texts: list[str], languages: list[str], rounds: int = 60) -> dict:
@@ -153,16 +168,15 @@ def train(texts: list[str], languages: list[str], rounds: int = 60) -> dict:
     feature_word = np.repeat(np.arange(len(sizes)), sizes)
     truth = np.eye(len(kinds))[gold]
     for _ in range(rounds):
-        found = marginals(_emissions(weights, rows, sizes)[codes], counts, steps)
-        wrong = truth - found
+        scores = _emissions(weights, rows, sizes)[codes]
+        ahead, behind = _passes(scores, counts, steps)
+        wrong = truth - _scaled(ahead * behind)
         by_word = np.stack([np.bincount(codes, wrong[:, k], len(sizes)) for k in range(len(kinds))], 1)
         slope = np.stack([np.bincount(rows, by_word[feature_word, k], len(weights)) for k in range(len(kinds))], 1) - 0.05 * weights
         pull += slope**2
         weights += 0.1 * slope / np.sqrt(pull)
-        # Expected transitions, from neighbouring words' probabilities and the current weights.
-        after = found[linked - 1][:, :, None] * np.exp(steps) * found[linked][:, None, :]
-        after /= after.sum((1, 2), keepdims=True)
-        turn = truth[linked - 1].T @ truth[linked] - after.sum(0) - 0.05 * steps
+        expected = pair_marginals(scores, ahead, behind, steps, linked).sum(0)
+        turn = truth[linked - 1].T @ truth[linked] - expected - 0.05 * steps
         sway += turn**2
         steps += 0.1 * turn / np.sqrt(sway)
     return {"languages": kinds, "weights": weights.astype(np.float32), "steps": steps}

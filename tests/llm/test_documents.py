@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -277,3 +278,22 @@ def test_license_after_a_long_line_and_close_families(spark):
     rows = [(i, _text(i, 30)) for i in range(40)] + [(i, t) for i, (t, _) in notices.items()]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["family"]) for r in found) == [(i, f) for i, (_, f) in notices.items()]
+
+
+def test_pairs_of_languages_against_all_labellings():
+    r = np.random.default_rng(3)
+    counts, kinds = np.array([5, 1, 4]), 3
+    scores, steps = r.normal(size=(counts.sum(), kinds)), r.normal(size=(kinds, kinds))
+    second = np.array([1, 2, 3, 4, 7, 8, 9])
+    expected, at = [], 0
+    for n in counts:
+        pairs = np.zeros((n, kinds, kinds))
+        for path in itertools.product(range(kinds), repeat=int(n)):
+            begin = np.logaddexp.reduce(steps[:, path[0]])  # as if after a word of any language
+            score = begin + sum(scores[at + i, k] for i, k in enumerate(path)) + sum(steps[a, b] for a, b in itertools.pairwise(path))
+            for i in range(1, n):
+                pairs[i, path[i - 1], path[i]] += math.exp(score)
+        expected += [p / p.sum() for p in pairs[1:]]
+        at += n
+    found = languages.pair_marginals(scores, *languages._passes(scores, counts, steps), steps, second)
+    assert np.allclose(found, expected)

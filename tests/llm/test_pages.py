@@ -10,7 +10,7 @@ import pytest
 
 from tablewright.llm.html import read_page
 from tablewright.llm.main_text import extract_main_text, main_blocks, shared_lines
-from tablewright.llm.urls import judge_urls
+from tablewright.llm.urls import SUFFIXES, _levels, judge_urls
 from tablewright.llm.warc import derive_records, derived_records
 
 MENU = "<ul class='menu'><li>Home<li>About</ul><div>Part of the site</div>"
@@ -101,6 +101,24 @@ def test_url_verdicts(spark):
     assert {r["verdict"] for r in judge_urls(pages.limit(1), outcomes.limit(0)).collect()} == {"allow"}
 
 
+def test_reputation_levels(spark):
+    """Hosts made up for the test."""
+    hosts = {
+        "www.shop.co.uk:8080": ("shop.co.uk", "co.uk"), "shop.co.uk": ("shop.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"), "a.b.com.": ("b.com", "com"),
+        "me@a.b.com": ("b.com", "com"), "10.1.2.3:80": ("10.1.2.3", ""), "[::1]:80": ("[::1]", ""), "localhost": ("localhost", "localhost"), "": ("", ""),
+        "x.y.city.kawasaki.jp": ("y.city.kawasaki.jp", "city.kawasaki.jp"),
+    }
+    found = _levels(spark.createDataFrame([(h,) for h in hosts], "host string"), [*SUFFIXES, "city.kawasaki.jp"]).collect()
+    assert {r["host"]: (r["domain"], r["suffix"]) for r in found} == hosts
+
+
+def test_a_bad_site_says_little_about_others_under_a_shared_suffix(spark):
+    labels = [("http://www.bad.co.uk/", True)] * 80 + [(f"http://site{i}.co.uk/", False) for i in range(40)] + [("http://b.org/", False)] * 50
+    pages = [(1, "http://shop.bad.co.uk/"), (2, "http://www.fine.co.uk/"), (2, "http://www.fine.co.uk/"), (3, "http://www.bad.co.uk:80/x")]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(labels, "url string, bad boolean"), rules=[]).collect()
+    assert sorted((r["page_id"], r["verdict"]) for r in found) == [(1, "block"), (2, "allow"), (2, "allow"), (3, "block")]
+
+
 def test_derived_records(spark):
     stored = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<title>T</title><p>caf\xe9<a href='/x'>x</a>"
     rows = [("<urn:uuid:1>", "http://a.org/", "2026-01-01T00:00:00Z", "sha1:ABC", bytearray(stored), 1), (None, None, None, None, None, 2)]
