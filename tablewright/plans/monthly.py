@@ -12,25 +12,25 @@ import datetime
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.lines import clean_ratings
-from tablewright.functions.rounding import half_up_mean
 from tablewright.operators.sinks import exists, list_dirs
 from tablewright.plans.movies import CLEAN_RATINGS_CTE
 from tablewright.session import fresh_dir, materialize
 from tablewright.sources.tables import read_lines_table
 
-RATINGS = "movie_id bigint, rating decimal(2,1), month date"
-TOTALS = "movie_id bigint, total decimal(38,1), ratings bigint"
+# Ratings are whole numbers of half stars, so that sums are exact.
+RATINGS = "movie_id bigint, halves bigint, month date"
+TOTALS = "movie_id bigint, halves bigint, ratings bigint"
 CHANGES = "month date, movie_id bigint, old_mean double, new_mean double, ratings bigint"
 
 
 def store_by_month(rating_lines: DataFrame, path: str) -> None:
     """Append the clean rating lines to the folder of their UTC calendar month."""
     month = F.trunc("rated_on", "month").alias("month")
-    rows = clean_ratings(rating_lines).select("movie_id", F.col("rating").cast("decimal(2,1)").alias("rating"), month)
+    rows = clean_ratings(rating_lines).select("movie_id", (F.col("rating") * 2).cast("bigint").alias("halves"), month)
     rows.write.mode("append").partitionBy("month").parquet(path)
 
 
@@ -50,22 +50,24 @@ def _runs(spark: SparkSession, root: str) -> list[tuple[datetime.date, str]]:
     return sorted(found)
 
 
+def _mean(halves: Column, ratings: Column) -> Column:
+    """Mean in stars, rounded half up to two places; null without ratings."""
+    return F.when(ratings > 0, F.call_function("div", halves * 100 + ratings, ratings * 2) / 100)
+
+
 def _changes(sums: DataFrame, before: DataFrame) -> DataFrame:
     """Changed means per month from the months' sums and the totals before them."""
     so_far = Window.partitionBy("movie_id").orderBy("month")
-    start = before.select("movie_id", F.col("total").alias("start_total"), F.col("ratings").alias("start_ratings"))
-    running = sums.join(start, "movie_id", "left").select(
-        "month",
-        "movie_id",
-        (F.coalesce("start_total", F.lit(0)) + F.sum("total").over(so_far)).alias("total_after"),
-        (F.coalesce("start_ratings", F.lit(0)) + F.sum("ratings").over(so_far)).alias("after"),
-        "total",
-        "ratings",
-    )
-    old = half_up_mean(F.col("total_after") - F.col("total"), F.col("after") - F.col("ratings"))
-    means = running.select(
-        "month", "movie_id", old.alias("old_mean"), half_up_mean(F.col("total_after"), F.col("after")).alias("new_mean"), F.col("after").alias("ratings")
+    start = before.select("movie_id", F.col("halves").alias("start_halves"), F.col("ratings").alias("start_ratings"))
+    running = sums.join(start, "movie_id", "left").withColumns(
+        {
+            "halves_after": F.coalesce("start_halves", F.lit(0)) + F.sum("halves").over(so_far),
+            "after": F.coalesce("start_ratings", F.lit(0)) + F.sum("ratings").over(so_far),
+        }
     )
+    old = _mean(F.col("halves_after") - F.col("halves"), F.col("after") - F.col("ratings"))
+    new = _mean(F.col("halves_after"), F.col("after"))
+    means = running.select("month", "movie_id", old.alias("old_mean"), new.alias("new_mean"), F.col("after").alias("ratings"))
     return means.filter(~F.col("old_mean").eqNullSafe(F.col("new_mean")))
 
 
@@ -81,13 +83,13 @@ def apply_months(spark: SparkSession, root: str, path: str, until: datetime.date
         return False
     new = spark.read.schema(RATINGS).parquet(path).filter(F.col("month").between(months[0], months[-1]))
     sums = materialize(
-        new.groupBy("movie_id", "month").agg(F.sum("rating").cast("decimal(38,1)").alias("total"), F.count(F.lit(1)).alias("ratings"))
+        new.groupBy("movie_id", "month").agg(F.sum("halves").alias("halves"), F.count(F.lit(1)).alias("ratings"))
     )
     before = spark.read.schema(TOTALS).parquet(os.path.join(runs[-1][1], "totals")) if runs else spark.createDataFrame([], TOTALS)
     folder = os.path.join(root, f"run-{uuid.uuid4().hex[:12]}")
     _changes(sums, before).write.parquet(os.path.join(folder, "changes"))
     totals = before.unionByName(sums.drop("month")).groupBy("movie_id")
-    totals.agg(F.sum("total").cast("decimal(38,1)").alias("total"), F.sum("ratings").alias("ratings")).write.parquet(os.path.join(folder, "totals"))
+    totals.agg(F.sum("halves").alias("halves"), F.sum("ratings").alias("ratings")).write.parquet(os.path.join(folder, "totals"))
     spark.createDataFrame([(months[-1],)], "last_month date").coalesce(1).write.parquet(os.path.join(folder, "record"))
     return True
 
