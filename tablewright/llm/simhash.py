@@ -4,7 +4,8 @@ Fingerprints that differ in few bits are found with a covering family of bit mas
 pair within the radius agrees on all the bits of at least one mask, so joining on masked
 fingerprints misses no pair. Only distinct fingerprints are compared, large buckets are
 split into blocks compared by separate tasks, and each task keeps no more links than it
-has fingerprints.
+has fingerprints. All tables that are joined grow with the documents, so they are merged and
+never broadcast, which would hold them in the driver's memory.
 """
 
 from __future__ import annotations
@@ -115,7 +116,7 @@ def near_links(prints: DataFrame, name: str = "simhash", max_bits: int = MAX_BIT
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("print"), blocks).cast("int")
     meets = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.struct(F.least(own, j).alias("low"), F.greatest(own, j).alias("high")))
-    dealt = keyed.join(sizes, ["mask", "bits"]).select("print", "mask", "bits", F.explode(meets).alias("pair"))
+    dealt = keyed.join(sizes.hint("merge"), ["mask", "bits"]).select("print", "mask", "bits", F.explode(meets).alias("pair"))
     task = F.xxhash64("mask", "bits", "pair")
     spread = dealt.select("print", task.alias("task")).repartition("task").sortWithinPartitions("task", "print")
 
@@ -142,7 +143,7 @@ def _grouped(marked: DataFrame, max_bits: int) -> DataFrame:
     for each group of linked fingerprints, and the smallest document id of the fingerprint."""
     smallest = marked.groupBy("simhash").agg(F.min("doc_id").alias("first"))
     parts = connected_components(near_links(smallest, max_bits=max_bits), "a", "b").withColumnRenamed("node", "simhash")
-    return smallest.join(parts, "simhash", "left").select(
+    return smallest.join(parts.hint("merge"), "simhash", "left").select(
         "simhash", F.coalesce("component", "simhash").alias("component"), "first"
     )
 
@@ -161,8 +162,8 @@ def near_duplicate_groups(
     marked = materialize(add_fingerprints(source, words=words, keep=["doc_id"]))
     grouped = _grouped(marked, max_bits)
     least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = grouped.join(least, "component").select("simhash", "component_id")
-    return marked.join(labels, "simhash").select("doc_id", "simhash", "component_id")
+    labels = grouped.join(least.hint("merge"), "component").select("simhash", "component_id")
+    return marked.join(labels.hint("merge"), "simhash").select("doc_id", "simhash", "component_id")
 
 
 def keep_one_each(

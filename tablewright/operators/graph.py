@@ -14,7 +14,7 @@ def _towards_smallest(edges: DataFrame, hub: str, other: str, keep_larger: bool)
     if keep_larger:
         pairs = pairs.unionByName(edges.select(F.col(other).alias("hub"), F.col(hub).alias("node")))
     least = pairs.groupBy("hub").agg(F.min("node").alias("least")).withColumn("least", F.least("least", "hub"))
-    joined = pairs.join(least, "hub")
+    joined = pairs.join(least.hint("merge"), "hub")
     if keep_larger:
         return joined.filter(F.col("node") > F.col("hub")).select(F.col("node").alias("src"), F.col("least").alias("dst"))
     hung = joined.filter(F.col("node") > F.col("least")).select(F.col("node").alias("src"), F.col("least").alias("dst"))
@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> Da
     the larger neighbours of every node on its smallest one, the second does the same for
     the smaller neighbours. Edges never grow in number and long chains shrink by about half
     each round, so the rounds follow the logarithm of the graph's size. Each round is
-    written to the shared checkpoint folder. Edges with a null end are ignored.
+    written to the shared checkpoint folder. Its joins are merge joins, as a broadcast would
+    hold a table of all nodes in the driver's memory. Edges with a null end are ignored.
     """
     start, end = F.col(a), F.col(b)
     stars = edges.filter(start != end).select(F.greatest(start, end).alias("src"), F.least(start, end).alias("dst"))

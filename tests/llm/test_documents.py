@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tablewright.llm import byte_bpe, byte_model, decontaminate, fingerprints, languages, licenses, simhash
+from tablewright.operators import graph
 
 WORDS = "river stone cloud paper window garden silver morning engine valley bridge candle forest island market orange pencil rocket".split()
 SCHEMA = "doc_id long, text string, lang string, n_words string, score int, simhash string, place int, token_ids string"
@@ -71,6 +72,17 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert simhash.connected_components(simhash.near_links(prints), "a", "b").select("component").distinct().count() == 1
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grouping_broadcasts_no_table(spark, docs):
+    edges = spark.createDataFrame([(2, 1), (3, 2)], "src long, dst long")
+    prints = spark.createDataFrame([(1,), (3,)], "simhash long")
+    plans = [_plan(graph._towards_smallest(edges, "src", "dst", True)), _plan(simhash.near_links(prints)), _plan(simhash.near_duplicate_groups(docs))]
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_token_ids_match_the_library(spark, docs, texts):
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY))
     known = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
