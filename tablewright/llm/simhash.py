@@ -182,12 +182,13 @@ def keep_one_each(
         _grouped(held, max_bits)
         .groupBy("component")
         .agg(F.min(F.struct(F.col("first").isNull().alias("no_id"), "first", "simhash")).alias("kept"))
-        .select(F.col("kept.first").alias("kept_id"), F.col("kept.simhash").alias("kept_hash"))
+        .select(F.col("kept.first").alias(key), F.col("kept.simhash").alias("simhash"), F.lit(True).alias("chosen"))
     )
-    found = marked.join(chosen, marked[key].eqNullSafe(chosen["kept_id"]) & (marked["simhash"] == chosen["kept_hash"]))
+    # Each choice is sorted in front of its rows, so the texts are shuffled once.
+    rows = marked.withColumn("chosen", F.lit(False)).unionByName(chosen, allowMissingColumns=True)
     others = F.to_json(F.struct(*[c for c in plain.columns if c != body]))
-    ordered = Window.partitionBy(key, "simhash").orderBy(body, others)
-    return found.withColumn("place", F.row_number().over(ordered)).filter("place = 1").select(*plain.columns).toDF(*docs.columns)
+    ordered = Window.partitionBy(key, "simhash").orderBy(F.desc("chosen"), body, others)
+    return rows.withColumn("kept", F.lag("chosen").over(ordered)).filter("kept").select(*plain.columns).toDF(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

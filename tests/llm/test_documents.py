@@ -79,7 +79,7 @@ def _plan(df) -> str:
 def test_grouping_broadcasts_no_table(spark, docs):
     edges = spark.createDataFrame([(2, 1), (3, 2)], "src long, dst long")
     prints = spark.createDataFrame([(1,), (3,)], "simhash long")
-    plans = [_plan(graph._towards_smallest(edges, "src", "dst", True)), _plan(simhash.near_links(prints)), _plan(simhash.near_duplicate_groups(docs))]
+    plans = [_plan(graph._towards_smallest(edges, "src", "dst", True)), _plan(simhash.near_links(prints)), _plan(simhash.near_duplicate_groups(docs)), _plan(simhash.keep_one_each(docs))]
     assert not any("Broadcast" in p for p in plans)
 
 
