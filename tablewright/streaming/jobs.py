@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import lines as L
 from tablewright.functions.rounding import half_up_mean
-from tablewright.operators.orders import _first_position_and_flag, _unpack_first
+from tablewright.operators.orders import dedupe_lines
 from tablewright.operators.ratings import title_means
 from tablewright.operators.sinks import exists
 from tablewright.streaming.state_log import batch_writer, latest_by_key, run_available
@@ -58,26 +58,28 @@ def product_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_order_line_ingest(spark: SparkSession, source_dir: str, out_dir: str, max_files: int = 1) -> None:
-    """Deduplicated order lines over arriving Parquet files: per (order, product) the
-    smallest non-null cart position and the reorder flag of a row at that position."""
-    best = (
-        _parquet_stream(spark, source_dir, ORDER_LINE_SCHEMA, max_files)
-        .groupBy("order_id", "product_id")
-        .agg(_first_position_and_flag(F.col("add_to_cart_order"), F.col("reordered_by_user")).alias("best"))
-    )
-    position, flag = _unpack_first(F.col("best"))
-    rows = best.select("order_id", "product_id", position.alias("add_to_cart_order"), flag.alias("reordered_by_user"))
-    writer = rows.writeStream.outputMode("update").foreachBatch(batch_writer(os.path.join(out_dir, "lines")))
+    """Append the order lines of arriving Parquet files to the log of the line table.
+
+    Repeats are settled when the table is read (:func:`ingested_order_lines`): neither a
+    repeated line nor a replayed file changes a smallest position, so no running state
+    of all lines seen is needed.
+    """
+    lines = _parquet_stream(spark, source_dir, ORDER_LINE_SCHEMA, max_files)
+    writer = lines.writeStream.foreachBatch(batch_writer(os.path.join(out_dir, "lines")))
     run_available(writer, os.path.join(out_dir, "_checkpoint"))
 
 
 def ingested_order_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The deduplicated line table as of the last processed file."""
-    return latest_by_key(spark, os.path.join(out_dir, "lines"), ["order_id", "product_id"], ORDER_LINE_SCHEMA)
+    """The deduplicated line table as of the last processed file: per (order, product) the
+    smallest non-null cart position and the reorder flag of a row at that position."""
+    log = os.path.join(out_dir, "lines")
+    if not exists(spark, log):
+        return spark.createDataFrame([], ORDER_LINE_SCHEMA)
+    return dedupe_lines(spark.read.parquet(log))
 
 
 def write_line_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Compact the micro-batch log into a new version of the line table (one row per
+    """Compact the log of arrived lines into a new version of the line table (one row per
     order and product) under ``out_dir/line_table`` and return it."""
     target = os.path.join(out_dir, "line_table", f"v-{uuid.uuid4().hex[:12]}")
     ingested_order_lines(spark, out_dir).write.parquet(target)

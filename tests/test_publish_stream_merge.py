@@ -68,6 +68,16 @@ def test_rating_stream_restart_equals_batch(spark, tmp_dir):
     assert got == [("tt0000007", 1, 2.5), ("tt0000042", 1, 5.0)]
 
 
+def test_order_line_ingest_keeps_no_running_state(spark, tmp_dir):
+    src, out = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
+    files = [[(1, 1, 4, True), (1, 2, None, None)], [(1, 1, 3, False), (1, 1, 3, True)], [(1, 2, None, False), (1, 1, 4, True)]]
+    for rows in files:
+        spark.createDataFrame(rows, L_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        jobs.run_order_line_ingest(spark, src, out)
+    assert sorted(map(tuple, jobs.write_line_table(spark, out).collect())) == [(1, 1, 3, True), (1, 2, None, False)]
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
+
+
 def test_tag_stream_inserts_once(spark, tmp_dir):
     # made-up tag and link lines for the test
     src, out = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
