@@ -118,6 +118,17 @@ def test_similar_movies_matches_brute_force(spark):
         assert got[k][0] == b and got[k][1] == pytest.approx(s)
 
 
+def test_tag_similarity_shuffles_no_movie_pairs(spark, monkeypatch):
+    monkeypatch.setattr(tg, "MOVIES_AT_ONCE", 3)
+    monkeypatch.setattr(tg, "TAGS_AT_ONCE", 1)
+    # made-up tag lines for the test: twenty movies with the same two tags, one with neither
+    lines = spark.createDataFrame([(f"1,{m},{t},5",) for m in range(20) for t in "xy"] + [("1,99,z,5",)], "line string")
+    found = tg.similar_movies_by_tags(lines, salt=2)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString().split("FlatMapGroupsInPandas")[0]
+    got = {(r["movie_id"], r["rank"]): r["other_movie_id"] for r in found.collect()}
+    assert got == {(m, i + 1): b for m in range(20) for i, b in enumerate([b for b in range(6) if b != m][:5])}
+
+
 def test_financial_lookup_smallest_title_and_one_record(spark):
     titles = spark.createDataFrame(
         [("tt0000009", "Dust Again", 1999), ("tt0000002", " dust again", 1999), ("tt0000003", "Other", 2000)],
