@@ -5,7 +5,8 @@ Design rules used throughout:
 
 - Order lines are the big, growing table. Every aggregate over them is written so that
   Spark's partial (map-side) aggregation shrinks them before the shuffle; the hot product
-  then costs one partial row per map task, not a skewed reduce task.
+  then costs one partial row per map task, not a skewed reduce task. Aggregates per order
+  shrink little that way; their lines are dealt out by order first, in bounded parts.
 - Lines are counted per ``product_id`` *before* joining the product catalog, so the join
   sees one row per product instead of one per line.
 - Joins are left to the planner: adaptive execution broadcasts a side only when its
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import partitions_for
+
 WEEKEND_DAYS = (6, 0)  # Saturday and Sunday, with Sunday as day 0
 
 
@@ -383,12 +386,10 @@ def clean_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame)
     """Order lines without orphans or repeats, one per (order, product), with cart
     positions renumbered 1..n per order (nulls last, ties by product id). A line counts as
     reordered if any of its repeats says so."""
-    known = lines.join(products.select("product_id"), "product_id", "left_semi").join(
-        orders.select("order_id"), "order_id", "left_semi"
-    )
+    sold = lines.join(products.select("product_id"), "product_id", "left_semi")
+    known = sold.repartition(partitions_for(lines), "order_id").join(orders.select("order_id"), "order_id", "left_semi")
     kept = (
-        known.repartition("order_id")
-        .groupBy("order_id", "product_id")
+        known.groupBy("order_id", "product_id")
         .agg(F.min("add_to_cart_order").alias("old_position"), F.bool_or("reordered_by_user").alias("reordered_by_user"))
     )
     order = Window.partitionBy("order_id").orderBy(F.asc_nulls_last("old_position"), F.asc("product_id"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
 
+from tablewright import session
 from tablewright.operators import orders as ops
 
 PRODUCTS = [(1, "Milk", 1, 1), (2, "Milk", 1, 1), (3, "Tea", 2, 1), (4, "Salt", 2, None)]
@@ -149,4 +151,18 @@ def test_no_python_udf_or_cartesian_product(tables):
     for df in (ops.core_customers(orders, lines), ops.least_popular_products(lines, products)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
-    
\ No newline at end of file
+    
+
+def test_lines_of_orders_are_dealt_out_in_bounded_parts(spark, monkeypatch, capsys):
+    monkeypatch.setattr(session, "ROWS_A_TASK", 50)
+    lines = spark.range(1000).selectExpr(
+        "id div 4 AS order_id", "id % 4 AS product_id", "CAST(id % 4 AS INT) AS add_to_cart_order", "true AS reordered_by_user"
+    )
+    placed = spark.range(250).selectExpr("id AS order_id", "id % 9 AS user_id", "1 AS order_dow", "7 AS days_since_prior_order")
+    products = spark.range(4).selectExpr("id AS product_id", "id % 2 AS aisle_id")
+    jobs = [
+        ops.clean_order_lines(lines, placed, products),
+    ]
+    for job in jobs:
+        job.explain()
+        assert re.search(r"hashpartitioning\(order_id#\d+L?, 20\)", capsys.readouterr().out)
