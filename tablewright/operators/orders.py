@@ -229,7 +229,7 @@ def user_order_profile(orders: DataFrame, lines: DataFrame) -> DataFrame:
     # Exact copies are collapsed after partitioning by order, so the per-order
     # aggregate below needs no second shuffle.
     per_order = (
-        lines.repartition("order_id")
+        lines.repartition(partitions_for(lines), "order_id")
         .dropDuplicates()
         .groupBy("order_id")
         .agg(

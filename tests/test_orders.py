@@ -162,6 +162,7 @@ def test_lines_of_orders_are_dealt_out_in_bounded_parts(spark, monkeypatch, caps
     products = spark.range(4).selectExpr("id AS product_id", "id % 2 AS aisle_id")
     jobs = [
         ops.clean_order_lines(lines, placed, products),
+        ops.user_order_profile(placed, lines),
     ]
     for job in jobs:
         job.explain()
