@@ -141,6 +141,7 @@ def aisle_popularity(lines: DataFrame, products: DataFrame, aisles: DataFrame, o
     per_order_aisle = (
         lines.select("order_id", "product_id")
         .join(products.select("product_id", "aisle_id"), "product_id")
+        .repartition(partitions_for(lines), "order_id")
         .groupBy("order_id", "aisle_id")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
