@@ -166,7 +166,8 @@ def orders_by_dow_hour(orders: DataFrame) -> DataFrame:
 
 def basket_sizes(lines: DataFrame) -> DataFrame:
     """``(order_id, basket_size)``: distinct products per order with lines."""
-    return lines.groupBy("order_id").agg(F.count_distinct("product_id").alias("basket_size"))
+    dealt = lines.select("order_id", "product_id").repartition(partitions_for(lines), "order_id")
+    return dealt.groupBy("order_id").agg(F.count_distinct("product_id").alias("basket_size"))
 
 
 def basket_size_distribution(lines: DataFrame) -> DataFrame:

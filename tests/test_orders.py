@@ -164,6 +164,7 @@ def test_lines_of_orders_are_dealt_out_in_bounded_parts(spark, monkeypatch, caps
         ops.clean_order_lines(lines, placed, products),
         ops.user_order_profile(placed, lines),
         ops.aisle_popularity(lines, products, spark.range(2).selectExpr("id AS aisle_id", "'a' AS aisle_name"), placed),
+        ops.basket_sizes(lines),
     ]
     for job in jobs:
         job.explain()
