@@ -19,7 +19,7 @@ from tablewright.functions import lines as L
 from tablewright.functions.rounding import half_up_mean
 from tablewright.functions.titles import title_id
 from tablewright.operators.sinks import update_by_key
-from tablewright.session import materialize
+from tablewright.session import materialize, partitions_for
 
 
 def rating_totals(accepted: DataFrame) -> DataFrame:
@@ -215,11 +215,13 @@ def user_rating_sessions(rating_lines: DataFrame, gap_seconds: int = 1800, bucke
     split into (user, time bucket) groups: session starts inside a bucket come from a
     window over that bucket, the first line of a bucket is compared with the last line
     of the user's previous busy bucket (from a small per-bucket summary), and session
-    numbers are offset by the starts counted in earlier buckets.
+    numbers are offset by the starts counted in earlier buckets. Ratings of one movie at
+    the same second are in the same session, in whatever order they arrive.
     """
-    clean = L.clean_ratings(rating_lines.select("line").distinct()).select(
+    parts = partitions_for(rating_lines)
+    clean = L.clean_ratings(rating_lines.select("line").repartition(parts, "line").distinct()).select(
         "user_id", "movie_id", "ts", F.floor(F.col("ts") / bucket_seconds).alias("bucket")
-    )
+    ).repartition(parts, "user_id", "bucket")
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts", "movie_id")
     prev_ts = F.lag("ts").over(in_bucket)
     marked = clean.withColumn("prev_ts", prev_ts).withColumn("pos", F.row_number().over(in_bucket))
@@ -247,10 +249,11 @@ def user_rating_sessions(rating_lines: DataFrame, gap_seconds: int = 1800, bucke
     )
     numbered = marked.join(summary, ["user_id", "bucket"]).withColumn(
         "session",
-        F.col("offset") + F.sum(starts).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.col("offset") + F.sum(starts).over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     return (
-        numbered.groupBy("user_id", "session")
+        numbered.repartition(parts, "user_id", "session")
+        .groupBy("user_id", "session")
         .agg(
             F.timestamp_seconds(F.min("ts")).alias("session_start"),
             F.timestamp_seconds(F.max("ts")).alias("session_end"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -131,3 +132,18 @@ def test_command_line_lists_every_plan_job():
     registry = jobs()
     assert {"core_customers", "ratings_enrichment", "tags_enrichment", "preview_rows"} <= set(registry)
     assert all(fn.__doc__ for fn in registry.values())
+
+
+def test_sessions_are_found_in_bounded_parts_and_keep_tied_ratings_together(spark, monkeypatch, capsys):
+    from tablewright import session
+    from tablewright.operators.ratings import user_rating_sessions
+
+    monkeypatch.setattr(session, "ROWS_A_TASK", 50)
+    # Made-up lines: every user rates one movie twice in the same second, then again a day later.
+    lines = spark.range(1000).selectExpr(
+        "concat_ws(',', id div 4, 7, 1 + id % 2, 1000000 + 86400 * (id div 2 % 2)) AS line"
+    )
+    found = user_rating_sessions(lines)
+    found.explain()
+    assert re.search(r"hashpartitioning\(user_id#\d+L?, session#\d+L?, 20\)", capsys.readouterr().out)
+    assert [r.ratings for r in found.collect()] == [2] * 500
