@@ -1,10 +1,7 @@
 """Movies that the same users like, and recommendations from them.
 
 The similarity of two movies is the number of common fans against the geometric mean of
-their fans. A movie with few fans can't be similar to one with many, so movies are put into
-bands by their number of fans, each band twice the one before, and pairs are counted from
-near bands to far ones. Once a movie has five partners better than anything a farther band
-could offer, none of its farther pairs is formed.
+their fans. Common fans are counted for all pairs at once (see ``pairs``).
 """
 
 from __future__ import annotations
@@ -12,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.pairs import common_groups
 from tablewright.operators.ratings import latest_ratings
 from tablewright.session import materialize
 
@@ -19,7 +17,7 @@ LIKED = 4.0
 PARTNERS = 5
 LEAST_COMMON = 5
 RECOMMENDED = 10
-#: Movies of one user that a task pairs with a movie at once.
+#: Movies of one user that a task pairs with the others at once.
 BLOCK = 500
 
 
@@ -38,50 +36,26 @@ def _exact(part: Column, whole: Column) -> Column:
     return F.struct(*digits)
 
 
-def _common_fans(likes: DataFrame, movies: DataFrame, far: list[int]) -> DataFrame:
-    """``(movie_id, other_movie_id, both_like)`` for each movie of ``movies`` and the others whose
-    bands are ``far`` away. A user's likes in a band are dealt out in blocks, so that the
-    pairs of a very active user are formed by many tasks."""
-    right = likes.select("user_id", "band", "block", F.col("movie_id").alias("other_movie_id"))
-    left = likes.join(movies.select("movie_id"), "movie_id", "left_semi")
-    bands = F.array(*[F.col("band") + k for k in sorted({*far, *[-k for k in far]})])
-    left = left.select("user_id", "movie_id", "blocks", F.explode(bands).alias("band"))
-    left = left.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = left.join(right, ["user_id", "band", "block"]).filter("movie_id <> other_movie_id")
-    counts = pairs.groupBy("movie_id", "other_movie_id").agg(F.count(F.lit(1)).alias("both_like"))
-    return counts.filter(F.col("both_like") >= LEAST_COMMON)
-
-
 def liked_together(likes: DataFrame, partners: int = PARTNERS) -> DataFrame:
     """``(movie_id, rank, other_movie_id, both_like, score)``: for each movie up to ``partners``
     others with the most similar fans, of those with ``LEAST_COMMON`` common fans. Equal
     scores are ranked by id. ``likes`` holds each pair ``(user_id, movie_id)`` once.
     """
-    fans = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("likes")).filter(F.col("likes") >= LEAST_COMMON)
-    fans = materialize(fans.withColumn("band", F.length(F.bin("likes"))))
-    active = likes.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    near = likes.join(fans, "movie_id").join(active, "user_id")
-    near = materialize(near.withColumn("block", F.pmod(F.hash("movie_id"), F.col("blocks"))))
-    others = fans.select(F.col("movie_id").alias("other_movie_id"), F.col("likes").alias("other_likes"))
+    fans = materialize(likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("likes")).filter(F.col("likes") >= LEAST_COMMON))
+    pairs = common_groups(likes, "user_id", "movie_id", LEAST_COMMON, BLOCK)
+    pairs = pairs.join(fans.toDF("a", "a_likes"), "a").join(fans.toDF("b", "b_likes"), "b")
+
+    def side(one: str, other: str) -> Column:
+        names = {one: "movie_id", other: "other_movie_id", f"{one}_likes": "likes", f"{other}_likes": "other_likes", "n": "both_like"}
+        return F.struct(*[F.col(k).alias(v) for k, v in names.items()])
+
+    found = pairs.select(F.inline(F.array(side("a", "b"), side("b", "a")))).select(
+        "movie_id", "other_movie_id", "both_like",
+        (F.col("both_like") / F.sqrt(F.col("likes") * F.col("other_likes"))).alias("score"),
+        _exact(F.col("both_like") * F.col("both_like"), F.col("other_likes")).alias("exact"),
+    )
     order = Window.partitionBy("movie_id").orderBy(F.desc("exact"), "other_movie_id")
-    widest = fans.agg(F.max("band") - F.min("band")).first()[0] or 0
-    best, open_ = None, fans
-    for far in [[0, 1], *[[k] for k in range(2, widest + 1)]]:
-        # Fans differ by more than a factor of 2 ** (far - 1) there.
-        highest = 2 ** ((1 - far[-1]) / 2)
-        if best is not None:
-            done = best.filter((F.col("rank") == partners) & (F.col("score") >= highest)).select("movie_id")
-            open_ = materialize(open_.join(done, "movie_id", "left_anti"))
-            if open_.isEmpty():
-                break
-        found = _common_fans(near, open_, far).join(fans.select("movie_id", "likes"), "movie_id").join(others, "other_movie_id")
-        found = found.select(
-            "movie_id", "other_movie_id", "both_like",
-            (F.col("both_like") / F.sqrt(F.col("likes") * F.col("other_likes"))).alias("score"),
-            _exact(F.col("both_like") * F.col("both_like"), F.col("other_likes")).alias("exact"),
-        )
-        found = found if best is None else found.unionByName(best.drop("rank"))
-        best = materialize(found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= partners))
+    best = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= partners)
     return best.select("movie_id", "rank", "other_movie_id", "both_like", "score")
 
 
