@@ -2,9 +2,8 @@
 
 An order is the set of distinct products on its lines. Pairs are counted only among
 products that are themselves in enough orders (a pair can never be more frequent than
-either product), which removes the long tail before any pair is formed. Pairs are
-formed within an order, whose size is bounded by a basket, and counted with partial
-aggregation, so the hot product's many pairs are spread over the (a, b) keys.
+either product), which removes the long tail before any pair is formed. Lines are dealt out
+by order in bounded parts, and pairs are counted in bounded parts too (see ``pairs``).
 """
 
 from __future__ import annotations
@@ -15,10 +14,16 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.pairs import common_groups
+from tablewright.session import partitions_for
+
+#: Products of one order that a task pairs with the others at once.
+BLOCK = 500
+
 
 def order_items(lines: DataFrame) -> DataFrame:
     """Distinct ``(order_id, product_id)``."""
-    return lines.select("order_id", "product_id").distinct()
+    return lines.select("order_id", "product_id").repartition(partitions_for(lines), "order_id").distinct()
 
 
 def item_support(items: DataFrame) -> DataFrame:
@@ -28,17 +33,7 @@ def item_support(items: DataFrame) -> DataFrame:
 
 def pair_counts(items: DataFrame, min_orders: int) -> DataFrame:
     """``(product_a, product_b, orders)`` with ``a < b`` for pairs in ``min_orders`` orders."""
-    frequent = item_support(items).filter(F.col("orders") >= min_orders).select("product_id")
-    kept = items.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    return (
-        a.join(b, "order_id")
-        .filter(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("orders"))
-        .filter(F.col("orders") >= min_orders)
-    )
+    return common_groups(items, "order_id", "product_id", min_orders, BLOCK).toDF("product_a", "product_b", "orders")
 
 
 def product_pair_counts(lines: DataFrame, min_orders: int = 100) -> DataFrame:
