@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.pairs import common_groups
-from tablewright.session import partitions_for
+from tablewright.session import materialize, partitions_for
 
 #: Products of one order that a task pairs with the others at once.
 BLOCK = 500
@@ -45,8 +45,8 @@ def association_rules(lines: DataFrame, min_orders: int = 100, min_confidence: f
     """Rules ``antecedent -> consequent`` over frequent pairs, both directions, with
     support, confidence and lift; rules below ``min_confidence`` are dropped."""
     items = order_items(lines)
-    n = items.agg(F.count_distinct("order_id").cast("double"))
-    support = item_support(items)
+    n = items.select("order_id").distinct().agg(F.count("order_id").cast("double"))
+    support = materialize(item_support(items))
     pairs = pair_counts(items, min_orders)
     both = pairs.select(
         F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), F.col("orders").alias("together")
