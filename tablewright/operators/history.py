@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import strip_ws
 from tablewright.operators.orders import distinct_orders
+from tablewright.session import partitions_for
 
 
 def _bought_before(product: str) -> Column:
@@ -77,12 +78,15 @@ def merged_lines(orders: DataFrame, lines: DataFrame, mapping: DataFrame) -> Dat
     """``(order_id, product_id, old_ids, add_to_cart_order, reordered_by_user)``: one line per order
     and kept product, from all lines with an id that ``mapping`` gives to it. The reorder flag
     is built anew from the user's orders."""
-    known = lines.select("order_id", "product_id", "add_to_cart_order").join(mapping, "product_id")
-    merged = known.groupBy("order_id", "kept_id").agg(
+    parts = partitions_for(lines)
+    placed = distinct_orders(orders.select("order_id", "user_id", "order_number"), parts)
+    dealt = lines.select("order_id", "product_id", "add_to_cart_order").repartition(parts, "order_id")
+    # All of a user's lines are brought together while they are short; the rest needs no other shuffle.
+    known = dealt.join(placed, "order_id").join(mapping, "product_id").repartition(parts, "user_id")
+    merged = known.groupBy("user_id", "order_id", "order_number", "kept_id").agg(
         F.array_sort(F.collect_set("product_id")).alias("old_ids"), F.min("add_to_cart_order").alias("add_to_cart_order")
     )
-    placed = distinct_orders(orders.select("order_id", "user_id", "order_number"))
-    return merged.join(placed, "order_id").select(
+    return merged.select(
         "order_id", F.col("kept_id").alias("product_id"), "old_ids", "add_to_cart_order",
         _bought_before("kept_id").alias("reordered_by_user"),
     )

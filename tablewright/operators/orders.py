@@ -26,9 +26,11 @@ from tablewright.session import partitions_for
 WEEKEND_DAYS = (6, 0)  # Saturday and Sunday, with Sunday as day 0
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per ``order_id``; repeated order rows are exact copies."""
-    return orders.dropDuplicates(["order_id"])
+def distinct_orders(orders: DataFrame, parts: int | None = None) -> DataFrame:
+    """One row per ``order_id``; repeated order rows are exact copies. With ``parts``, orders are
+    dealt out by id in so many parts."""
+    dealt = orders.repartition(parts, "order_id") if parts else orders
+    return dealt.dropDuplicates(["order_id"])
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
