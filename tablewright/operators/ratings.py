@@ -339,9 +339,12 @@ def genre_rating_popularity(clean: DataFrame, link_lines: DataFrame, titles: Dat
     )
 
 
-def approx_distinct_raters(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per movie (HyperLogLog++; ``rsd`` relative error)."""
-    return clean.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("raters"))
+def approx_distinct_raters(clean: DataFrame, parts: int, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct raters per movie (HyperLogLog++; ``rsd`` relative error).
+
+    A sketch takes 13 KB, so movies are dealt out in ``parts`` first and each has one sketch,
+    instead of one in every task that reads ratings."""
+    return clean.select("movie_id", "user_id").repartition(parts, "movie_id").groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("raters"))
 
 
 def approx_median_rating(clean: DataFrame, min_lines: int = 20, accuracy: int = 10000) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import lines as L
 from tablewright.operators import liking
 from tablewright.operators import ratings as ops
-from tablewright.session import fresh_dir, materialize
+from tablewright.session import fresh_dir, materialize, partitions_for
 from tablewright.sources.tables import read_lines_table, read_table
 
 
@@ -165,7 +165,8 @@ def genre_rating_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct raters per movie."""
-    return ops.approx_distinct_raters(_clean(spark, base_dir))
+    lines = read_lines_table(spark, base_dir, "rating_lines")
+    return ops.approx_distinct_raters(L.clean_ratings(lines), partitions_for(lines))
 
 
 def approx_median_rating_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
