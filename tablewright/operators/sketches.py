@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.orders import distinct_orders
+from tablewright.session import partitions_for
 
 
 def approx_distinct_buyers(lines: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -77,8 +78,10 @@ def similar_buyer_sets(
     buckets small. The estimate is the share of equal minima over all 250 hashes
     (standard error at most 0.032).
     """
-    buyers = distinct_orders(orders.select("order_id", "user_id"))
-    pairs = lines.select("order_id", "product_id").join(buyers, "order_id").select("product_id", "user_id").distinct()
+    parts = partitions_for(lines)
+    buyers = distinct_orders(orders.select("order_id", "user_id"), parts)
+    bought = lines.select("order_id", "product_id").repartition(parts, "order_id").join(buyers, "order_id")
+    pairs = bought.select("product_id", "user_id").repartition(parts, "user_id").distinct()
     big = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_buyers)
     sigs = minhash_signatures(
         pairs.join(big, "product_id", "left_semi"), "product_id", "user_id", bands * rows_per_band
