@@ -47,7 +47,7 @@ LENGTH_BITS = 3
 TABLE_BITS = 28
 BITS_EACH = 16
 #: Bytes of text whose phrases a task counts at once.
-AT_ONCE = 4 << 20
+AT_ONCE = 1 << 20
 
 #: Row numbers that may be sent to every task (16 MB).
 ROWS_SENT = 1 << 20
