@@ -1,8 +1,9 @@
 """Paragraphs of documents that place text under a known licence.
 
-A logistic regression over word sequences names the licence family of every paragraph, or
-says that it is none. It learns from the notices below, in altered wordings, and from a
-bounded sample of the corpus' own paragraphs, half of which set how sure it must be. A
+A logistic regression over the wording of the notices below names the licence family of every
+paragraph, or says that it is none. It learns from the notices, in altered wordings, and from
+all lines of the corpus that are none, half of which set how sure it must be. Lines with the
+same of these words and word pairs are one case with a weight, so that training stays small. A
 prediction counts once the paragraph shares enough wording with a notice of that family.
 Paragraphs are the lines of a text and, as notices are often wrapped, neighbouring lines
 taken together.
@@ -11,10 +12,11 @@ taken together.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizerModel, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,13 +93,12 @@ OTHER = [
 ]
 NONE = "none"
 
-#: Lines of the corpus that the classifier sees, half for fitting and half for its limit.
-SAMPLE = 4000
+#: Training cases that all ordinary lines together weigh as much as.
+ORDINARY_WEIGHT = 2000.0
 #: Share of a notice's neighbouring word pairs that must occur in the paragraph.
 SHARED_PAIRS = 0.5
 #: Share of ordinary paragraphs that may pass the classifier's limit.
 FALSE_SHARE = 0.001
-FEATURES = 1 << 15
 #: Neighbouring lines read as one paragraph, besides pairs: how many, and how far apart these
 #: windows start.
 WIDE = (6, 3)
@@ -139,18 +140,29 @@ def _with_windows(docs: DataFrame, text: str) -> DataFrame:
     return split.withColumn("short", short).select(*docs.columns, F.inline(found))
 
 
-def _with_words(lines: DataFrame) -> DataFrame:
-    """Lines that hold a word, with their ``words``, neighbouring ``pairs`` of words, and
-    both as ``terms``."""
+def _with_words(lines: DataFrame, least_pairs: int = 0) -> DataFrame:
+    """Lines that hold a word, with the notices' ``words`` and neighbouring ``pairs`` of words in
+    them, each once and in order. Lines with fewer than ``least_pairs`` pairs are left out."""
     words = F.array_remove(F.split(F.lower("paragraph"), r"[^\p{L}\p{N}]+"), "")
     # Later filters are not moved below an explode, where each would split the line again.
     found = lines.select("*", F.explode(F.array(words)).alias("words")).filter(F.size("words") > 0)
-    return NGram(n=2, inputCol="words", outputCol="pairs").transform(found).withColumn("terms", F.concat("words", "pairs"))
+    known, known_pairs = _wording()
+
+    def among(column: str, terms: list[str]) -> Column:
+        return F.array_sort(F.array_distinct(F.filter(column, lambda x: x.isin(terms))))
+
+    if least_pairs:
+        found = found.filter(F.size(F.filter("words", lambda x: x.isin(known))) > least_pairs)
+    found = NGram(n=2, inputCol="words", outputCol="all_pairs").transform(found)
+    found = found.select("*", F.explode(F.array(among("all_pairs", known_pairs))).alias("pairs")).filter(F.size("pairs") >= least_pairs)
+    return found.drop("all_pairs").withColumn("words", among("words", known))
 
 
 def paragraphs(docs: DataFrame, text: str) -> DataFrame:
-    """One row per line or window of lines that holds a word, with its ``number`` in the text."""
-    return _with_words(_with_windows(docs, text))
+    """One row per line or window of lines with enough wording for a notice, with its ``number``
+    in the text."""
+    least = min(ceil(SHARED_PAIRS * len(_word_pairs(text))) for texts in NOTICES.values() for text in texts)
+    return _with_words(_with_windows(docs, text), least)
 
 
 def _best_places(found: DataFrame) -> DataFrame:
@@ -173,53 +185,62 @@ def _templates(families: Iterable[str]) -> Column:
     return F.array(*[F.array(*map(F.lit, _word_pairs(text))) for family in families for text in NOTICES[family]])
 
 
+def _words(text: str) -> list[str]:
+    return "".join(c.lower() if c.isalnum() else " " for c in text).split()
+
+
 def _word_pairs(text: str) -> list[str]:
-    words = "".join(c.lower() if c.isalnum() else " " for c in text).split()
+    words = _words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
 
 
+def _wording() -> tuple[list[str], list[str]]:
+    """The words and the word pairs of all notices and of the sentences beside them."""
+    texts = [text for texts in [*NOTICES.values(), OTHER] for text in texts]
+    return sorted({w for text in texts for w in _words(text)}), sorted({p for text in texts for p in _word_pairs(text)})
+
+
 def _shared(templates: Column) -> Column:
     """Largest share of a notice's word pairs that occurs among ``pairs``, over the notices."""
     return F.array_max(F.transform(templates, lambda t: F.size(F.array_intersect("pairs", t)) / F.size(t)))
 
 
 def _training_rows(spark: SparkSession) -> DataFrame:
-    """``(family, terms)``: the notices whole, with words left out, and among other words."""
+    """``(family, words, pairs)``: the notices whole, with words left out, and among other words."""
     rows = []
     for family, texts in {**NOTICES, NONE: OTHER}.items():
         for words in map(str.split, texts):
             thinned = [[w for i, w in enumerate(words) if (i + k) % 7] for k in range(7)]
             around = [["Note:", *words], ["The text of this page:", *words], [*words, "See the file for details."]]
             rows += [(family, " ".join(x)) for x in [words, *thinned, *around]]
-    return _with_words(spark.createDataFrame(rows, "family string, paragraph string")).select("family", "terms")
+    return _with_words(spark.createDataFrame(rows, "family string, paragraph string")).select("family", "words", "pairs")
 
 
 def train_license_model(docs: DataFrame, text: str = "text") -> tuple[PipelineModel, list[str], float]:
     """The fitted classifier, its family names by class, and the probability of being any
     licence that a paragraph must exceed."""
     spark = docs.sparkSession
-    sample = (
-        _lines(docs.select(F.col(f"`{text}`").alias("text")), "text")
-        .select("paragraph", F.xxhash64("paragraph").alias("place"))
-        .filter(F.trim("paragraph") != "")
-        .orderBy("place").limit(SAMPLE)
-        .distinct()
+    lines = _with_words(_lines(docs.select(F.col(f"`{text}`").alias("text")), "text").select("paragraph"))
+    cases = lines.groupBy("words", "pairs").agg(F.count(F.lit(1)).alias("n"))
+    ordinary = materialize(
+        cases.filter((F.size("pairs") == 0) | (_shared(_templates(NOTICES)) < SHARED_PAIRS / 2))
+        .select("words", "pairs", "n", (F.xxhash64("words", "pairs") % 2 == 0).alias("fitted"))
     )
-    # The sample is bounded, so one partition holds it and each training step is one task.
-    sample = materialize(_with_words(sample).select("place", "pairs", "terms").coalesce(1))
-    ordinary = sample.filter(_shared(_templates(NOTICES)) < SHARED_PAIRS / 2)
+    total = ordinary.filter("fitted").agg(F.sum("n")).first()[0] or 1
     names = [NONE, *NOTICES]
     label = F.array_position(F.lit(names), F.col("family")).cast("double") - 1
-    rows = _training_rows(spark).select(label.alias("label"), "terms").unionByName(
-        ordinary.filter("place % 2 = 0").select(F.lit(0.0).alias("label"), "terms")
+    rows = _training_rows(spark).select(label.alias("label"), F.lit(1.0).alias("weight"), "words", "pairs").unionByName(
+        ordinary.filter("fitted").select(F.lit(0.0).alias("label"), (F.col("n") * min(1.0, ORDINARY_WEIGHT / total)).alias("weight"), "words", "pairs")
     )
-    stages = [
-        HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60, standardization=False),
-    ]
-    model = Pipeline(stages=stages).fit(materialize(rows.coalesce(1)))
-    rest = model.transform(ordinary.filter("place % 2 != 0")).select((1 - vector_to_array("probability")[0]).alias("sure"))
-    limit = rest.agg(F.percentile("sure", F.lit(1 - FALSE_SHARE))).first()[0]
+    words, pairs = _wording()
+    terms = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
+    counts = CountVectorizerModel.from_vocabulary(words + pairs, inputCol="terms", outputCol="features", binary=True)
+    regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60, standardization=False, weightCol="weight")
+    model = Pipeline(stages=[terms, counts, regression]).fit(rows)
+    # Rounded, so that however many lines there are, few values are ranked.
+    sure = F.round(1 - vector_to_array("probability")[0], 4)
+    rest = model.transform(ordinary.filter("not fitted")).groupBy(sure.alias("sure")).agg(F.sum("n").alias("n"))
+    limit = rest.agg(F.percentile("sure", F.lit(1 - FALSE_SHARE), F.col("n"))).first()[0]
     return model, names, max(limit or 0.0, 0.5)
 
 
@@ -238,7 +259,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     chance = vector_to_array("probability")
     templates = F.create_map(*[x for family in NOTICES for x in (F.lit(family), _templates([family]))])
     found = (
-        model.transform(paragraphs(source.withColumn("row", F.monotonically_increasing_id()), "text").select("row", "doc_id", "number", "lines", "paragraph", "pairs", "terms"))
+        model.transform(paragraphs(source.withColumn("row", F.monotonically_increasing_id()), "text").select("row", "doc_id", "number", "lines", "paragraph", "words", "pairs"))
         .select("row", "doc_id", "number", "lines", "paragraph", "pairs", chance.alias("chance"))
         .filter(1 - F.col("chance")[0] > limit)
         .withColumn("probability", F.array_max(F.slice("chance", 2, len(names) - 1)))

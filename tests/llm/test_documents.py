@@ -292,6 +292,16 @@ def test_license_after_a_long_line_and_close_families(spark):
     assert sorted((r["doc_id"], r["family"]) for r in found) == [(i, f) for i, (_, f) in notices.items()]
 
 
+def test_license_model_learns_from_all_lines(spark):
+    """Lines made up for the test: one that sounds like a notice stands among many others."""
+    line = "This license and copyright notice appear in the software."
+    docs = spark.range(20_000).select(F.concat(F.lit("cloud window "), "id").alias("text"))
+    often = spark.range(4000).select(F.lit(line).alias("text"))
+    asked = licenses._with_words(spark.createDataFrame([(line,)], "paragraph string"))
+    unsure, sure = (licenses.train_license_model(x)[0].transform(asked).first()["probability"][0] for x in (docs, docs.unionByName(often)))
+    assert unsure < 0.8 and sure > 0.95
+
+
 def test_pairs_of_languages_against_all_labellings():
     r = np.random.default_rng(3)
     counts, kinds = np.array([5, 1, 4]), 3
