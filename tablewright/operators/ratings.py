ratings_with_prior_means: deal out only busy movies and users by day

Symptom: ratings_with_prior_means shuffles many times what it reads.
Evidence: of 594 MB shuffled over 40 MB of rating lines, most were daily sums of every movie and user, which are nearly as many as the ratings, and a second join with the movies' sums that only served the users' sums.
Fix: all ratings of a movie or user meet in one task. Only those with more than a thousandth of all ratings are still dealt out by day and get daily sums, which come from the ratings themselves.
Effect: at 1 GB of input CPU 1162 -> 727 s, shuffle 6.43 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 5623 -> 3958 s, shuffle 40.05 -> 15.63 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 1324 -> 806 s, shuffle 6.43 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 772 -> 336 MB.

@@ -12,7 +12,7 @@ aggregation and distinct counts are planned by Spark as two-level aggregations k
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import lines as L
@@ -21,6 +21,9 @@ from tablewright.functions.titles import title_id
 from tablewright.operators.sinks import update_by_key
 from tablewright.session import materialize, partitions_for
 
+#: A movie or user with more than this part of all ratings is busy, so that there are never more busy ones.
+BUSY = 1000
+
 
 def rating_totals(accepted: DataFrame) -> DataFrame:
     """``(movie_id, total, ratings)``: exact decimal sum and count of accepted ratings."""
@@ -360,25 +363,31 @@ def approx_median_rating(clean: DataFrame, min_lines: int = 20, accuracy: int =
     )
 
 
-def _earlier_ratings(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """``rows`` with the number and the mean of the key's strictly earlier ratings.
+def _earlier_ratings(rows: DataFrame, ratings: DataFrame, key: str, name: str, total: int, parts: int) -> DataFrame:
+    """``rows`` with the number and the points of the key's strictly earlier ``ratings``.
 
-    The ratings of whole earlier days come from daily sums, so that only those of one day
-    meet in a task, however many ratings a movie or a user has.
+    All ratings of a movie or user meet in one task, except for busy ones: only those of one day
+    meet, and the ratings of whole earlier days come from daily sums.
     """
-    whole_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    same_day = Window.partitionBy(key, "day").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
-    daily = rows.groupBy(key, "day").agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"))
-    carried = daily.select(
-        key, "day", F.sum("total").over(whole_days).alias("days_total"), F.sum("n").over(whole_days).alias("days_n")
-    )
-    counted = rows.withColumns({"day_total": F.sum("rating").over(same_day), "day_n": F.count(F.lit(1)).over(same_day)})
-    joined = counted.join(carried, [key, "day"])
-    number = F.coalesce("days_n", F.lit(0)) + F.col("day_n")
-    total = F.coalesce("days_total", F.lit(0.0)) + F.coalesce("day_total", F.lit(0.0))
-    return joined.select(
-        *rows.columns, number.alias(f"{name}_ratings"), F.when(number > 0, total / number).alias(f"{name}_mean")
+    counts = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    busy = [r[key] for r in counts.filter(F.col("n") * BUSY > total).collect()]
+    is_busy, keys = F.col(key).isin(busy), [key, "part"] if busy else [key]
+    if busy:
+        rows = rows.withColumn("part", F.when(is_busy, F.col("day")))
+    earlier = Window.partitionBy(*keys).orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    n, points = f"{name}_ratings", f"{name}_points"
+    counted = rows.repartition(parts, *keys).withColumns(
+        {n: F.count(F.lit(1)).over(earlier), points: F.coalesce(F.sum("rating").over(earlier), F.lit(0.0))}
     )
+    if not busy:
+        return counted
+
+    daily = ratings.filter(is_busy).groupBy(key, F.col("day").alias("part")).agg(F.sum("rating").alias("points"), F.count(F.lit(1)).alias("n"))
+    whole_days = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = daily.select(key, "part", F.sum("points").over(whole_days).alias("days_points"), F.sum("n").over(whole_days).alias("days_n"))
+    return counted.join(carried, keys, "left").withColumns(
+        {n: F.col(n) + F.coalesce("days_n", F.lit(0)), points: F.col(points) + F.coalesce("days_points", F.lit(0.0))}
+    ).drop("part", "days_points", "days_n")
 
 
 def distinct_ratings(clean: DataFrame) -> DataFrame:
@@ -389,8 +398,16 @@ def distinct_ratings(clean: DataFrame) -> DataFrame:
 def with_prior_means(rows: DataFrame) -> DataFrame:
     """Each rating of :func:`distinct_ratings` beside the means of the movie's and of the
     user's ratings before it. Ratings of the same second don't count for each other."""
-    found = _earlier_ratings(_earlier_ratings(rows, "movie_id", "movie"), "user_id", "user")
+    rows = rows.dropna(subset=["user_id", "movie_id", "day"])
+    total, parts = rows.count(), partitions_for(rows)
+    found = _earlier_ratings(rows, rows, "movie_id", "movie", total, parts)
+    found = _earlier_ratings(found, rows, "user_id", "user", total, parts)
+
+    def mean(name: str) -> Column:
+        number = F.col(f"{name}_ratings")
+        return F.when(number > 0, F.col(f"{name}_points") / number).alias(f"{name}_mean")
+
     return found.select(
         "user_id", "movie_id", F.timestamp_seconds("ts").alias("rated_at"), "rating",
-        "movie_ratings", "movie_mean", "user_ratings", "user_mean",
+        "movie_ratings", mean("movie"), "user_ratings", mean("user"),
     )
